@@ -40,7 +40,7 @@ def text_to_double(text: Column | str) -> Column:
 
 def text_to_date(text: Column | str) -> Column:
     """date when the text is a real ``yyyy-M-d`` date, else NULL."""
-    return F.try_to_date(_col(text), F.lit("yyyy-M-d"))
+    return F.try_to_date(_col(text), "yyyy-M-d")
 
 
 def lenient_cast(text: Column | str, data_type: DataType) -> Column:
