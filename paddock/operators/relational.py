@@ -97,7 +97,7 @@ def rows_at_extreme(
         clean = clean.where(F.col(k).isNotNull())
     agg = F.min(value) if how == "min" else F.max(value)
     extremes = clean.groupBy(*keys).agg(agg.alias(value))
-    return clean.join(extremes, [*keys, value], "left_semi")
+    return clean.join(extremes, [*keys, value], "left_semi").select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:

@@ -106,9 +106,8 @@ def load_landing_tables(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     for category in sorted(present):
         contract = CONTRACTS[category]
         flat = flatten_category_pages(pages, category)
-        conformed = conform_text_table(flat, contract.landing_schema, carry=PROVENANCE).withColumn(
-            "_bad_cells", rejected_cell_count(flat, contract.landing_schema)
-        )
+        flat = flat.withColumn("_bad_cells", rejected_cell_count(flat, contract.landing_schema))
+        conformed = conform_text_table(flat, contract.landing_schema, carry=(*PROVENANCE, "_bad_cells"))
         conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             warehouse.write(conformed.drop("_bad_cells"), "landing", category)
