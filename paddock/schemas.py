@@ -171,6 +171,7 @@ CONSTRUCTOR_STANDING_COLUMNS = [
 ]
 
 CALENDAR_COLUMNS = [c for c in RACE_COLUMNS if c[0] != "time"]
+CALENDAR_SCHEMA = StructType([StructField(n, _TYPES[t], True) for n, t, _ in CALENDAR_COLUMNS])
 
 
 @dataclass(frozen=True)

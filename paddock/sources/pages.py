@@ -153,6 +153,22 @@ def _entry_records(entry: Column) -> Column:
     return F.coalesce(*sizes, F.lit(0)).cast("bigint")
 
 
+def page_entries(page: Column) -> Column:
+    """The race or standings entries of a page body (VARIANT) as an array of VARIANT."""
+    races = _vget(page, "$.MRData.RaceTable.Races", "array<variant>")
+    standings = _vget(page, "$.MRData.StandingsTable.StandingsLists", "array<variant>")
+    return F.when(_vget(page, "$.MRData.RaceTable").isNotNull(), races).otherwise(standings)
+
+
+def page_leaf_records(page: Column) -> Column:
+    """Leaf records of a page body (VARIANT): payload elements, lap timings for laps."""
+    return F.aggregate(
+        F.transform(F.coalesce(page_entries(page), F.array().cast("array<variant>")), _entry_records),
+        F.lit(0).cast("bigint"),
+        lambda acc, n: acc + n,
+    )
+
+
 def envelope_entries(pages: DataFrame) -> DataFrame:
     """One row per race or standings entry of each usable page.
 
@@ -264,35 +280,33 @@ def _entry_frames(parsed: DataFrame, schema: StructType) -> list[DataFrame]:
     return frames
 
 
-def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
-    """One flat all-text row per leaf record of a category's usable pages.
+def flatten_page_records(
+    pages: DataFrame, payload_path: tuple[str, ...], declared: list[str]
+) -> DataFrame:
+    """One flat all-text row per leaf record of the usable pages.
 
-    Column names join the JSON path below the envelope list element with
-    ``_``. Declared columns come first in contract order (NULL when no page
-    has them), then any further fields found, sorted. ``_page_id`` and
+    Leaf records are the envelope entries followed down ``payload_path``
+    (empty: the entries themselves). Column names join the JSON path below the
+    envelope entry with ``_``. Declared columns come first in order (NULL when
+    no page has them), then any further fields found, sorted; ``_page_id`` and
     ``_fetched_at`` trail as provenance.
     """
-    contract = CONTRACTS[category]
-    usable = usable_pages(pages.where(F.col("category") == category)).select(
+    usable = usable_pages(pages).select(
         F.col("page_id").alias(PAGE_ID), F.col("fetched_at").alias(FETCHED_AT), "body", _JSON
     )
     schema = discover_page_schema(usable)
     flat = None
     if schema is not None:
         parsed = usable.select(*PROVENANCE, F.from_json("body", schema).alias("_page"))
-        pieces = []
         for entries in _entry_frames(parsed, schema):
-            records = follow_path(entries, contract.payload_path, keep=PROVENANCE)
+            records = follow_path(entries, payload_path, keep=PROVENANCE)
             if records is None:
                 continue
-            pieces.append(recursive_flatten(records, outer=True, keep=PROVENANCE))
-        for piece in pieces:
+            piece = recursive_flatten(records, outer=True, keep=PROVENANCE)
             flat = piece if flat is None else flat.unionByName(piece, allowMissingColumns=True)
-    declared = contract.flat_names
     if flat is None:
-        spark = pages.sparkSession
         ddl = ", ".join([f"`{n}` string" for n in declared] + [f"{PAGE_ID} bigint", f"{FETCHED_AT} timestamp"])
-        return spark.createDataFrame([], ddl)
+        return pages.sparkSession.createDataFrame([], ddl)
     present = set(flat.columns)
     extras = sorted(c for c in present if c not in declared and c not in PROVENANCE)
     cols = [
@@ -301,3 +315,11 @@ def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
     ]
     cols += [F.col(f"`{n}`").cast("string").alias(n) for n in extras]
     return flat.select(*cols, *PROVENANCE)
+
+
+def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
+    """One flat all-text row per leaf record of a category's usable pages (see ``flatten_page_records``)."""
+    contract = CONTRACTS[category]
+    return flatten_page_records(
+        pages.where(F.col("category") == category), contract.payload_path, contract.flat_names
+    )

@@ -36,7 +36,7 @@ CATEGORY = "pitstops"
 FETCH_DAY = "_fetch_day"
 TABLE = "stg_pitstops_stream"
 
-PAGES_SCHEMA = StructType.fromDDL(
+PAGES_SCHEMA = (
     "page_id bigint, category string, season bigint, round bigint, request_url string, "
     "page_offset bigint, http_status bigint, fetched_at timestamp, body string"
 )
