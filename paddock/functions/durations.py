@@ -17,8 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with an optional sign and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number with an optional sign and exponent, and the same without a dot.
+NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+WHOLE_NUMBER = r"[+-]?[0-9]+(?:[eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = rf"^{NUMBER}$"
+# Both duration shapes at once: an optional minute part before ':', then seconds '.' fraction.
+DURATION_PATTERN = rf"^(?:({NUMBER}):)?({WHOLE_NUMBER})[.]({WHOLE_NUMBER})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,31 +36,45 @@ def safe_number(part: Column) -> Column:
 
 def safe_split_part(text: Column | str, separator: str, index: int) -> Column:
     """Zero-based part of ``text`` split on a literal separator; NULL when out of range."""
-    pattern = "".join(f"[{ch}]" if not ch.isalnum() else ch for ch in separator)
-    return F.get(F.split(_col(text), pattern), index)
+    return F.get(F.split(_col(text), _literal_pattern(separator)), index)
 
 
-def split_size(text: Column | str, separator: str) -> Column:
-    """Number of parts of ``text`` split on a literal separator (trailing empties kept)."""
-    pattern = "".join(f"[{ch}]" if not ch.isalnum() else ch for ch in separator)
-    return F.size(F.split(_col(text), pattern))
+def _literal_pattern(separator: str) -> str:
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in separator)
 
 
 def duration_seconds(text: Column | str) -> Column:
-    """Seconds of a duration text under the project's duration rule (NULL in, NULL out)."""
+    """Seconds of a duration text under the project's duration rule (NULL in, NULL out).
+
+    Almost every value is all digits (``1:13.055`` or ``24.516``); those are
+    recognised without a regular expression, from the characters left after
+    removing digits and the positions of ``:`` and ``.``, and split with
+    ``substring_index``. Only other values (signs, exponents, decimal minutes,
+    junk) reach the full pattern.
+    """
     t = _col(text)
-    after_colon = safe_split_part(t, ":", 1)
-    minutes_form = (
-        safe_number(safe_split_part(t, ":", 0)) * 60
-        + safe_number(safe_split_part(after_colon, ".", 0))
-        + safe_number(safe_split_part(after_colon, ".", 1)) / 1000
+    shape = F.translate(t, "0123456789", "")
+    colon = F.locate(":", t)
+    dot = F.locate(".", t)
+    length = F.length(t)
+    digits_minutes = (shape == ":.") & (colon > 1) & (dot > colon + 1) & (dot < length)
+    digits_seconds = (shape == ".") & (dot > 1) & (dot < length)
+    after = F.substring_index(t, ":", -1)
+    minutes_value = (
+        F.substring_index(t, ":", 1).cast("double") * 60
+        + F.substring_index(after, ".", 1).cast("double")
+        + F.substring_index(after, ".", -1).cast("double") / 1000
     )
-    seconds_form = (
-        safe_number(safe_split_part(t, ".", 0))
-        + safe_number(safe_split_part(t, ".", 1)) / 1000
+    seconds_value = (
+        F.substring_index(t, ".", 1).cast("double") + F.substring_index(t, ".", -1).cast("double") / 1000
     )
+    m = F.regexp_extract(t, DURATION_PATTERN, 1)
+    s = F.regexp_extract(t, DURATION_PATTERN, 2).try_cast("double")
+    f = F.regexp_extract(t, DURATION_PATTERN, 3).try_cast("double")
+    general_value = F.when(m == "", s + f / 1000).otherwise(m.try_cast("double") * 60 + s + f / 1000)
     return (
-        F.when((split_size(t, ":") == 2) & (split_size(after_colon, ".") == 2), minutes_form)
-        .when((split_size(t, ":") == 1) & (split_size(t, ".") == 2), seconds_form)
+        F.when(digits_minutes, minutes_value)
+        .when(digits_seconds, seconds_value)
+        .when(t.rlike(DURATION_PATTERN), general_value)
         .otherwise(F.lit(None).cast("double"))
     )

@@ -48,11 +48,22 @@ def latest_fetch_rows(batch: DataFrame, keys: Sequence[str], fetched_at: str = "
     return used.unionByName(dated.where(_any_null(keys))).drop(FETCH_DAY)
 
 
-def keyed_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows whose key equals no batch key, plus every batch row (in target column order)."""
+def keyed_merge(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], source: str | None = None
+) -> DataFrame:
+    """Target rows whose key equals no batch key, plus every batch row (in target column order).
+
+    With ``source`` (a column naming where each batch row came from, NULL for
+    rows that did not come from a batch), target rows loaded earlier from the
+    same sources are replaced too, so replaying a batch changes nothing even
+    for rows whose key has a NULL part.
+    """
     batch_keys = batch.select(*keys).where(~_any_null(keys)).distinct()
-    kept = target.join(batch_keys, list(keys), "left_anti").select(*target.columns)
-    return kept.unionByName(batch.select(*target.columns))
+    kept = target.join(batch_keys, list(keys), "left_anti")
+    if source is not None:
+        sources = batch.select(source).where(F.col(source).isNotNull()).distinct()
+        kept = kept.join(sources, source, "left_anti")
+    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
 
 
 def touched_seasons(batch: DataFrame, season: str = "season") -> list:
@@ -77,11 +88,14 @@ def upsert_table(
     bootstrap: DataFrame | None = None,
     cluster_by: Sequence[str] = (),
     season: str = "season",
+    source: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the season-partitioned table ``layer/name`` and return the table.
 
     The first run creates the table from ``bootstrap`` (accumulated history),
-    or empty. Later runs rewrite only the seasons present in the batch.
+    or empty. Later runs rewrite only the seasons present in the batch. With
+    ``source`` the table keeps each batch row's source id (see ``keyed_merge``);
+    ``bootstrap`` must then carry that column too, NULL for history rows.
     """
     spark = batch.sparkSession
     columns = (bootstrap if bootstrap is not None else batch).columns
@@ -94,7 +108,9 @@ def upsert_table(
     seasons = touched_seasons(batch, season)
     if seasons:
         checkpoint_dir(spark)
-        merged = keyed_merge(current.where(season_filter(seasons, season)), batch.select(*columns), keys)
+        merged = keyed_merge(
+            current.where(season_filter(seasons, season)), batch.select(*columns), keys, source
+        )
         merged = merged.checkpoint(eager=True)
         warehouse.write(
             merged, layer, name, partition_by=[season], cluster_by=cluster_by, mode="overwrite", dynamic=True

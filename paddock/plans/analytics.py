@@ -94,23 +94,39 @@ def driver_race_lap_stats(lap_timings: DataFrame) -> DataFrame:
     )
 
 
-def race_fastest_laps(lap_timings: DataFrame) -> DataFrame:
-    """The fastest lap of each race, one row per driver who set it, with their first such lap."""
+def _driver_race_best(lap_timings: DataFrame) -> DataFrame:
+    """Per driver and race: the best lap seconds and the first lap number that set it.
+
+    One pass over the lap rows, partially aggregated on the map side; ``min``
+    of ``(seconds, lap is NULL, lap)`` prefers a known lap among equal times.
+    """
     base = _not_null(timed_laps(lap_timings), *DRIVER_RACE_KEYS, "seconds")
-    hits = rows_at_extreme(base, RACE_KEYS, "seconds", how="min")
-    return hits.groupBy(*DRIVER_RACE_KEYS).agg(
-        F.min("lap").alias("lap"), F.min("seconds").alias("seconds")
-    ).select(*DRIVER_RACE_KEYS, "lap", "seconds")
+    best = base.groupBy(*DRIVER_RACE_KEYS).agg(
+        F.min(F.struct("seconds", F.col("lap").isNull().alias("no_lap"), "lap")).alias("b")
+    )
+    return best.select(*DRIVER_RACE_KEYS, F.col("b.seconds").alias("seconds"), F.col("b.lap").alias("lap"))
+
+
+def race_fastest_laps(lap_timings: DataFrame) -> DataFrame:
+    """The fastest lap of each race, one row per driver who set it, with their first such lap.
+
+    Lap rows are reduced to one row per driver and race first; the race's
+    fastest time is then taken over those rows, so a race shared by many
+    series never concentrates its lap rows in one task.
+    """
+    per_driver = _driver_race_best(lap_timings)
+    hits = rows_at_extreme(per_driver, RACE_KEYS, "seconds", how="min")
+    return hits.select(*DRIVER_RACE_KEYS, "lap", "seconds")
 
 
 def circuit_lap_records(lap_timings: DataFrame) -> DataFrame:
     """Fastest lap ever timed at each circuit, one row per race and driver that set it."""
-    base = _not_null(timed_laps(lap_timings), *DRIVER_RACE_KEYS, "seconds")
-    hits = rows_at_extreme(base, ["circuit_id"], "seconds", how="min")
-    return hits.select("circuit_id", "season", "round", "driver_id", "seconds").distinct()
+    per_driver = _driver_race_best(lap_timings)
+    hits = rows_at_extreme(per_driver, ["circuit_id"], "seconds", how="min")
+    return hits.select("circuit_id", "season", "round", "driver_id", "seconds")
 
 
-def lap_time_quantiles(lap_timings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def lap_time_quantiles(lap_timings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Row count and approximate median and 90th percentile lap time per circuit and season.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the

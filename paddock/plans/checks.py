@@ -52,18 +52,26 @@ def source_not_null_checks(tables: SourceTables) -> DataFrame:
     return union_all(frames).withColumnRenamed("relation", "table_name")
 
 
-def model_not_null_checks(models: dict[str, DataFrame]) -> DataFrame:
-    """NULL counts of the required model columns: ``model, column_name, failures``."""
-    frames = [check_not_null(models[m], cols, m) for m, cols in MODEL_NOT_NULL.items()]
+def model_not_null_checks(models) -> DataFrame:
+    """NULL counts of the required model columns: ``model, column_name, failures``.
+
+    ``models`` maps a model name to its DataFrame (or to a function building it).
+    """
+    frames = [check_not_null(_model(models, m), cols, m) for m, cols in MODEL_NOT_NULL.items()]
     return union_all(frames).withColumnRenamed("relation", "model")
 
 
-def unique_checks(models: dict[str, DataFrame]) -> DataFrame:
+def unique_checks(models) -> DataFrame:
     """Repeated non-NULL values where a model promises one row each: ``model, column_name, value, n``."""
-    frames = [check_unique(models[m], c, m) for m, c in MODEL_UNIQUE]
+    frames = [check_unique(_model(models, m), c, m) for m, c in MODEL_UNIQUE]
     return union_all(frames).withColumnRenamed("relation", "model")
 
 
+def _model(models, name: str) -> DataFrame:
+    value = models[name]
+    return value() if callable(value) else value
+
+
 def country_lookup_misses(race_calendar: DataFrame, country_regions: DataFrame) -> DataFrame:
     """Calendar countries the lookup does not match exactly, with their calendar row counts."""
     lookup = bounded_broadcast(country_regions.select(F.col("country").alias("__country")))
@@ -105,22 +113,36 @@ def exact_duplicate_rows(tables: SourceTables) -> DataFrame:
     return union_all(frames)
 
 
-def model_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The models the checks read, as lazy DataFrames."""
+def model_frames(spark: SparkSession, root: str) -> dict:
+    """Builders of the models the checks read; each model is built only when a check needs it."""
     t = SourceTables(spark, root)
-    stg_results = staged_frame(spark, root, "results")
-    circuits = int_circuits(t.race_calendar)
-    constructors = int_constructors(stg_results, t.constructor_aliases)
+    cache: dict[str, DataFrame] = {}
+
+    def once(name, make):
+        def build():
+            if name not in cache:
+                cache[name] = make()
+            return cache[name]
+
+        return build
+
+    stg_results = once("stg_results", lambda: staged_frame(spark, root, "results"))
+    circuits = once("int_circuits", lambda: int_circuits(t.race_calendar))
     return {
         "int_circuits": circuits,
-        "int_constructors": constructors,
-        "dim_circuits": dim_circuits(circuits, t.country_regions),
-        "dim_drivers": dim_drivers(int_drivers(stg_results)),
-        "fact_results": fact_results(
-            stg_results,
-            staged_frame(spark, root, "sprint"),
-            t.constructor_aliases,
-            int_pitstops_strategy(staged_frame(spark, root, "pitstops")),
+        "int_constructors": once(
+            "int_constructors", lambda: int_constructors(stg_results(), t.constructor_aliases)
+        ),
+        "dim_circuits": once("dim_circuits", lambda: dim_circuits(circuits(), t.country_regions)),
+        "dim_drivers": once("dim_drivers", lambda: dim_drivers(int_drivers(stg_results()))),
+        "fact_results": once(
+            "fact_results",
+            lambda: fact_results(
+                stg_results(),
+                staged_frame(spark, root, "sprint"),
+                t.constructor_aliases,
+                int_pitstops_strategy(staged_frame(spark, root, "pitstops")),
+            ),
         ),
     }
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paddock.operators.upsert import keyed_merge, latest_fetch_rows, upsert_table
 from paddock.plans.landing import landing_batch
 from paddock.schemas import CONTRACTS
-from paddock.sources.pages import FETCHED_AT
+from paddock.sources.pages import FETCHED_AT, PAGE_ID
 from paddock.sources.tables import SourceTables
 from paddock.sources.warehouse import Warehouse
 
@@ -48,15 +48,15 @@ def staged_history(tables: SourceTables, category: str) -> DataFrame:
 
 
 def used_batch_rows(landing: DataFrame, category: str) -> DataFrame:
-    """Landing rows (with their fetch time) reduced to each key's latest fetch day, renamed."""
+    """Landing rows reduced to each key's latest fetch day, renamed, with their page id last."""
     contract = CONTRACTS[category]
-    renamed = rename_to_staged(landing, category, carry=(FETCHED_AT,))
+    renamed = rename_to_staged(landing, category, carry=(PAGE_ID, FETCHED_AT))
     return latest_fetch_rows(renamed, contract.upsert_key, FETCHED_AT).drop(FETCHED_AT)
 
 
 def staged_batch(pages: DataFrame, category: str) -> DataFrame:
     """The used batch rows of a category: latest fetch day per key, renamed, no undeclared fields."""
-    return used_batch_rows(landing_batch(pages, category, provenance=True), category)
+    return used_batch_rows(landing_batch(pages, category, provenance=True), category).drop(PAGE_ID)
 
 
 def staged_frame(spark: SparkSession, root: str, category: str) -> DataFrame:
@@ -76,26 +76,28 @@ def stage_category(
 ) -> DataFrame:
     """Upsert the latest batch into the persisted staged table and return the table.
 
-    The batch comes from ``landing`` (a landing table with fetch times) when
-    given, else from the fetched pages of ``root``. The first run creates the
-    table from the source history; later runs rewrite only the seasons present
-    in the batch.
+    The batch comes from ``landing`` (a landing table with page ids and fetch
+    times) when given, else from the fetched pages of ``root``. The first run
+    creates the table from the source history; later runs rewrite only the
+    seasons present in the batch. On disk each batch row keeps its page id, so
+    loading the same pages again changes nothing.
     """
     contract = CONTRACTS[category]
     tables = SourceTables(spark, root)
     wh = warehouse or Warehouse.for_source(spark, root)
-    batch = (
-        used_batch_rows(landing, category) if landing is not None else staged_batch(tables.api_pages, category)
-    )
-    return upsert_table(
+    landing = landing if landing is not None else landing_batch(tables.api_pages, category, provenance=True)
+    history = staged_history(tables, category)
+    table = upsert_table(
         wh,
         "staging",
         STAGED_NAMES[category],
-        batch,
+        used_batch_rows(landing, category),
         contract.upsert_key,
-        bootstrap=staged_history(tables, category),
+        bootstrap=history.withColumn(PAGE_ID, F.lit(None).cast("bigint")),
         cluster_by=contract.cluster_by,
+        source=PAGE_ID,
     )
+    return table.drop(PAGE_ID)
 
 
 def _stage_job(category: str):
