@@ -19,17 +19,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.sources.signature import SignatureMemo
+
 # Largest lookup (rows) that is hinted for broadcast.
 LOOKUP_BROADCAST_ROWS = 100_000
 
 
+_LOOKUP_ROWS = SignatureMemo()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     Above the bound the DataFrame is returned unhinted, and the planner falls
-    back to a shuffle join.
+    back to a shuffle join. The count is reused for the same unchanged input.
     """
-    rows = df.limit(max_rows + 1).count()
+    rows = _LOOKUP_ROWS.get_or_compute(df, lambda: df.limit(max_rows + 1).count())
     return F.broadcast(df) if rows <= max_rows else df
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from paddock.operators.upsert import keyed_merge, latest_fetch_rows, upsert_table
 from paddock.plans.landing import landing_batch
 from paddock.schemas import CONTRACTS
+from paddock.session import checkpoint_dir
 from paddock.sources.pages import FETCHED_AT, PAGE_ID
 from paddock.sources.tables import SourceTables
 from paddock.sources.warehouse import Warehouse
@@ -54,9 +55,17 @@ def used_batch_rows(landing: DataFrame, category: str) -> DataFrame:
     return latest_fetch_rows(renamed, contract.upsert_key, FETCHED_AT).drop(FETCHED_AT)
 
 
-def staged_batch(pages: DataFrame, category: str) -> DataFrame:
-    """The used batch rows of a category: latest fetch day per key, renamed, no undeclared fields."""
-    return used_batch_rows(landing_batch(pages, category, provenance=True), category).drop(PAGE_ID)
+def staged_batch(pages: DataFrame, category: str, with_page_id: bool = False) -> DataFrame:
+    """The used batch rows of a category: latest fetch day per key, renamed, no undeclared fields.
+
+    The batch (one fetch's worth of pages) is parsed once and checkpointed:
+    the merge reads it several times (its keys, its latest fetch days, its
+    rows), and a checkpoint keeps each of those from re-parsing the pages.
+    """
+    checkpoint_dir(pages.sparkSession)
+    used = used_batch_rows(landing_batch(pages, category, provenance=True), category)
+    used = used.checkpoint(eager=True)
+    return used if with_page_id else used.drop(PAGE_ID)
 
 
 def staged_frame(spark: SparkSession, root: str, category: str) -> DataFrame:
@@ -85,13 +94,16 @@ def stage_category(
     contract = CONTRACTS[category]
     tables = SourceTables(spark, root)
     wh = warehouse or Warehouse.for_source(spark, root)
-    landing = landing if landing is not None else landing_batch(tables.api_pages, category, provenance=True)
+    if landing is not None:
+        batch = used_batch_rows(landing, category)
+    else:
+        batch = staged_batch(tables.api_pages, category, with_page_id=True)
     history = staged_history(tables, category)
     table = upsert_table(
         wh,
         "staging",
         STAGED_NAMES[category],
-        used_batch_rows(landing, category),
+        batch,
         contract.upsert_key,
         bootstrap=history.withColumn(PAGE_ID, F.lit(None).cast("bigint")),
         cluster_by=contract.cluster_by,

@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, StructType
 from paddock.functions.casting import text_to_long
 from paddock.operators.nested import follow_path, recursive_flatten, schema_from_variant_ddl
 from paddock.schemas import CONTRACTS, ENVELOPE_LISTS, EXPECTED_RECORD_KEYS, PAYLOAD_LISTS
+from paddock.sources.signature import SignatureMemo
 
 # Provenance columns carried from a page onto every record flattened from it.
 PAGE_ID = "_page_id"
@@ -245,13 +246,24 @@ def page_schema_drift(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- flattening
 
 
+_SCHEMAS = SignatureMemo()
+
+
 def discover_page_schema(usable: DataFrame) -> StructType | None:
-    """Merged schema of all usable bodies, leaves as text; None when there are none."""
-    ddl = usable.agg(F.schema_of_variant_agg(F.col(_JSON)).alias("s")).first()["s"]
-    if not ddl:
-        return None
-    schema = schema_from_variant_ddl(ddl)
-    return schema if isinstance(schema, StructType) else None
+    """Merged schema of all usable bodies, leaves as text; None when there are none.
+
+    The discovery is one aggregation; its result is reused for the same
+    unchanged input within the application.
+    """
+
+    def discover():
+        ddl = usable.agg(F.schema_of_variant_agg(F.col(_JSON)).alias("s")).first()["s"]
+        if not ddl:
+            return None
+        schema = schema_from_variant_ddl(ddl)
+        return schema if isinstance(schema, StructType) else None
+
+    return _SCHEMAS.get_or_compute(usable, discover)
 
 
 def _entry_frames(parsed: DataFrame, schema: StructType) -> list[DataFrame]:

@@ -1,0 +1,46 @@
+"""Identity of a DataFrame's input, for reusing small facts learned about it.
+
+Discovering a page schema or checking a lookup's size is a job of its own.
+Within one application the same input is often read by several queries, so
+those facts are kept per *input signature*: the plan's semantic hash plus
+the path, length and modification time of every file it reads. A changed
+file changes the signature, so nothing stale is reused.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def input_signature(df: DataFrame) -> tuple | None:
+    """A hashable identity of the plan and its input files, or None when it reads none."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((f, int(status.getLen()), int(status.getModificationTime())))
+    return (df.semanticHash(), tuple(stats))
+
+
+class SignatureMemo:
+    """A small dictionary of facts keyed by input signature (bounded, oldest dropped first)."""
+
+    def __init__(self, limit: int = 256):
+        self.limit = limit
+        self.items: dict = {}
+
+    def get_or_compute(self, df: DataFrame, compute):
+        key = input_signature(df)
+        if key is None:
+            return compute()
+        if key not in self.items:
+            if len(self.items) >= self.limit:
+                self.items.pop(next(iter(self.items)))
+            self.items[key] = compute()
+        return self.items[key]
