@@ -52,20 +52,21 @@ def unique_failures(df: DataFrame, column: str, relation: str) -> DataFrame:
 def row_counts(df: DataFrame, name: str, exclude: Sequence[str] = ()) -> DataFrame:
     """``table_name, rows, distinct_rows, repeated`` of one table (NULLs compare equal).
 
-    The two counts are separate single-row aggregates tagged with the table
-    name and combined by an equi-join on it.
+    One pass: rows are grouped by all compared columns (partially aggregated,
+    so exact repeats collapse before the shuffle), then the group sizes are
+    summed and the groups counted.
     """
     columns = [c for c in df.columns if c not in exclude]
-    total = df.agg(F.count("*").alias("rows")).withColumn("table_name", F.lit(name))
-    distinct = (
-        df.select(*[F.col(f"`{c}`") for c in columns])
-        .distinct()
-        .agg(F.count("*").alias("distinct_rows"))
-        .withColumn("table_name", F.lit(name))
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count("*").alias("__n"))
+    totals = groups.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count("*").alias("distinct_rows"),
     )
-    joined = total.join(distinct, "table_name")
-    return joined.select(
-        "table_name", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated")
+    return totals.select(
+        F.lit(name).alias("table_name"),
+        "rows",
+        "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated"),
     )
 
 

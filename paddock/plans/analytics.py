@@ -78,14 +78,29 @@ def driver_race_lap_stats(lap_timings: DataFrame) -> DataFrame:
     """Per race and driver: distinct laps timed, best lap and mean of per-lap best times.
 
     Repeats and late corrections of a lap collapse to the lap's least time.
-    The data is hash-partitioned once on the driver-race key; both the
-    per-lap and the per-driver aggregation then run without another shuffle.
+    The rows are hash-partitioned once on the driver-race key; the lap texts
+    are parsed after that exchange (so parsing runs at shuffle parallelism),
+    and the per-lap and per-driver aggregations need no further shuffle. Laps
+    whose times never parse are dropped after the per-lap step, never by a
+    filter on the parsed value (which the optimizer would evaluate twice).
     """
-    base = _not_null(timed_laps(lap_timings), *DRIVER_RACE_KEYS, "lap", "seconds")
+    base = _not_null(
+        lap_timings.select(
+            "season",
+            "round",
+            F.col("Circuit_circuitId").alias("circuit_id"),
+            F.col("Laps_Timings_driverId").alias("driver_id"),
+            F.col("Laps_number").alias("lap"),
+            F.col("Laps_Timings_time").alias("lap_time"),
+        ),
+        *DRIVER_RACE_KEYS,
+        "lap",
+    )
     per_lap = (
         base.repartition(*DRIVER_RACE_KEYS)
         .groupBy(*DRIVER_RACE_KEYS, "lap")
-        .agg(F.min("seconds").alias("seconds"))
+        .agg(F.min(duration_seconds("lap_time")).alias("seconds"))
+        .where(F.col("seconds").isNotNull())
     )
     return per_lap.groupBy(*DRIVER_RACE_KEYS).agg(
         F.count("*").alias("laps"),
@@ -97,14 +112,25 @@ def driver_race_lap_stats(lap_timings: DataFrame) -> DataFrame:
 def _driver_race_best(lap_timings: DataFrame) -> DataFrame:
     """Per driver and race: the best lap seconds and the first lap number that set it.
 
-    One pass over the lap rows, partially aggregated on the map side; ``min``
-    of ``(seconds, lap is NULL, lap)`` prefers a known lap among equal times.
+    One pass over the lap rows, partially aggregated on the map side. The
+    minimum of ``(no time, seconds, no lap, lap)`` prefers a parsed time and,
+    among equal times, a known and then the smallest lap; driver-races
+    without any parsed time are dropped after the aggregation.
     """
-    base = _not_null(timed_laps(lap_timings), *DRIVER_RACE_KEYS, "seconds")
+    base = _not_null(timed_laps(lap_timings), *DRIVER_RACE_KEYS)
     best = base.groupBy(*DRIVER_RACE_KEYS).agg(
-        F.min(F.struct("seconds", F.col("lap").isNull().alias("no_lap"), "lap")).alias("b")
+        F.min(
+            F.struct(
+                F.col("seconds").isNull().alias("no_time"),
+                "seconds",
+                F.col("lap").isNull().alias("no_lap"),
+                "lap",
+            )
+        ).alias("b")
     )
-    return best.select(*DRIVER_RACE_KEYS, F.col("b.seconds").alias("seconds"), F.col("b.lap").alias("lap"))
+    return best.select(
+        *DRIVER_RACE_KEYS, F.col("b.seconds").alias("seconds"), F.col("b.lap").alias("lap")
+    ).where(F.col("seconds").isNotNull())
 
 
 def race_fastest_laps(lap_timings: DataFrame) -> DataFrame:
@@ -131,18 +157,17 @@ def lap_time_quantiles(lap_timings: DataFrame, accuracy: int = 1_000) -> DataFra
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the
     aggregation is partial on the map side; relative rank error is
-    ``1 / accuracy``.
+    ``1 / accuracy``. Unparsed times are skipped by the aggregates themselves.
     """
-    base = _not_null(timed_laps(lap_timings), "circuit_id", "season", "seconds")
-    return base.groupBy("circuit_id", "season").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("seconds", [0.5, 0.9], accuracy).alias("q"),
-    ).select(
-        "circuit_id",
-        "season",
-        "n",
-        F.col("q")[0].alias("p50"),
-        F.col("q")[1].alias("p90"),
+    base = _not_null(timed_laps(lap_timings), "circuit_id", "season")
+    return (
+        base.groupBy("circuit_id", "season")
+        .agg(
+            F.count("seconds").alias("n"),
+            F.percentile_approx("seconds", [0.5, 0.9], accuracy).alias("q"),
+        )
+        .where(F.col("n") > 0)
+        .select("circuit_id", "season", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
 
 

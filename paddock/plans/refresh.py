@@ -99,24 +99,33 @@ class Refresh:
 
     def check(self, relation: str, df: DataFrame | None) -> None:
         """Run every check declared on ``relation`` (all skipped when it was not built)."""
-        not_null = SOURCE_NOT_NULL.get(relation, []) + MODEL_NOT_NULL.get(relation, [])
-        unique = [c for m, c in MODEL_UNIQUE if m == relation]
-        if df is None:
-            for c in not_null:
-                self.results.append(CheckResult(relation, "not_null", c, None, True))
+        self.check_all([(relation, df)])
+
+    def check_all(self, relations: list[tuple[str, DataFrame | None]]) -> None:
+        """Run the checks of several relations as one job (skipped for relations not built)."""
+        frames = []
+        for relation, df in relations:
+            not_null = SOURCE_NOT_NULL.get(relation, []) + MODEL_NOT_NULL.get(relation, [])
+            unique = [c for m, c in MODEL_UNIQUE if m == relation]
+            if df is None:
+                for c in not_null:
+                    self.results.append(CheckResult(relation, "not_null", c, None, True))
+                for c in unique:
+                    self.results.append(CheckResult(relation, "unique", c, None, True))
+                continue
+            if not_null:
+                frames.append(check_not_null(df, not_null, relation).withColumn("check_name", F.lit("not_null")))
             for c in unique:
-                self.results.append(CheckResult(relation, "unique", c, None, True))
+                frames.append(unique_failures(df, c, relation).withColumn("check_name", F.lit("unique")))
+        if not frames:
             return
-        frames = []
-        if not_null:
-            frames.append(check_not_null(df, not_null, relation).withColumn("check_name", F.lit("not_null")))
-        for c in unique:
-            frames.append(unique_failures(df, c, relation).withColumn("check_name", F.lit("unique")))
         for row in union_all(frames).collect():
             failures = int(row["failures"])
-            self.results.append(CheckResult(relation, row["check_name"], row["column_name"], failures, False))
+            self.results.append(
+                CheckResult(row["relation"], row["check_name"], row["column_name"], failures, False)
+            )
             if failures > 0:
-                self.failed.add(relation)
+                self.failed.add(row["relation"])
 
     def build(self, relation: str, make) -> DataFrame | None:
         if self.blocked(relation):
@@ -134,8 +143,7 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
 
     load_landing_tables(t.api_pages, wh)
 
-    for source in SOURCE_NOT_NULL:
-        run.check(source, t[source])
+    run.check_all([(source, t[source]) for source in SOURCE_NOT_NULL])
 
     for category in CONTRACTS:
         name = STAGED_NAMES[category]
@@ -149,8 +157,7 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
     run.build("int_pitstops_strategy", lambda: int_pitstops_strategy(f["stg_pitstops"]))
     run.build("int_driverstandings", lambda: int_driverstandings(f["stg_driverstandings"]))
     run.build("int_constructorstandings", lambda: int_constructorstandings(f["stg_constructorstandings"]))
-    run.check("int_constructors", f.get("int_constructors"))
-    run.check("int_circuits", f.get("int_circuits"))
+    run.check_all([("int_constructors", f.get("int_constructors")), ("int_circuits", f.get("int_circuits"))])
 
     def mart(name, make, partition_by=(), cluster_by=()):
         return run.build(name, lambda: wh.write(make(), "marts", name, partition_by, cluster_by))
@@ -173,9 +180,10 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
         ["season"],
         FACT_PERFORMANCES_CLUSTER,
     )
-    run.check("dim_circuits", f.get("dim_circuits"))
-    run.check("dim_drivers", f.get("dim_drivers"))
-    run.check("fact_results", f.get("fact_results"))
+    run.check_all(
+        [("dim_circuits", f.get("dim_circuits")), ("dim_drivers", f.get("dim_drivers")),
+         ("fact_results", f.get("fact_results"))]
+    )
 
     rows = [(r.relation, r.check_name, r.column_name, r.failures, r.skipped) for r in run.results]
     return spark.createDataFrame(
