@@ -49,6 +49,17 @@ class Warehouse:
         df = reader.parquet(self.path(layer, name))
         return df.select(*order) if order else df
 
+    def publish(self, df: DataFrame, layer: str, name: str, kind: str = "table", **write_options) -> DataFrame:
+        """Expose a model as a ``table`` (written), a ``view`` (temporary view ``{layer}_{name}``) or ``inline``."""
+        if kind == "table":
+            return self.write(df, layer, name, **write_options)
+        if kind == "view":
+            df.createOrReplaceTempView(f"{layer}_{name}")
+            return df
+        if kind == "inline":
+            return df
+        raise ValueError(f"unknown publication kind {kind!r}")
+
     def write(
         self,
         df: DataFrame,
