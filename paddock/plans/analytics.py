@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import duration_seconds
-from paddock.operators.relational import attach_group_value, bounded_broadcast, rows_at_extreme
+from paddock.operators.relational import attach_group_value, bounded_broadcast, id_remap, rows_at_extreme
 from paddock.sources.tables import SourceTables
 
 RACE_KEYS = ["season", "round", "circuit_id"]
@@ -253,6 +253,44 @@ def driver_season_summary(race_results: DataFrame) -> DataFrame:
     )
 
 
+def constructor_season_summary(race_results: DataFrame, constructor_aliases: DataFrame) -> DataFrame:
+    """Per season and canonical constructor: races entered, wins, podiums and points.
+
+    Exact repeated rows count once; rows with NULL season or constructor are
+    ignored. Constructors are merged under their canonical id (one hop through
+    the alias lookup), so a renamed team's seasons add up under one id. A race
+    is a distinct (round, circuit) pair with at least one entry of the team;
+    wins and podiums count entries, points sum both cars (NULL as 0).
+    """
+    rows = race_results.where(
+        F.col("season").isNotNull() & F.col("Results_Constructor_constructorId").isNotNull()
+    ).distinct()
+    remapped = id_remap(
+        rows.select(
+            "season",
+            "round",
+            "Circuit_circuitId",
+            F.col("Results_Constructor_constructorId").alias("constructor_id"),
+            "Results_positionText",
+            "Results_points",
+        ),
+        constructor_aliases,
+        "constructor_id",
+    )
+    keys = ["season", "constructor_id"]
+    per_race = remapped.groupBy(*keys, "round", "Circuit_circuitId").agg(
+        F.count_if(F.col("Results_positionText") == "1").alias("wins"),
+        F.count_if(F.col("Results_positionText").isin("1", "2", "3")).alias("podiums"),
+        F.sum(F.coalesce(F.col("Results_points"), F.lit(0.0))).alias("points"),
+    )
+    return per_race.groupBy(*keys).agg(
+        F.count("*").alias("races"),
+        F.sum("wins").alias("wins"),
+        F.sum("podiums").alias("podiums"),
+        F.sum("points").alias("points"),
+    )
+
+
 def qualifying_gap_to_pole(qualifying_results: DataFrame) -> DataFrame:
     """Each distinct qualifying entry's best session time and its gap to the session's best."""
     rows = qualifying_results.where(F.col("QualifyingResults_Driver_driverId").isNotNull()).distinct()
@@ -335,6 +373,11 @@ def driver_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return driver_season_summary(SourceTables(spark, root).race_results)
 
 
+def constructor_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return constructor_season_summary(t.race_results, t.constructor_aliases)
+
+
 def qualifying_gap_to_pole_job(spark: SparkSession, root: str) -> DataFrame:
     return qualifying_gap_to_pole(SourceTables(spark, root).qualifying_results)
 

@@ -152,3 +152,21 @@ SELECT season, category, entries,
        entries / sum(entries) OVER (PARTITION BY season) AS share
 FROM g
 """
+
+CONSTRUCTOR_SEASON_SUMMARY_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM race_results
+  WHERE season IS NOT NULL AND Results_Constructor_constructorId IS NOT NULL
+),
+m AS (
+  SELECT r.season, r.round, r.Circuit_circuitId, r.Results_positionText, r.Results_points,
+         coalesce(a.new_id, r.Results_Constructor_constructorId) AS constructor_id
+  FROM r LEFT JOIN constructor_aliases a ON a.constructor_id = r.Results_Constructor_constructorId
+)
+SELECT season, constructor_id,
+       count(DISTINCT (round, Circuit_circuitId)) AS races,
+       count(*) FILTER (WHERE Results_positionText = '1') AS wins,
+       count(*) FILTER (WHERE Results_positionText IN ('1', '2', '3')) AS podiums,
+       sum(coalesce(Results_points, 0)) AS points
+FROM m GROUP BY ALL
+"""

@@ -59,7 +59,7 @@ def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
         F.col("category").cast("string").alias("category"),
         F.col("season").cast("bigint").alias("season"),
         F.try_variant_get(v, "$.page_id", "bigint").alias("page_id"),
-        F.try_variant_get(v, "$.fetched_at", "timestamp").alias("fetched_at"),
+        F.try_variant_get(v, "$.fetched_at", "timestamp_ntz").alias("fetched_at"),
         F.try_variant_get(v, "$.page", "variant").alias("page"),
     )
 

@@ -36,7 +36,7 @@ from paddock.sources.pages import page_offsets
 
 FETCH_SCHEMA = (
     "category string, season bigint, round bigint, request_url string, page_offset bigint, "
-    "http_status bigint, fetched_at timestamp, body string, error string"
+    "http_status bigint, fetched_at timestamp_ntz, body string, error string"
 )
 FETCH_COLUMNS = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]
 

@@ -317,7 +317,7 @@ def flatten_page_records(
             piece = recursive_flatten(records, outer=True, keep=PROVENANCE)
             flat = piece if flat is None else flat.unionByName(piece, allowMissingColumns=True)
     if flat is None:
-        ddl = ", ".join([f"`{n}` string" for n in declared] + [f"{PAGE_ID} bigint", f"{FETCHED_AT} timestamp"])
+        ddl = ", ".join([f"`{n}` string" for n in declared] + [f"{PAGE_ID} bigint", f"{FETCHED_AT} timestamp_ntz"])
         return pages.sparkSession.createDataFrame([], ddl)
     present = set(flat.columns)
     extras = sorted(c for c in present if c not in declared and c not in PROVENANCE)

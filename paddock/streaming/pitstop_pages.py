@@ -38,7 +38,7 @@ TABLE = "stg_pitstops_stream"
 
 PAGES_SCHEMA = (
     "page_id bigint, category string, season bigint, round bigint, request_url string, "
-    "page_offset bigint, http_status bigint, fetched_at timestamp, body string"
+    "page_offset bigint, http_status bigint, fetched_at timestamp_ntz, body string"
 )
 
 

@@ -23,6 +23,7 @@ CASES = [
     (A.driver_season_summary_job, S.DRIVER_SEASON_SUMMARY_SQL),
     (A.qualifying_gap_to_pole_job, S.QUALIFYING_GAP_TO_POLE_SQL),
     (A.retirement_categories_job, S.RETIREMENT_CATEGORIES_SQL),
+    (A.constructor_season_summary_job, S.CONSTRUCTOR_SEASON_SUMMARY_SQL),
 ]
 
 
