@@ -55,7 +55,3 @@ def lenient_cast(text: Column | str, data_type: DataType) -> Column:
         return _col(text).cast("string")
     raise ValueError(f"no lenient conversion to {data_type.simpleString()}")
 
-
-def integral_or_null(text: Column | str) -> Column:
-    """Envelope numbers (limit, offset, total) as bigint when integral text, else NULL."""
-    return text_to_long(text)

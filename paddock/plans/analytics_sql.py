@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the racing analytics.
+"""Expected results as SQL (DuckDB dialect) for the racing analytics.
 
 Each constant states what the matching function in ``paddock.plans.analytics``
 returns, written independently as one SQL query over the source tables

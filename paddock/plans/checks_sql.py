@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the source-table checks and audits."""
+"""Expected results as SQL (DuckDB dialect) for the source-table checks and audits."""
 
 from paddock.schemas import SOURCE_TABLES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest planning queries at their default parameters.
+"""Expected results as SQL (DuckDB dialect) for the ingest planning queries at their default parameters.
 
 Each constant states what the matching function of ``paddock.plans.ingest``
 returns for the default day (2026-12-10), lookback (5 days) and API root.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.conform import conform_text_table, rejected_cell_count
-from paddock.schemas import CONTRACTS
+from paddock.schemas import TABLE_SPECS
 from paddock.sources.pages import (
     FETCHED_AT,
     PAGE_ID,
@@ -38,13 +38,13 @@ def flatten_pages(pages: DataFrame, category: str, provenance: bool = False) ->
 def landing_batch(pages: DataFrame, category: str, provenance: bool = False) -> DataFrame:
     """A category's flattened pages conformed to its declared landing schema.
 
-    Declared columns come in contract order and type; undeclared fields found
+    Declared columns come in declared order and type; undeclared fields found
     in the pages follow as text. With ``provenance`` the page id and fetch time
     trail every row.
     """
-    contract = CONTRACTS[category]
+    spec = TABLE_SPECS[category]
     flat = flatten_category_pages(pages, category)
-    conformed = conform_text_table(flat, contract.landing_schema, carry=PROVENANCE)
+    conformed = conform_text_table(flat, spec.landing_schema, carry=PROVENANCE)
     return conformed if provenance else conformed.drop(*PROVENANCE)
 
 
@@ -58,7 +58,7 @@ def prepare_pages(pages: DataFrame, warehouse: Warehouse | None = None) -> DataF
     outcome = page_rejections(pages).select("page_id", "category", "rejected", "reason", "body", "http_status",
                                             "request_url", "fetched_at")
     counts = None
-    for category in CONTRACTS:
+    for category in TABLE_SPECS:
         flat = flatten_category_pages(pages, category)
         if warehouse is not None:
             flat = warehouse.write(flat, "prepared", category)
@@ -100,14 +100,14 @@ def load_landing_tables(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     present = [
         r.category
         for r in outcome.where(~F.col("rejected")).select("category").distinct().collect()
-        if r.category in CONTRACTS
+        if r.category in TABLE_SPECS
     ]
     reports = []
     for category in sorted(present):
-        contract = CONTRACTS[category]
+        spec = TABLE_SPECS[category]
         flat = flatten_category_pages(pages, category)
-        flat = flat.withColumn("_bad_cells", rejected_cell_count(flat, contract.landing_schema))
-        conformed = conform_text_table(flat, contract.landing_schema, carry=(*PROVENANCE, "_bad_cells"))
+        flat = flat.withColumn("_bad_cells", rejected_cell_count(flat, spec.landing_schema))
+        conformed = conform_text_table(flat, spec.landing_schema, carry=(*PROVENANCE, "_bad_cells"))
         conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             warehouse.write(conformed.drop("_bad_cells"), "landing", category)

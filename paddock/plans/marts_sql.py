@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the calendar-based models.
+"""Expected results as SQL (DuckDB dialect) for the calendar-based models.
 
 Each constant states what the matching model returns, over the source tables
 registered as views under their table names.

@@ -44,13 +44,14 @@ from paddock.plans.marts import (
     fact_results,
 )
 from paddock.plans.staging import STAGED_NAMES, stage_category
-from paddock.schemas import CONTRACTS
+from paddock.schemas import TABLE_SPECS
+from paddock.session import path_join
 from paddock.sources.tables import SourceTables
 from paddock.sources.warehouse import Warehouse
 
 # What each built relation reads (sources are the flat tables and the lookups).
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
-    **{STAGED_NAMES[c]: (CONTRACTS[c].source_table,) for c in CONTRACTS},
+    **{STAGED_NAMES[c]: (TABLE_SPECS[c].source_table,) for c in TABLE_SPECS},
     "int_circuits": ("race_calendar",),
     "int_constructors": ("stg_results", "constructor_aliases"),
     "int_drivers": ("stg_results",),
@@ -145,7 +146,7 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
 
     run.check_all([(source, t[source]) for source in SOURCE_NOT_NULL])
 
-    for category in CONTRACTS:
+    for category in TABLE_SPECS:
         name = STAGED_NAMES[category]
         landing = read_landing(wh, category)
         run.build(name, lambda c=category, lt=landing: stage_category(spark, root, c, wh, landing=lt))
@@ -192,4 +193,6 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
 
 
 def warehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_refresh(spark, root)
+    """The whole refresh of a source folder, in its own warehouse namespace (``refresh``)."""
+    base = Warehouse.for_source(spark, root)
+    return warehouse_refresh(spark, root, Warehouse(spark, path_join(base.root, "refresh")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.upsert import keyed_merge, latest_fetch_rows, upsert_table
 from paddock.plans.landing import landing_batch
-from paddock.schemas import CONTRACTS
+from paddock.schemas import TABLE_SPECS
 from paddock.session import checkpoint_dir
 from paddock.sources.pages import FETCHED_AT, PAGE_ID
 from paddock.sources.tables import SourceTables
@@ -38,21 +38,21 @@ STAGED_NAMES = {
 
 def rename_to_staged(df: DataFrame, category: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """The category's declared flat columns, in order, under their staged names."""
-    contract = CONTRACTS[category]
-    cols = [F.col(f"`{flat}`").alias(staged) for flat, _, staged in contract.columns]
+    spec = TABLE_SPECS[category]
+    cols = [F.col(f"`{flat}`").alias(staged) for flat, _, staged in spec.columns]
     return df.select(*cols, *carry)
 
 
 def staged_history(tables: SourceTables, category: str) -> DataFrame:
     """The flat source table of a category, renamed (all rows, repeats kept)."""
-    return rename_to_staged(tables[CONTRACTS[category].source_table], category)
+    return rename_to_staged(tables[TABLE_SPECS[category].source_table], category)
 
 
 def used_batch_rows(landing: DataFrame, category: str) -> DataFrame:
     """Landing rows reduced to each key's latest fetch day, renamed, with their page id last."""
-    contract = CONTRACTS[category]
+    spec = TABLE_SPECS[category]
     renamed = rename_to_staged(landing, category, carry=(PAGE_ID, FETCHED_AT))
-    return latest_fetch_rows(renamed, contract.upsert_key, FETCHED_AT).drop(FETCHED_AT)
+    return latest_fetch_rows(renamed, spec.upsert_key, FETCHED_AT).drop(FETCHED_AT)
 
 
 def staged_batch(pages: DataFrame, category: str, with_page_id: bool = False) -> DataFrame:
@@ -73,7 +73,7 @@ def staged_frame(spark: SparkSession, root: str, category: str) -> DataFrame:
     tables = SourceTables(spark, root)
     history = staged_history(tables, category)
     batch = staged_batch(tables.api_pages, category)
-    return keyed_merge(history, batch, CONTRACTS[category].upsert_key)
+    return keyed_merge(history, batch, TABLE_SPECS[category].upsert_key)
 
 
 def stage_category(
@@ -91,7 +91,7 @@ def stage_category(
     seasons present in the batch. On disk each batch row keeps its page id, so
     loading the same pages again changes nothing.
     """
-    contract = CONTRACTS[category]
+    spec = TABLE_SPECS[category]
     tables = SourceTables(spark, root)
     wh = warehouse or Warehouse.for_source(spark, root)
     if landing is not None:
@@ -104,9 +104,9 @@ def stage_category(
         "staging",
         STAGED_NAMES[category],
         batch,
-        contract.upsert_key,
+        spec.upsert_key,
         bootstrap=history.withColumn(PAGE_ID, F.lit(None).cast("bigint")),
-        cluster_by=contract.cluster_by,
+        cluster_by=spec.cluster_by,
         source=PAGE_ID,
     )
     return table.drop(PAGE_ID)

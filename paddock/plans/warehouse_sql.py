@@ -1,16 +1,16 @@
-"""Reference SQL (DuckDB dialect) for the page-fed warehouse queries.
+"""Expected results as SQL (DuckDB dialect) for the page-fed warehouse queries.
 
 An independent statement of what the flatten, landing, staging,
 intermediate and mart queries return, written as SQL over the source tables
 (registered as views under their names) with DuckDB's JSON functions. The
-SQL is generated once, at import, from the declared table contracts, and
+SQL is generated once, at import, from the declared table specs, and
 tests compare each query with it.
 """
 
 from __future__ import annotations
 
 from paddock.plans.analytics_sql import duration_seconds_sql
-from paddock.schemas import CONTRACTS
+from paddock.schemas import TABLE_SPECS
 
 # Fields found in the fetched pages beyond the declared ones, per category.
 EXTRA_FIELDS = {"results": ["Results_penaltySeconds"]}
@@ -26,7 +26,7 @@ def _source_alias(category: str, flat: str) -> tuple[str, str]:
         return "l", flat[len("Laps_"):]
     if category == "driverstandings" and flat.startswith("DriverStandings_Constructors_"):
         return "c", flat[len("DriverStandings_Constructors_"):]
-    payload = CONTRACTS[category].payload_path[0] + "_"
+    payload = TABLE_SPECS[category].payload_path[0] + "_"
     if flat.startswith(payload):
         return "x", flat[len(payload):]
     return "r", flat
@@ -38,8 +38,8 @@ def _text_expr(category: str, flat: str) -> str:
 
 
 def _from_clause(category: str) -> str:
-    contract = CONTRACTS[category]
-    table = "RaceTable" if contract.envelope == "RaceTable" else "StandingsTable"
+    spec = TABLE_SPECS[category]
+    table = "RaceTable" if spec.envelope == "RaceTable" else "StandingsTable"
     entries = "Races" if table == "RaceTable" else "StandingsLists"
     only = (
         f"json_extract(j, '$.MRData.{table}') IS NOT NULL"
@@ -60,7 +60,7 @@ def _from_clause(category: str) -> str:
             "SELECT _page_id, _fetched_at, r, l, unnest(CAST(json_extract(l, '$.Timings') AS JSON[])) AS t FROM p2"
         )
     else:
-        payload = contract.payload_path[0]
+        payload = spec.payload_path[0]
         parts.append(
             f"SELECT _page_id, _fetched_at, r, unnest(CAST(json_extract(r, '$.{payload}') AS JSON[])) AS x FROM p1"
         )
@@ -82,7 +82,7 @@ def flat_ctes(category: str, prefix: str) -> str:
         sql = sql.replace(" FROM p2", f" FROM {prefix}_p2")
         ctes.append(f"{prefix}_p{i} AS ({sql})")
     last = f"{prefix}_p{len(steps) - 1}"
-    cols = [f"{_text_expr(category, n)} AS {n}" for n in CONTRACTS[category].flat_names]
+    cols = [f"{_text_expr(category, n)} AS {n}" for n in TABLE_SPECS[category].flat_names]
     cols += [f"{_text_expr(category, n)} AS {n}" for n in EXTRA_FIELDS.get(category, [])]
     ctes.append(f"{prefix}_flat AS (SELECT {', '.join(cols)}, _page_id, _fetched_at FROM {last})")
     return ",\n".join(ctes)
@@ -104,7 +104,7 @@ def _typed(expr: str, type_name: str) -> str:
 
 def landing_ctes(category: str, prefix: str) -> str:
     """CTEs ending in ``{prefix}_landing``: typed declared columns, extras as text, fetch time."""
-    cols = [f"{_typed(n, t)} AS {n}" for n, t, _ in CONTRACTS[category].columns]
+    cols = [f"{_typed(n, t)} AS {n}" for n, t, _ in TABLE_SPECS[category].columns]
     cols += EXTRA_FIELDS.get(category, [])
     return flat_ctes(category, prefix) + (
         f",\n{prefix}_landing AS (SELECT {', '.join(cols)}, _page_id, _fetched_at FROM {prefix}_flat)"
@@ -113,10 +113,10 @@ def landing_ctes(category: str, prefix: str) -> str:
 
 def staged_ctes(category: str, name: str) -> str:
     """CTEs ending in ``{name}``: source history renamed, merged with the latest batch by key."""
-    contract = CONTRACTS[category]
-    keys = contract.upsert_key
-    renamed = ", ".join(f"{flat} AS {staged}" for flat, _, staged in contract.columns)
-    staged_cols = ", ".join(contract.staged_names)
+    spec = TABLE_SPECS[category]
+    keys = spec.upsert_key
+    renamed = ", ".join(f"{flat} AS {staged}" for flat, _, staged in spec.columns)
+    staged_cols = ", ".join(spec.staged_names)
     any_null = " OR ".join(f"{k} IS NULL" for k in keys)
     match = " AND ".join(f"u.{k} = h.{k}" for k in keys)
     return landing_ctes(category, name + "_b") + f""",
@@ -126,7 +126,7 @@ def staged_ctes(category: str, name: str) -> str:
     SELECT *, max(_day) OVER (PARTITION BY {', '.join(keys)}) AS _max_day FROM {name}_batch
   ) b WHERE ({any_null}) OR _day = _max_day
 ),
-{name}_hist AS (SELECT {renamed} FROM {contract.source_table}),
+{name}_hist AS (SELECT {renamed} FROM {spec.source_table}),
 {name} AS (
   SELECT * FROM {name}_hist h WHERE NOT EXISTS (SELECT 1 FROM {name}_used u WHERE {match})
   UNION ALL SELECT * FROM {name}_used
@@ -138,12 +138,12 @@ def _with(*ctes: str) -> str:
 
 
 FLATTEN_SQL = {
-    c: _with(flat_ctes(c, "q")) + "SELECT * EXCLUDE (_page_id, _fetched_at) FROM q_flat" for c in CONTRACTS
+    c: _with(flat_ctes(c, "q")) + "SELECT * EXCLUDE (_page_id, _fetched_at) FROM q_flat" for c in TABLE_SPECS
 }
 LANDING_SQL = {
-    c: _with(landing_ctes(c, "q")) + "SELECT * EXCLUDE (_page_id, _fetched_at) FROM q_landing" for c in CONTRACTS
+    c: _with(landing_ctes(c, "q")) + "SELECT * EXCLUDE (_page_id, _fetched_at) FROM q_landing" for c in TABLE_SPECS
 }
-STAGED_SQL = {c: _with(staged_ctes(c, "stg")) + "SELECT * FROM stg" for c in CONTRACTS}
+STAGED_SQL = {c: _with(staged_ctes(c, "stg")) + "SELECT * FROM stg" for c in TABLE_SPECS}
 
 _STG_RESULTS = staged_ctes("results", "stg_results")
 _STG_SPRINT = staged_ctes("sprint", "stg_sprint")

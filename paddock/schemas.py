@@ -1,7 +1,7 @@
-"""Declared contracts of the eight racing tables.
+"""Declared specs of the eight racing tables.
 
 Each category of API page lands in one flat table whose columns are the nested
-JSON paths joined by ``_``. The contract gives every flat column its landing
+JSON paths joined by ``_``. The spec gives every flat column its landing
 type and its staged name, plus the upsert key and clustering of the staged
 table. Landing types are the four the warehouse uses: bigint, double, date and
 string.
@@ -175,7 +175,7 @@ CALENDAR_SCHEMA = StructType([StructField(n, _TYPES[t], True) for n, t, _ in CAL
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableSpec:
     """How one API category lands, stages and upserts."""
 
     category: str
@@ -209,38 +209,38 @@ class TableContract:
         raise KeyError(flat_name)
 
 
-CONTRACTS: dict[str, TableContract] = {
-    "results": TableContract(
+TABLE_SPECS: dict[str, TableSpec] = {
+    "results": TableSpec(
         "results", "race_results", "RaceTable", ("Results",),
         RACE_COLUMNS + RESULTS_COLUMNS,
         ("season", "round", "driver_id", "final_position"), ("round", "final_position"),
     ),
-    "sprint": TableContract(
+    "sprint": TableSpec(
         "sprint", "sprint_results", "RaceTable", ("SprintResults",),
         RACE_COLUMNS + SPRINT_COLUMNS,
         ("season", "round", "driver_id", "final_position"), ("round", "final_position"),
     ),
-    "qualifying": TableContract(
+    "qualifying": TableSpec(
         "qualifying", "qualifying_results", "RaceTable", ("QualifyingResults",),
         RACE_COLUMNS + QUALIFYING_COLUMNS,
         ("season", "round", "driver_id", "position"), ("round", "position"),
     ),
-    "pitstops": TableContract(
+    "pitstops": TableSpec(
         "pitstops", "pit_stops", "RaceTable", ("PitStops",),
         RACE_COLUMNS + PITSTOP_COLUMNS,
         ("season", "round", "stop", "driver_id"), ("round",),
     ),
-    "laps": TableContract(
+    "laps": TableSpec(
         "laps", "lap_timings", "RaceTable", ("Laps", "Timings"),
         RACE_COLUMNS + LAP_COLUMNS,
         ("season", "round", "Laps_number", "driver_id"),
     ),
-    "driverstandings": TableContract(
+    "driverstandings": TableSpec(
         "driverstandings", "driver_standings", "StandingsTable", ("DriverStandings",),
         DRIVER_STANDING_COLUMNS,
         ("season", "round", "driver_id"),
     ),
-    "constructorstandings": TableContract(
+    "constructorstandings": TableSpec(
         "constructorstandings", "constructor_standings", "StandingsTable", ("ConstructorStandings",),
         CONSTRUCTOR_STANDING_COLUMNS,
         ("season", "round", "constructor_id"),
@@ -290,8 +290,8 @@ SOURCE_TABLES = (
 LOOKUP_TABLES = ("constructor_aliases", "country_regions", "status_categories")
 
 
-def contract_for_table(source_table: str) -> TableContract:
-    for contract in CONTRACTS.values():
-        if contract.source_table == source_table:
-            return contract
+def spec_for_table(source_table: str) -> TableSpec:
+    for spec in TABLE_SPECS.values():
+        if spec.source_table == source_table:
+            return spec
     raise KeyError(source_table)

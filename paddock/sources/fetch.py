@@ -40,7 +40,7 @@ FETCH_SCHEMA = (
 )
 FETCH_COLUMNS = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]
 
-# Reference client settings: seconds before a request times out, and between requests of one task.
+# Client settings: seconds before a request times out, and between requests of one task.
 REQUEST_TIMEOUT = 10.0
 REQUEST_PAUSE = 0.3
 # Most fetch tasks that run at once against the API.

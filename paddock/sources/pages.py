@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from paddock.functions.casting import text_to_long
 from paddock.operators.nested import follow_path, recursive_flatten, schema_from_variant_ddl
-from paddock.schemas import CONTRACTS, ENVELOPE_LISTS, EXPECTED_RECORD_KEYS, PAYLOAD_LISTS
+from paddock.schemas import TABLE_SPECS, ENVELOPE_LISTS, EXPECTED_RECORD_KEYS, PAYLOAD_LISTS
 from paddock.sources.signature import SignatureMemo
 
 # Provenance columns carried from a page onto every record flattened from it.
@@ -70,7 +70,7 @@ def page_rejections(pages: DataFrame) -> DataFrame:
     reason = (
         F.when((F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("body").isNull(), "status")
         .when(v.isNull(), "json")
-        .when(~_has_table(v) | _has_table(v).isNull(), "shape")
+        .when(~_has_table(v), "shape")
     )
     return parsed.withColumn("reason", reason).withColumn("rejected", F.col("reason").isNotNull())
 
@@ -209,10 +209,10 @@ def page_record_counts(pages: DataFrame) -> DataFrame:
 
 def leaf_records(pages: DataFrame, category: str) -> DataFrame:
     """One row per leaf record (as VARIANT ``record``) of a category's usable pages."""
-    contract = CONTRACTS[category]
+    spec = TABLE_SPECS[category]
     entries = envelope_entries(pages.where(F.col("category") == category))
     current = entries.select("page_id", F.col("entry").alias("record"))
-    for step in contract.payload_path:
+    for step in spec.payload_path:
         current = current.select(
             "page_id", F.explode(_vget(F.col("record"), f"$.{step}", "array<variant>")).alias("record")
         )
@@ -331,7 +331,7 @@ def flatten_page_records(
 
 def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
     """One flat all-text row per leaf record of a category's usable pages (see ``flatten_page_records``)."""
-    contract = CONTRACTS[category]
+    spec = TABLE_SPECS[category]
     return flatten_page_records(
-        pages.where(F.col("category") == category), contract.payload_path, contract.flat_names
+        pages.where(F.col("category") == category), spec.payload_path, spec.flat_names
     )

@@ -114,9 +114,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (scratch output), on any Hadoop filesystem."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

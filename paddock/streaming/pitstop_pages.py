@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from paddock.operators.upsert import season_filter, touched_seasons
 from paddock.plans.landing import landing_batch
 from paddock.plans.staging import rename_to_staged, staged_history
-from paddock.schemas import CONTRACTS
+from paddock.schemas import TABLE_SPECS
 from paddock.session import checkpoint_dir
 from paddock.sources.pages import FETCHED_AT, PAGE_ID
 from paddock.sources.tables import SourceTables
@@ -75,7 +75,7 @@ class PitstopPageStream:
         self.spark = spark
         self.wh = warehouse
         self.history = history
-        self.contract = CONTRACTS[CATEGORY]
+        self.spec = TABLE_SPECS[CATEGORY]
         self.table_path = warehouse.path("staging", TABLE)
         self.checkpoint = warehouse.path("streams", f"{TABLE}_checkpoint")
         self.columns = [*history.columns, PAGE_ID, FETCH_DAY]
@@ -97,7 +97,7 @@ class PitstopPageStream:
             initial = self.history.select(
                 "*", F.lit(None).cast("bigint").alias(PAGE_ID), F.lit(None).cast("date").alias(FETCH_DAY)
             )
-            self.wh.write(initial, "staging", TABLE, partition_by=["season"], cluster_by=self.contract.cluster_by)
+            self.wh.write(initial, "staging", TABLE, partition_by=["season"], cluster_by=self.spec.cluster_by)
 
     def read(self, provenance: bool = False) -> DataFrame:
         df = self.wh.read("staging", TABLE, schema=self._schema(), order=self.columns)
@@ -115,14 +115,14 @@ class PitstopPageStream:
             return
         checkpoint_dir(self.spark)
         target = self.read(provenance=True).where(season_filter(seasons))
-        merged = merge_page_batch(target, incoming.select(*self.columns), self.contract.upsert_key)
+        merged = merge_page_batch(target, incoming.select(*self.columns), self.spec.upsert_key)
         merged = merged.checkpoint(eager=True)
         self.wh.write(
             merged,
             "staging",
             TABLE,
             partition_by=["season"],
-            cluster_by=self.contract.cluster_by,
+            cluster_by=self.spec.cluster_by,
             mode="overwrite",
             dynamic=True,
         )

@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_expected_sql(spark, job, sql, scale):
     root = data_root(scale)
     actual = [tuple(r) for r in job(spark, root).collect()]
     assert_same_rows(actual, duck_rows(root, sql))

@@ -11,13 +11,13 @@ from paddock.plans import landing as L
 from paddock.plans import marts as M
 from paddock.plans import staging as S
 from paddock.plans import warehouse_sql as W
-from paddock.schemas import CONTRACTS
+from paddock.schemas import TABLE_SPECS
 
 CASES = [
-    *[(f"flatten_{c}", L._flatten_job(c), W.FLATTEN_SQL[c]) for c in CONTRACTS],
+    *[(f"flatten_{c}", L._flatten_job(c), W.FLATTEN_SQL[c]) for c in TABLE_SPECS],
     *[(f"landing_{c}", lambda spark, root, c=c: L.landing_batch(S.SourceTables(spark, root).api_pages, c),
-       W.LANDING_SQL[c]) for c in CONTRACTS],
-    *[(f"staged_{c}", lambda spark, root, c=c: S.staged_frame(spark, root, c), W.STAGED_SQL[c]) for c in CONTRACTS],
+       W.LANDING_SQL[c]) for c in TABLE_SPECS],
+    *[(f"staged_{c}", lambda spark, root, c=c: S.staged_frame(spark, root, c), W.STAGED_SQL[c]) for c in TABLE_SPECS],
     ("int_pitstops_strategy", I.int_pitstops_strategy_job, W.INT_PITSTOPS_STRATEGY_SQL),
     ("int_drivers", I.int_drivers_job, W.INT_DRIVERS_SQL),
     ("int_constructors", I.int_constructors_job, W.INT_CONSTRUCTORS_SQL),
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, scale):
+def test_matches_expected_sql(spark, name, job, sql, scale):
     root = data_root(scale)
     actual = [tuple(r) for r in job(spark, root).collect()]
     assert_same_rows(actual, duck_rows(root, sql))
