@@ -92,18 +92,25 @@ def upsert_table(
 ) -> DataFrame:
     """Merge ``batch`` into the season-partitioned table ``layer/name`` and return the table.
 
-    The first run creates the table from ``bootstrap`` (accumulated history),
-    or empty. Later runs rewrite only the seasons present in the batch. With
-    ``source`` the table keeps each batch row's source id (see ``keyed_merge``);
-    ``bootstrap`` must then carry that column too, NULL for history rows.
+    The first run writes ``bootstrap`` (accumulated history) merged with the
+    batch, in one write. Later runs rewrite only the seasons present in the
+    batch. With ``source`` the table keeps each batch row's source id (see
+    ``keyed_merge``); ``bootstrap`` must then carry that column too, NULL for
+    history rows.
     """
     spark = batch.sparkSession
     columns = (bootstrap if bootstrap is not None else batch).columns
     path = warehouse.path(layer, name)
+    schema = (bootstrap if bootstrap is not None else batch).schema
     if not path_exists(spark, path):
-        initial = bootstrap if bootstrap is not None else batch.limit(0)
+        # First run: the table is the history merged with the batch, written once.
+        initial = (
+            keyed_merge(bootstrap, batch.select(*columns), keys, source)
+            if bootstrap is not None
+            else batch.select(*columns)
+        )
         warehouse.write(initial, layer, name, partition_by=[season], cluster_by=cluster_by)
-    schema = (bootstrap if bootstrap is not None else batch).schema
+        return warehouse.read(layer, name, schema=schema, order=columns)
     current = warehouse.read(layer, name, schema=schema, order=columns)
     seasons = touched_seasons(batch, season)
     if seasons:
