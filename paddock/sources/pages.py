@@ -247,6 +247,33 @@ def page_schema_drift(pages: DataFrame) -> DataFrame:
 
 
 _SCHEMAS = SignatureMemo()
+_CATEGORY_SCHEMAS = SignatureMemo()
+
+
+def _as_struct(ddl: str | None) -> StructType | None:
+    if not ddl:
+        return None
+    schema = schema_from_variant_ddl(ddl)
+    return schema if isinstance(schema, StructType) else None
+
+
+def discover_category_schemas(pages: DataFrame) -> dict[str, StructType | None]:
+    """Merged body schema of every category's usable pages, in one grouped aggregation.
+
+    Returns one small schema per category (a handful of rows reach the
+    driver); reused for the same unchanged input within the application.
+    """
+
+    def discover():
+        rows = (
+            usable_pages(pages)
+            .groupBy("category")
+            .agg(F.schema_of_variant_agg(F.col(_JSON)).alias("s"))
+            .collect()
+        )
+        return {r["category"]: _as_struct(r["s"]) for r in rows}
+
+    return _CATEGORY_SCHEMAS.get_or_compute(pages, discover)
 
 
 def discover_page_schema(usable: DataFrame) -> StructType | None:
@@ -257,11 +284,7 @@ def discover_page_schema(usable: DataFrame) -> StructType | None:
     """
 
     def discover():
-        ddl = usable.agg(F.schema_of_variant_agg(F.col(_JSON)).alias("s")).first()["s"]
-        if not ddl:
-            return None
-        schema = schema_from_variant_ddl(ddl)
-        return schema if isinstance(schema, StructType) else None
+        return _as_struct(usable.agg(F.schema_of_variant_agg(F.col(_JSON)).alias("s")).first()["s"])
 
     return _SCHEMAS.get_or_compute(usable, discover)
 
@@ -293,7 +316,11 @@ def _entry_frames(parsed: DataFrame, schema: StructType) -> list[DataFrame]:
 
 
 def flatten_page_records(
-    pages: DataFrame, payload_path: tuple[str, ...], declared: list[str]
+    pages: DataFrame,
+    payload_path: tuple[str, ...],
+    declared: list[str],
+    schema: StructType | None = None,
+    discover: bool = True,
 ) -> DataFrame:
     """One flat all-text row per leaf record of the usable pages.
 
@@ -301,12 +328,14 @@ def flatten_page_records(
     (empty: the entries themselves). Column names join the JSON path below the
     envelope entry with ``_``. Declared columns come first in order (NULL when
     no page has them), then any further fields found, sorted; ``_page_id`` and
-    ``_fetched_at`` trail as provenance.
+    ``_fetched_at`` trail as provenance. ``schema`` is the body schema when
+    already known; otherwise it is discovered from the pages.
     """
     usable = usable_pages(pages).select(
         F.col("page_id").alias(PAGE_ID), F.col("fetched_at").alias(FETCHED_AT), "body", _JSON
     )
-    schema = discover_page_schema(usable)
+    if schema is None and discover:
+        schema = discover_page_schema(usable)
     flat = None
     if schema is not None:
         parsed = usable.select(*PROVENANCE, F.from_json("body", schema).alias("_page"))
@@ -332,6 +361,11 @@ def flatten_page_records(
 def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
     """One flat all-text row per leaf record of a category's usable pages (see ``flatten_page_records``)."""
     spec = TABLE_SPECS[category]
+    schema = discover_category_schemas(pages).get(category)
     return flatten_page_records(
-        pages.where(F.col("category") == category), spec.payload_path, spec.flat_names
+        pages.where(F.col("category") == category),
+        spec.payload_path,
+        spec.flat_names,
+        schema=schema,
+        discover=False,
     )
