@@ -6,8 +6,8 @@ function ``(spark, root)`` that reads the tables from a source folder.
 Lap timings are the largest table, and one shared circuit can carry a large
 share of its rows, so lap analyses never window over a circuit or a race:
 per-group extremes are partial aggregates joined back (see
-``paddock.operators.relational``). Multi-level aggregations that refine the
-same key share one shuffle by hash-partitioning on the coarser key first.
+``paddock.operators.relational``). Every aggregation is partial before its
+exchange, so repeated rows and heavy keys are reduced on the map side.
 """
 
 from __future__ import annotations
@@ -78,28 +78,17 @@ def driver_race_lap_stats(lap_timings: DataFrame) -> DataFrame:
     """Per race and driver: distinct laps timed, best lap and mean of per-lap best times.
 
     Repeats and late corrections of a lap collapse to the lap's least time.
-    The rows are hash-partitioned once on the driver-race key; the lap texts
-    are parsed after that exchange (so parsing runs at shuffle parallelism),
-    and the per-lap and per-driver aggregations need no further shuffle. Laps
-    whose times never parse are dropped after the per-lap step, never by a
-    filter on the parsed value (which the optimizer would evaluate twice).
+    Both levels are partial aggregates: copies of a lap collapse on the map
+    side before the first exchange, and each driver-race reaches the second
+    exchange as one partial row per task, so neither a repeated lap nor a
+    heavy driver-race can load one task. Laps whose times never parse are
+    dropped after the per-lap step, not by a filter on the parsed value
+    (which the optimizer would evaluate a second time).
     """
-    base = _not_null(
-        lap_timings.select(
-            "season",
-            "round",
-            F.col("Circuit_circuitId").alias("circuit_id"),
-            F.col("Laps_Timings_driverId").alias("driver_id"),
-            F.col("Laps_number").alias("lap"),
-            F.col("Laps_Timings_time").alias("lap_time"),
-        ),
-        *DRIVER_RACE_KEYS,
-        "lap",
-    )
+    base = _not_null(timed_laps(lap_timings), *DRIVER_RACE_KEYS, "lap")
     per_lap = (
-        base.repartition(*DRIVER_RACE_KEYS)
-        .groupBy(*DRIVER_RACE_KEYS, "lap")
-        .agg(F.min(duration_seconds("lap_time")).alias("seconds"))
+        base.groupBy(*DRIVER_RACE_KEYS, "lap")
+        .agg(F.min("seconds").alias("seconds"))
         .where(F.col("seconds").isNotNull())
     )
     return per_lap.groupBy(*DRIVER_RACE_KEYS).agg(
@@ -192,7 +181,7 @@ def conflicting_lap_times(lap_timings: DataFrame) -> DataFrame:
         F.col("Laps_Timings_time").alias("lap_time"),
     )
     base = _not_null(base, *keys)
-    per_text = base.repartition(*keys).groupBy(*keys, "lap_time").agg(F.count("*").alias("n"))
+    per_text = base.groupBy(*keys, "lap_time").agg(F.count("*").alias("n"))
     return (
         per_text.groupBy(*keys)
         .agg(F.count("lap_time").alias("times"), F.sum("n").alias("rows"))
@@ -224,15 +213,15 @@ def position_changes(race_results: DataFrame) -> DataFrame:
 def driver_season_summary(race_results: DataFrame) -> DataFrame:
     """Per season and driver: races entered, wins, podiums and points.
 
-    Exact repeated rows count once. Rows are hash-partitioned on the
-    season-driver key first, so removing repeats, the per-race roll-up and the
-    per-driver roll-up all run on one shuffle.
+    Exact repeated rows count once. Every step is a partial aggregate (copies
+    collapse on the map side, then per-race and per-driver roll-ups), so a
+    repeated row or a heavy driver never concentrates in one task.
     """
     rows = race_results.where(
         F.col("season").isNotNull() & F.col("Results_Driver_driverId").isNotNull()
     )
     keys = ["season", "Results_Driver_driverId"]
-    unique_rows = rows.repartition(*keys).distinct()
+    unique_rows = rows.distinct()
     per_race = unique_rows.groupBy(*keys, "round", "Circuit_circuitId").agg(
         F.count_if(F.col("Results_positionText") == "1").alias("wins"),
         F.count_if(F.col("Results_positionText").isin("1", "2", "3")).alias("podiums"),

@@ -77,11 +77,17 @@ class Warehouse:
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Range-partition on partition and clustering columns, then sort within tasks."""
+    """Range-partition on partition and clustering columns, then sort within tasks.
+
+    A row hash ends the range key, so rows sharing one partition and
+    clustering value (a heavy season and round) still spread over several
+    tasks; the hash is deterministic, so a recomputed task gets the same rows.
+    """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartitionByRange(*[F.col(k) for k in keys], spread).sortWithinPartitions(*keys)
 
 
 def write_parquet(
