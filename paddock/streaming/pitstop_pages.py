@@ -127,23 +127,40 @@ class PitstopPageStream:
             dynamic=True,
         )
 
-    def run(
-        self, pages_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-    ) -> DataFrame:
-        """Consume every page file of ``pages_dir`` not yet consumed, then return the staged table."""
+    def start(
+        self,
+        pages_dir: str,
+        file_glob: str | None = None,
+        max_files_per_trigger: int | None = None,
+        every_seconds: int | None = None,
+    ):
+        """Start the stream and return its query handle.
+
+        Without ``every_seconds`` it consumes what is there and stops
+        (``availableNow``); with it, it keeps polling for new page files.
+        """
         self.ensure_table()
         reader = self.spark.readStream.schema(PAGES_SCHEMA)
         if file_glob:
             reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(pages_dir)
-        query = (
-            stream.writeStream.foreachBatch(lambda df, epoch: self.apply(df, epoch))
+        writer = (
+            reader.parquet(pages_dir)
+            .writeStream.foreachBatch(lambda df, epoch: self.apply(df, epoch))
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
         )
+        if every_seconds:
+            writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+
+    def run(
+        self, pages_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    ) -> DataFrame:
+        """Consume every page file of ``pages_dir`` not yet consumed, then return the staged table."""
+        query = self.start(pages_dir, file_glob, max_files_per_trigger)
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"page stream failed: {query.exception()}")
