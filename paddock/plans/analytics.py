@@ -280,6 +280,53 @@ def constructor_season_summary(race_results: DataFrame, constructor_aliases: Dat
     )
 
 
+def pit_stop_time_loss(pit_stops: DataFrame, race_results: DataFrame) -> DataFrame:
+    """Per race and driver with pit stops: stops, seconds stationary, race time and their share.
+
+    Rows with NULL season, round, driver or stop number are ignored. Each
+    stop counts once at its least parsed duration (repeats and corrections
+    collapse); ``pit_seconds`` sums those, NULL when none parses. Race time
+    is the least ``Results_Time_millis`` of the driver's result rows for that
+    race, in seconds (NULL when unknown, e.g. retirements), and ``pit_share``
+    is ``pit_seconds / race_seconds``. Both sides are reduced to one row per
+    driver and race (partial aggregates) before they are joined.
+    """
+    keys = ["season", "round", "driver_id"]
+    stops = _not_null(
+        pit_stops.select(
+            "season",
+            "round",
+            F.col("PitStops_driverId").alias("driver_id"),
+            F.col("PitStops_stop").alias("stop"),
+            duration_seconds("PitStops_duration").alias("seconds"),
+        ),
+        *keys,
+        "stop",
+    )
+    per_stop = stops.groupBy(*keys, "stop").agg(F.min("seconds").alias("seconds"))
+    per_driver = per_stop.groupBy(*keys).agg(
+        F.count("*").alias("stops"), F.sum("seconds").alias("pit_seconds")
+    )
+    race_time = (
+        race_results.select(
+            "season",
+            "round",
+            F.col("Results_Driver_driverId").alias("driver_id"),
+            "Results_Time_millis",
+        )
+        .groupBy(*keys)
+        .agg((F.min("Results_Time_millis") / 1000.0).alias("race_seconds"))
+    )
+    joined = per_driver.join(race_time, keys, "left")
+    return joined.select(
+        *keys,
+        "stops",
+        "pit_seconds",
+        "race_seconds",
+        (F.col("pit_seconds") / F.col("race_seconds")).alias("pit_share"),
+    )
+
+
 def qualifying_gap_to_pole(qualifying_results: DataFrame) -> DataFrame:
     """Each distinct qualifying entry's best session time and its gap to the session's best."""
     rows = qualifying_results.where(F.col("QualifyingResults_Driver_driverId").isNotNull()).distinct()
@@ -367,6 +414,11 @@ def constructor_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return constructor_season_summary(t.race_results, t.constructor_aliases)
 
 
+def pit_stop_time_loss_job(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return pit_stop_time_loss(t.pit_stops, t.race_results)
+
+
 def qualifying_gap_to_pole_job(spark: SparkSession, root: str) -> DataFrame:
     return qualifying_gap_to_pole(SourceTables(spark, root).qualifying_results)
 

@@ -170,3 +170,21 @@ SELECT season, constructor_id,
        sum(coalesce(Results_points, 0)) AS points
 FROM m GROUP BY ALL
 """
+
+PIT_STOP_TIME_LOSS_SQL = f"""
+WITH s AS (
+  SELECT season, round, PitStops_driverId AS driver_id, PitStops_stop AS stop,
+         min({duration_seconds_sql('PitStops_duration')}) AS seconds
+  FROM pit_stops
+  WHERE season IS NOT NULL AND round IS NOT NULL AND PitStops_driverId IS NOT NULL AND PitStops_stop IS NOT NULL
+  GROUP BY ALL
+),
+d AS (SELECT season, round, driver_id, count(*) AS stops, sum(seconds) AS pit_seconds FROM s GROUP BY ALL),
+r AS (
+  SELECT season, round, Results_Driver_driverId AS driver_id, min(Results_Time_millis) / 1000.0 AS race_seconds
+  FROM race_results GROUP BY ALL
+)
+SELECT d.season, d.round, d.driver_id, d.stops, d.pit_seconds, r.race_seconds,
+       d.pit_seconds / r.race_seconds AS pit_share
+FROM d LEFT JOIN r ON d.season = r.season AND d.round = r.round AND d.driver_id = r.driver_id
+"""

@@ -24,6 +24,7 @@ CASES = [
     (A.qualifying_gap_to_pole_job, S.QUALIFYING_GAP_TO_POLE_SQL),
     (A.retirement_categories_job, S.RETIREMENT_CATEGORIES_SQL),
     (A.constructor_season_summary_job, S.CONSTRUCTOR_SEASON_SUMMARY_SQL),
+    (A.pit_stop_time_loss_job, S.PIT_STOP_TIME_LOSS_SQL),
 ]
 
 
