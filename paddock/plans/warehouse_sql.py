@@ -88,7 +88,7 @@ def flat_ctes(category: str, prefix: str) -> str:
     return ",\n".join(ctes)
 
 
-def _typed(expr: str, type_name: str) -> str:
+def typed_sql(expr: str, type_name: str) -> str:
     if type_name == "bigint":
         d = f"TRY_CAST(trim({expr}) AS DECIMAL(38,9))"
         return (
@@ -104,7 +104,7 @@ def _typed(expr: str, type_name: str) -> str:
 
 def landing_ctes(category: str, prefix: str) -> str:
     """CTEs ending in ``{prefix}_landing``: typed declared columns, extras as text, fetch time."""
-    cols = [f"{_typed(n, t)} AS {n}" for n, t, _ in TABLE_SPECS[category].columns]
+    cols = [f"{typed_sql(n, t)} AS {n}" for n, t, _ in TABLE_SPECS[category].columns]
     cols += EXTRA_FIELDS.get(category, [])
     return flat_ctes(category, prefix) + (
         f",\n{prefix}_landing AS (SELECT {', '.join(cols)}, _page_id, _fetched_at FROM {prefix}_flat)"
