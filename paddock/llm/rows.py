@@ -9,6 +9,8 @@ from paddock.session import checkpoint_dir, path_join
 
 #: The ASCII white space that separates words.
 SEPARATORS = r"[\x20\x09-\x0D]+"
+#: Row ids up to this number, 16 MB, are broadcast.
+BROADCAST_ROWS = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -44,8 +46,17 @@ def with_row_id(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
+def broadcast_if_small(frozen: DataFrame) -> DataFrame:
+    """A frozen table of row ids, with the hint to broadcast it if it has at most :data:`BROADCAST_ROWS` rows.
+
+    Whole texts then needn't be shuffled to meet a few ids; Spark plans the
+    join itself for more.
+    """
+    return F.broadcast(frozen) if frozen.count() <= BROADCAST_ROWS else frozen
+
+
 def drop_rows(docs: DataFrame, row_ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ids (see :func:`with_row_id`) are listed in ``row_ids.row_id``."""
     numbered, name = with_row_id(docs)
-    gone = row_ids.select(F.col("row_id").alias(name))
-    return numbered.join(gone, name, "left_anti").select(*docs.columns)
+    gone = freeze(row_ids.select(F.col("row_id").alias(name)))
+    return numbered.join(broadcast_if_small(gone), name, "left_anti").select(*docs.columns)
