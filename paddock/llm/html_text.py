@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import read_table
+from paddock.llm.rows import first_rows, read_table
 
 #: Weights are learned from at most so many pages that mark their own content.
 SAMPLE_PAGES = 2_000
@@ -174,7 +174,7 @@ def main_text(html: str, weights: Weights) -> str:
 def labelled_pages(pages: DataFrame, most: int = SAMPLE_PAGES) -> list[str]:
     """Up to ``most`` pages that mark their content, the first by a hash of their text."""
     marked = pages.where(F.rlike("html", F.lit(r"(?i)<(article|main)\b"))).select("html")
-    return [r["html"] for r in marked.orderBy(F.xxhash64("html")).limit(most).toLocalIterator()]
+    return sorted(r["html"] for r in first_rows(marked, F.xxhash64("html"), most).toLocalIterator())
 
 
 def extract_main_text(pages: DataFrame, weights: Weights | None = None) -> DataFrame:

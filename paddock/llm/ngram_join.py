@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -16,6 +17,8 @@ from paddock.llm.rows import broadcast_if_small, drop_rows, freeze, read_table,
 
 #: Words per n-gram, and the Jaccard similarity in percent from which documents link.
 WORDS, PERCENT = 5, 80
+#: Parity bits of a set, in 64-bit words.
+PARITY = [f"b{i}" for i in range(16)]
 #: N-grams in more sets than this are indexed in pairs, all others one by one.
 COMMON = 32
 
@@ -91,17 +94,18 @@ def most_missing(n: Column, percent: int) -> Column:
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The n-grams of the chosen rows: ``node``, ``n``, ``grams`` and four words of parity bits.
+    """The n-grams of the chosen rows: ``node``, ``n``, ``grams`` and parity bits.
 
-    Each n-gram flips one of 256 bits, so two sets differ in at least as many
-    n-grams as their bits do.
+    Each n-gram flips one bit, so two sets differ in at least as many n-grams
+    as their bits do.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(text.as_py() or b"", words) for text in batch.column(1).cast(pa.binary())]
-            flips = np.array([np.bincount(s & np.uint64(255), minlength=256) & 1 for s in sets], np.uint8)
-            bits = np.packbits(flips.reshape(-1, 256), axis=1).view(np.int64)
+            size = 64 * len(PARITY)
+            flips = np.array([np.bincount(s & np.uint64(size - 1), minlength=size) & 1 for s in sets], np.uint8)
+            bits = np.packbits(flips.reshape(-1, size), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -109,18 +113,17 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                     *(pa.array(np.ascontiguousarray(c)) for c in bits.T),
                 ],
-                ["node", "n", "grams", "b0", "b1", "b2", "b3"],
+                ["node", "n", "grams", *PARITY],
             )
 
     numbered, row_id = with_row_id(docs)
     texts = numbered.select(F.col(row_id).alias("node"), "text").join(broadcast_if_small(nodes.select("node")), "node")
-    return freeze(
-        texts.mapInArrow(read, "node long, n long, grams array<long>, b0 long, b1 long, b2 long, b3 long")
-    )
+    bits = ", ".join(f"{b} long" for b in PARITY)
+    return freeze(texts.mapInArrow(read, f"node long, n long, grams array<long>, {bits}"))
 
 
 def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """The keys under which each set is found: ``key``, ``node``, ``n``, ``alone`` and its bits.
+    """The keys under which each set is found: ``key``, ``node``, ``n`` and ``alone``, its n-grams that no other set has.
 
     All sets order their n-grams alike: rare before common. Two linked sets
     differ in at most d n-grams. Their first shared n-gram so has at most that
@@ -137,11 +140,11 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     n, alone = F.col("n"), F.col("alone")
     rare, frequent = F.filter("entries", lambda e: ~e["common"]), F.filter("entries", lambda e: e["common"])
     split = (
-        sets.drop("grams")
+        sets.select("node", "n")
         .join(ordered, "node")
         .withColumn("alone", n - F.size("entries"))
         .where(alone <= most_missing(n, percent))
-        .select("node", "n", "alone", "b0", "b1", "b2", "b3", rare["gram"].alias("rare"), frequent["gram"].alias("frequent"))
+        .select("node", "n", "alone", rare["gram"].alias("rare"), frequent["gram"].alias("frequent"))
     )
     singles = F.slice("rare", F.lit(1), (most_missing(n, percent) + 1 - alone).cast("int"))
     left = F.floor(n * (100 - percent) / percent) - alone - F.size("rare")
@@ -150,17 +153,21 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     pairs = F.transform(
         F.slice("prefix", F.lit(2), F.size("prefix")), lambda gram, i: F.xxhash64(F.get("prefix", i), gram)
     )
-    return chosen.select("node", "n", "alone", "b0", "b1", "b2", "b3", F.explode(F.concat("singles", pairs)).alias("key"))
+    return chosen.select("node", "n", "alone", F.explode(F.concat("singles", pairs)).alias("key"))
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether two index entries can belong to linked sets, from their sizes, lone n-grams and bits."""
-    at = lambda side, name: F.col(f"{side}.{name}")
-    both = at(x, "n") + at(y, "n")
-    most_shared = F.least(at(x, "n") - at(x, "alone"), at(y, "n") - at(y, "alone"))
-    flipped = sum((F.bit_count(at(x, b).bitwiseXOR(at(y, b))) for b in ("b1", "b2", "b3")), F.bit_count(at(x, "b0").bitwiseXOR(at(y, "b0"))))
-    most_different = F.floor(both * (100 - percent) / (100 + percent))
-    return ((100 + percent) * most_shared >= percent * both) & (flipped <= most_different)
+    """Whether two index entries can belong to linked sets, from their sizes and lone n-grams."""
+    both = F.col(f"{x}.n") + F.col(f"{y}.n")
+    most_shared = F.least(*(F.col(f"{side}.n") - F.col(f"{side}.alone") for side in (x, y)))
+    return (100 + percent) * most_shared >= percent * both
+
+
+def _may_differ(x: str, y: str, percent: int) -> Column:
+    """Whether two sets' parity bits leave room for a link."""
+    flipped = [F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in PARITY]
+    most = F.floor((F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent) / (100 + percent))
+    return reduce(lambda a, b: a + b, flipped) <= most
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -192,7 +199,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     summaries = _summaries(docs, words, percent)
     sets = _sets(docs, freeze(_linkable(summaries, percent)), words)
     entries = _index(sets, percent)
-    fields = ("node", "n", "alone", "b0", "b1", "b2", "b3")
+    fields = ("node", "n", "alone")
     central = F.min(F.struct((F.col("alone") / F.col("n")).alias("share"), *fields))
     centres = entries.groupBy("key").agg(central.alias("p"), F.count("*").alias("entries")).where(F.col("entries") > 1)
     index = freeze(entries.join(centres.select("key", "p"), "key"))
@@ -202,16 +209,19 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     found = connected_components(links)
 
     known = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
-    placed = (
+    placed = freeze(
         index.select("key", *fields, F.col("p.node").alias("centre"))
         .join(known("node", "own"), "node", "left")
         .join(known("centre", "central"), "centre", "left")
         .withColumns({"own": F.coalesce("own", "node"), "central": F.coalesce("central", "centre")})
     )
-    placed = freeze(placed)
-    x, y = placed.where(F.col("own") != F.col("central")).alias("x"), placed.alias("y")
+    strays = placed.where(F.col("own") != F.col("central"))
+    bits = sets.select("node", *PARITY)
+    x = strays.join(bits, "node").alias("x")
+    y = placed.join(strays.select("key").distinct(), "key", "left_semi").join(bits, "node").alias("y")
     apart = (F.col("x.own") != F.col("y.own")) & ((F.col("y.own") == F.col("y.central")) | (F.col("x.node") < F.col("y.node")))
-    others = x.join(y, (F.col("x.key") == F.col("y.key")) & apart & _may_link("x", "y", percent))
+    possible = _may_link("x", "y", percent) & _may_differ("x", "y", percent)
+    others = x.join(y, (F.col("x.key") == F.col("y.key")) & apart & possible)
     more = freeze(_linked(others.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent))
     if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import WORD, drop_rows, read_table, with_row_id
+from paddock.llm.rows import WORD, drop_rows, first_rows, read_table, with_row_id
 
 GOOD, BAD, ABSTAIN = 1, 0, 2
 #: Word shapes are hashed into so many weights; one more is for words equal to the one before.
@@ -21,7 +21,7 @@ DIMENSIONS = 1 << 16
 AGAIN = DIMENSIONS
 #: The scorer is fitted on at most so many documents, the first by a hash of their ids.
 SAMPLE_DOCUMENTS = 10_000
-PASSES = 10
+PASSES = 20
 #: Documents below this probability of being good are rejected.
 THRESHOLD = 0.5
 #: Words whose weight a Python worker remembers; it starts afresh when full.
@@ -132,8 +132,7 @@ def learn_quality(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> QualityModel
     text = F.coalesce(F.col("text"), F.lit(""))
     voted = docs.where(F.rlike(text, F.lit(WORD))).select("doc_id", "text", heuristic_votes(text).alias("votes"))
     posteriors = label_posteriors({tuple(r["votes"]): r["count"] for r in voted.groupBy("votes").count().collect()})
-    chosen = docs.where(F.rlike(text, F.lit(WORD))).select("doc_id", "text")
-    sample = chosen.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most)
+    sample = first_rows(docs.where(F.rlike(text, F.lit(WORD))).select("doc_id", "text"), F.xxhash64("doc_id", "text"), most)
     rows = sample.select("text", heuristic_votes(F.col("text")).alias("votes")).toLocalIterator()
     return fit([(r["text"], posteriors[tuple(r["votes"])]) for r in rows])
 

@@ -60,3 +60,10 @@ def drop_rows(docs: DataFrame, row_ids: DataFrame) -> DataFrame:
     numbered, name = with_row_id(docs)
     gone = freeze(row_ids.select(F.col("row_id").alias(name)))
     return numbered.join(broadcast_if_small(gone), name, "left_anti").select(*docs.columns)
+
+
+def first_rows(docs: DataFrame, order: Column, most: int) -> DataFrame:
+    """Up to ``most`` rows of ``docs``, the first by ``order``; only row ids travel to be sorted."""
+    numbered, name = with_row_id(docs)
+    ids = freeze(numbered.select(name, order.alias("order")).orderBy("order", name).limit(most).select(name))
+    return numbered.join(broadcast_if_small(ids), name, "left_semi").select(*docs.columns)
