@@ -20,16 +20,30 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 # A plain decimal number, optionally signed, with optional exponent and surrounding spaces.
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# The common case: digits, perhaps followed by a point and zeros.
+PLAIN_INTEGER = r"^\s*[+-]?[0-9]+([.]0*)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def text_to_long(text: Column | str) -> Column:
-    """bigint when the text is an integral number, else NULL."""
+    """bigint when the text is an integral number, else NULL.
+
+    Whether a number is integral is read off its digits, so no rounding can
+    make it so. With an exponent, the digits behind the point that are not
+    trailing zeros must all move in front of it.
+    """
     t = _col(text)
-    exact = t.try_cast("decimal(38,9)")
-    return F.when(t.rlike(NUMERIC_TEXT) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+    fraction = F.regexp_extract(t, r"[.]([0-9]*)", 1)
+    mantissa = F.regexp_replace(F.regexp_extract(t, r"^\s*[+-]?([0-9.]+)", 1), "[.]", "")
+    exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    behind = F.length(fraction) - exponent - (F.length(mantissa) - F.length(F.rtrim(mantissa, F.lit("0"))))
+    whole = t.try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(t.rlike(PLAIN_INTEGER), whole).when(
+        t.rlike(NUMERIC_TEXT) & ((behind <= 0) | mantissa.rlike("^0*$")), whole
+    )
 
 
 def text_to_double(text: Column | str) -> Column:

@@ -126,22 +126,19 @@ def recursive_flatten(
     prefix: str = "",
     outer: bool = True,
     keep: Sequence[str] = (),
-    max_passes: int = 64,
 ) -> DataFrame:
     """Flatten structs and explode lists until no nested column is left.
 
     Columns in ``keep`` (provenance columns such as a page id) pass through.
     ``Laps[].Timings[].time`` ends up as ``Laps_Timings_time``.
     """
-    for _ in range(max_passes):
-        if is_flat(df, keep):
-            return df
+    while not is_flat(df, keep):
         lists = [
             f.name for f in df.schema.fields if isinstance(f.dataType, ArrayType) and f.name not in keep
         ]
         df = struct_flatten(df, prefix=prefix, keep=keep)
         df = list_explode(df, lists, outer=outer, keep=keep)
-    raise ValueError("nesting deeper than the flattening limit")
+    return df
 
 
 def follow_path(df: DataFrame, path: Sequence[str], keep: Sequence[str] = ()) -> DataFrame | None:

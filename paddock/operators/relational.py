@@ -7,9 +7,8 @@ push filters and pick join strategies. Two scale rules run through it:
   computed with ``groupBy`` (partially aggregated on the map side, so a hot
   group never lands in one task) and joined back, instead of a window over
   the whole group.
-- Only lookups whose row count was checked are hinted for broadcast; every
-  other join is left to the planner, where AQE broadcasts a side that turns
-  out small at runtime and splits skewed partitions otherwise.
+- No join carries a hint: the planner broadcasts a side that is small in bytes,
+  and AQE splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -19,43 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.sources.signature import SignatureMemo
-
-# Largest lookup (rows) that is hinted for broadcast.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
-_LOOKUP_ROWS = SignatureMemo()
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Above the bound the DataFrame is returned unhinted, and the planner falls
-    back to a shuffle join. The count is reused for the same unchanged input.
-    """
-    rows = _LOOKUP_ROWS.get_or_compute(df, lambda: df.limit(max_rows + 1).count())
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition where NULL keys match each other (NULLs form one group)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def star_except(df: DataFrame, *columns: str) -> DataFrame:
-    """All columns of ``df`` except the named ones, in their original order."""
-    return df.drop(*columns)
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows over the given columns (all when omitted), NULLs comparing equal."""
-    return (df.select(*columns) if columns else df).distinct()
-
 
 def attach_group_value(
     df: DataFrame,
@@ -121,10 +83,10 @@ def id_remap(
 ) -> DataFrame:
     """Replace ``df[key]`` by the mapping's non-NULL target id (one hop), else keep it.
 
-    The mapping is a small alias lookup; it is broadcast after a size check.
+    The mapping is a small alias lookup.
     """
     out = out or key
-    m = bounded_broadcast(
+    m = (
         mapping.select(F.col(map_from).alias("__map_from"), F.col(map_to).alias("__map_to"))
     )
     joined = df.join(m, df[key] == m["__map_from"], "left")
@@ -147,7 +109,7 @@ def lookup_enrich(
     column is unique, so this never multiplies rows.
     """
     alias = alias or take
-    lk = bounded_broadcast(
+    lk = (
         lookup.select(F.col(right_on).alias("__lk_key"), F.col(take).alias("__lk_val"))
     )
     joined = df.join(lk, df[left_on] == lk["__lk_key"], "left")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.session import checkpoint_dir
-from paddock.sources.warehouse import Warehouse, path_exists
+from paddock.sources.warehouse import Warehouse, table_exists
 
 FETCH_DAY = "_fetch_day"
 
@@ -66,6 +66,32 @@ def keyed_merge(
     return kept.select(*target.columns).unionByName(batch.select(*target.columns))
 
 
+def merge_page_batch(
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], page_id: str = "_page_id"
+) -> DataFrame:
+    """Merge incoming rows, with the id and fetch day of their pages, into target rows.
+
+    Of each key only the rows of its latest fetch day stay, wherever they came
+    from, so an old batch loaded again after a newer one changes nothing. Rows
+    without a fetch day are history: any fetched row of their key replaces them.
+    Rows whose key has a NULL part are added once per page.
+    """
+    applied = target.where(F.col(page_id).isNotNull()).select(page_id).distinct()
+    fresh = incoming.join(applied, page_id, "left_anti").select(*target.columns)
+    keyed = fresh.where(~_any_null(keys))
+    incoming_keys = keyed.select(*keys).distinct()
+    untouched = target.join(incoming_keys, list(keys), "left_anti").select(*target.columns)
+    affected = target.join(incoming_keys, list(keys), "left_semi").select(*target.columns)
+    pooled = affected.unionByName(keyed)
+    latest = pooled.groupBy(*keys).agg(F.max(FETCH_DAY).alias("__latest"))
+    resolved = (
+        pooled.join(latest, list(keys))
+        .where(F.col(FETCH_DAY) == F.col("__latest"))
+        .select(*target.columns)
+    )
+    return untouched.unionByName(resolved).unionByName(fresh.where(_any_null(keys)))
+
+
 def touched_seasons(batch: DataFrame, season: str = "season") -> list:
     """Distinct seasons of a batch (a handful of values: seasons are a small bounded domain)."""
     return [r[0] for r in batch.select(season).distinct().collect()]
@@ -102,10 +128,15 @@ def upsert_table(
     columns = (bootstrap if bootstrap is not None else batch).columns
     path = warehouse.path(layer, name)
     schema = (bootstrap if bootstrap is not None else batch).schema
-    if not path_exists(spark, path):
+
+    def merge(target: DataFrame) -> DataFrame:
+        incoming = batch.select(*columns)
+        return merge_page_batch(target, incoming, keys, source) if source else keyed_merge(target, incoming, keys)
+
+    if not table_exists(spark, path):
         # First run: the table is the history merged with the batch, written once.
         initial = (
-            keyed_merge(bootstrap, batch.select(*columns), keys, source)
+            merge(bootstrap)
             if bootstrap is not None
             else batch.select(*columns)
         )
@@ -115,10 +146,7 @@ def upsert_table(
     seasons = touched_seasons(batch, season)
     if seasons:
         checkpoint_dir(spark)
-        merged = keyed_merge(
-            current.where(season_filter(seasons, season)), batch.select(*columns), keys, source
-        )
-        merged = merged.checkpoint(eager=True)
+        merged = merge(current.where(season_filter(seasons, season))).checkpoint(eager=True)
         warehouse.write(
             merged, layer, name, partition_by=[season], cluster_by=cluster_by, mode="overwrite", dynamic=True
         )

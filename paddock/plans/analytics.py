@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import duration_seconds
-from paddock.operators.relational import attach_group_value, bounded_broadcast, id_remap, rows_at_extreme
+from paddock.operators.relational import attach_group_value, id_remap, rows_at_extreme
 from paddock.sources.tables import SourceTables
 
 RACE_KEYS = ["season", "round", "circuit_id"]
@@ -352,7 +352,7 @@ def qualifying_gap_to_pole(qualifying_results: DataFrame) -> DataFrame:
 def retirement_categories(race_results: DataFrame, status_categories: DataFrame) -> DataFrame:
     """Share of each season's distinct race entries per status category ('Unknown' when unmatched)."""
     entries = race_results.distinct().select("season", "Results_status")
-    lookup = bounded_broadcast(
+    lookup = (
         status_categories.select(F.col("status").alias("__status"), "category")
     )
     categorized = entries.join(lookup, entries["Results_status"] == lookup["__status"], "left").select(

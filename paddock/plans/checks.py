@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.quality import check_not_null, check_unique, row_counts, union_all
-from paddock.operators.relational import bounded_broadcast
 from paddock.plans.intermediate import int_circuits, int_constructors, int_drivers, int_pitstops_strategy
 from paddock.plans.marts import dim_circuits, dim_drivers, fact_results
 from paddock.plans.staging import staged_frame
@@ -74,7 +73,7 @@ def _model(models, name: str) -> DataFrame:
 
 def country_lookup_misses(race_calendar: DataFrame, country_regions: DataFrame) -> DataFrame:
     """Calendar countries the lookup does not match exactly, with their calendar row counts."""
-    lookup = bounded_broadcast(country_regions.select(F.col("country").alias("__country")))
+    lookup = (country_regions.select(F.col("country").alias("__country")))
     countries = race_calendar.select(F.col("Circuit_Location_country").alias("country")).where(
         F.col("country").isNotNull()
     )
@@ -86,7 +85,7 @@ def status_lookup_misses(
     race_results: DataFrame, sprint_results: DataFrame, status_categories: DataFrame
 ) -> DataFrame:
     """Race and sprint statuses the lookup does not match exactly, counted per source table."""
-    lookup = bounded_broadcast(status_categories.select(F.col("status").alias("__status")))
+    lookup = (status_categories.select(F.col("status").alias("__status")))
     frames = []
     for table, df, col in (
         ("race_results", race_results, "Results_status"),

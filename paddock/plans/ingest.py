@@ -130,8 +130,10 @@ def refresh_schedule(
 ) -> DataFrame:
     """The stored calendar if fresh; otherwise fetch every schedule page, replace it and return it.
 
-    A missing stored calendar counts as stale. The fetched pages are
-    checkpointed, so the overwrite never reads the files it replaces.
+    A missing stored calendar counts as stale. If a page failed, or the pages
+    hold fewer races than they announce, the stored calendar stays as it is and
+    the job raises. The fetched races are checkpointed, so the overwrite never
+    reads the files it replaces.
     """
     if path_exists(spark, stored_path):
         stored = spark.read.schema(CALENDAR_SCHEMA).parquet(stored_path)
@@ -140,8 +142,15 @@ def refresh_schedule(
     plan = spark.createDataFrame(
         [("schedule", None, None, schedule_url)], "category string, season bigint, round bigint, url string"
     )
-    pages, _ = fetch_pages(plan, transport, timeout=timeout, pause=pause)
+    pages, failures = fetch_pages(plan, transport, timeout=timeout, pause=pause)
+    failed = failures.count()
+    if failed:
+        raise RuntimeError(f"{failed} schedule pages failed; the stored calendar was not replaced")
     calendar = calendar_from_schedule_pages(pages).checkpoint(eager=True)
+    announced = page_metadata(pages).agg(F.max("total")).first()[0]
+    found = calendar.count()
+    if announced is None or found < announced:
+        raise RuntimeError(f"{found} of {announced} races arrived; the stored calendar was not replaced")
     calendar.write.mode("overwrite").parquet(stored_path)
     return spark.read.schema(CALENDAR_SCHEMA).parquet(stored_path)
 

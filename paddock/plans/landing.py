@@ -99,7 +99,7 @@ def load_landing_tables(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     present = [
         r.category
-        for r in outcome.where(~F.col("rejected")).select("category").distinct().collect()
+        for r in outcome.where(~F.col("rejected") | (F.col("reason") == "shape")).select("category").distinct().collect()
         if r.category in TABLE_SPECS
     ]
     reports = []

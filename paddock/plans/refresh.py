@@ -66,6 +66,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "dim_seasons": ("race_calendar",),
     "fact_results": ("stg_results", "stg_sprint", "constructor_aliases", "int_pitstops_strategy"),
     "fact_performances": ("int_driverstandings", "int_constructorstandings", "constructor_aliases"),
+    "fact_performances_latest": ("int_driverstandings", "int_constructorstandings", "constructor_aliases"),
 }
 
 
@@ -181,6 +182,12 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
         ["season"],
         FACT_PERFORMANCES_CLUSTER,
     )
+    mart(
+        "fact_performances_latest",
+        lambda: fact_performances(
+            f["int_driverstandings"], f["int_constructorstandings"], t.constructor_aliases, latest_only=True
+        ),
+    )
     run.check_all(
         [("dim_circuits", f.get("dim_circuits")), ("dim_drivers", f.get("dim_drivers")),
          ("fact_results", f.get("fact_results"))]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.upsert import keyed_merge, latest_fetch_rows, upsert_table
+from paddock.operators.upsert import FETCH_DAY, keyed_merge, latest_fetch_rows, upsert_table
 from paddock.plans.landing import landing_batch
 from paddock.schemas import TABLE_SPECS
 from paddock.session import checkpoint_dir
@@ -88,16 +88,16 @@ def stage_category(
     The batch comes from ``landing`` (a landing table with page ids and fetch
     times) when given, else from the fetched pages of ``root``. The first run
     creates the table from the source history; later runs rewrite only the
-    seasons present in the batch. On disk each batch row keeps its page id, so
-    loading the same pages again changes nothing.
+    seasons present in the batch. On disk each batch row keeps its page id and
+    fetch day, so loading the same or older pages again changes nothing.
     """
     spec = TABLE_SPECS[category]
     tables = SourceTables(spark, root)
     wh = warehouse or Warehouse.for_source(spark, root)
-    if landing is not None:
-        batch = used_batch_rows(landing, category)
-    else:
-        batch = staged_batch(tables.api_pages, category, with_page_id=True)
+    rows = landing if landing is not None else landing_batch(tables.api_pages, category, provenance=True)
+    renamed = rename_to_staged(rows, category, carry=(PAGE_ID, FETCHED_AT))
+    checkpoint_dir(spark)
+    batch = renamed.withColumn(FETCH_DAY, F.to_date(FETCHED_AT)).drop(FETCHED_AT).checkpoint()
     history = staged_history(tables, category)
     table = upsert_table(
         wh,
@@ -105,11 +105,11 @@ def stage_category(
         STAGED_NAMES[category],
         batch,
         spec.upsert_key,
-        bootstrap=history.withColumn(PAGE_ID, F.lit(None).cast("bigint")),
+        bootstrap=history.withColumns({PAGE_ID: F.lit(None).cast("bigint"), FETCH_DAY: F.lit(None).cast("date")}),
         cluster_by=spec.cluster_by,
         source=PAGE_ID,
     )
-    return table.drop(PAGE_ID)
+    return table.drop(PAGE_ID, FETCH_DAY)
 
 
 def _stage_job(category: str):

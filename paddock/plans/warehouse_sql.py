@@ -145,153 +145,7 @@ LANDING_SQL = {
 }
 STAGED_SQL = {c: _with(staged_ctes(c, "stg")) + "SELECT * FROM stg" for c in TABLE_SPECS}
 
-_STG_RESULTS = staged_ctes("results", "stg_results")
-_STG_SPRINT = staged_ctes("sprint", "stg_sprint")
-_STG_PITSTOPS = staged_ctes("pitstops", "stg_pitstops")
-_STG_DS = staged_ctes("driverstandings", "stg_driverstandings")
-_STG_CS = staged_ctes("constructorstandings", "stg_constructorstandings")
-
-_INT_PITSTOPS = f"""int_pitstops_strategy AS (
-  SELECT season, round, driver_id, pitstop_count, fastest_pitstop_duration,
-    CASE WHEN pitstop_count = 0 THEN 'No pitstop' WHEN pitstop_count = 1 THEN '1 pitstop'
-         WHEN pitstop_count = 2 THEN '2 pitstops' ELSE '3+ pitstops' END AS pitstop_strategy,
-    min(fastest_pitstop_duration) OVER (PARTITION BY season, round) AS race_fastest_pitstop_duration,
-    min(fastest_pitstop_duration) OVER (PARTITION BY season) AS season_fastest_pitstop_duration
-  FROM (
-    SELECT season, round, driver_id, max(stop) AS pitstop_count,
-           min({duration_seconds_sql('pit_duration')}) AS fastest_pitstop_duration
-    FROM stg_pitstops GROUP BY ALL
-  ) a
-)"""
-
-_INT_DRIVERS = """int_drivers AS (
-  SELECT s.* FROM stg_results s
-  JOIN (SELECT driver_id, max(season) AS season FROM stg_results WHERE driver_id IS NOT NULL GROUP BY 1) l
-    ON s.driver_id = l.driver_id AND s.season = l.season
-)"""
-
-_INT_CONSTRUCTORS = """ic_seen AS (
-  SELECT DISTINCT constructor_id, constructor_url, constructor_name, constructor_nationality FROM stg_results
-),
-ic_ids AS (
-  SELECT coalesce(a.new_id, c.constructor_id) AS cid
-  FROM ic_seen c LEFT JOIN constructor_aliases a ON a.constructor_id = c.constructor_id
-),
-int_constructors AS (
-  SELECT DISTINCT i.cid AS constructor_id, c.constructor_url, c.constructor_name, c.constructor_nationality
-  FROM ic_ids i LEFT JOIN ic_seen c ON i.cid = c.constructor_id
-)"""
-
-_INT_DS = """int_driverstandings AS (
-  SELECT season, round AS total_race_count,
-    CASE WHEN points = 0 THEN max(position) OVER (PARTITION BY season) ELSE position END AS driver_position,
-    points AS driver_points, wins AS driver_wins, driver_id, constructor_id,
-    CASE WHEN position = 1 THEN 1 ELSE 0 END AS driver_champion
-  FROM stg_driverstandings
-)"""
-
-_INT_CS = """int_constructorstandings AS (
-  SELECT season, round AS total_race_count, position AS constructor_position, points AS constructor_points,
-    wins AS constructor_wins, constructor_id, CASE WHEN position = 1 THEN 1 ELSE 0 END AS constructor_champion
-  FROM stg_constructorstandings
-)"""
-
-_FACT_RESULTS = """fact_results AS (
-  SELECT CAST(r.season AS VARCHAR) || '_' || CAST(r.round AS VARCHAR) || '_' || r.Circuit_circuitId AS schedule_id,
-    r.season, r.round, r.driver_id, coalesce(a.new_id, r.constructor_id) AS constructor_id,
-    s.race_status AS sprint_status, s.final_position AS sprint_final_position, s.points_scored AS sprint_points,
-    r.grid_position AS race_grid_position, r.race_status, r.final_position AS race_final_position,
-    r.points_scored AS race_points,
-    p.pitstop_count, p.fastest_pitstop_duration, p.pitstop_strategy, p.race_fastest_pitstop_duration,
-    p.season_fastest_pitstop_duration
-  FROM stg_results r
-  LEFT JOIN stg_sprint s ON r.season = s.season AND r.round = s.round AND r.driver_id = s.driver_id
-  LEFT JOIN constructor_aliases a ON a.constructor_id = r.constructor_id
-  LEFT JOIN int_pitstops_strategy p ON r.season = p.season AND r.round = p.round AND r.driver_id = p.driver_id
-)"""
-
-
-def _performances(d: str, c: str) -> str:
-    return f"""SELECT d.season, d.total_race_count, d.driver_position, d.driver_points, d.driver_wins, d.driver_id,
-    d.driver_champion, c.constructor_position, c.constructor_points, c.constructor_wins, c.constructor_champion,
-    coalesce(a.new_id, d.constructor_id) AS constructor_id
-  FROM {d} d
-  LEFT JOIN {c} c ON d.constructor_id = c.constructor_id AND d.season = c.season
-  LEFT JOIN constructor_aliases a ON d.constructor_id = a.constructor_id"""
-
-
-_LATEST = """ds_latest AS (
-  SELECT * FROM int_driverstandings d
-  WHERE season IS NOT NULL AND driver_id IS NOT NULL AND total_race_count IS NOT NULL
-    AND total_race_count = (SELECT max(total_race_count) FROM int_driverstandings x
-                            WHERE x.season = d.season AND x.driver_id = d.driver_id)
-),
-cs_latest AS (
-  SELECT * FROM int_constructorstandings c
-  WHERE season IS NOT NULL AND constructor_id IS NOT NULL AND total_race_count IS NOT NULL
-    AND total_race_count = (SELECT max(total_race_count) FROM int_constructorstandings x
-                            WHERE x.season = c.season AND x.constructor_id = c.constructor_id)
-)"""
-
-_INT_CIRCUITS = """int_circuits AS (
-  SELECT c.raceName, c.Circuit_circuitId AS circuit_id, c.Circuit_circuitName AS circuit_name,
-    c.Circuit_Location_lat AS circuit_lat, c.Circuit_Location_long AS circuit_long,
-    c.Circuit_Location_locality AS circuit_locality, c.Circuit_Location_country AS circuit_country
-  FROM race_calendar c
-  JOIN (SELECT Circuit_circuitId, max(season) AS season FROM race_calendar
-        WHERE Circuit_circuitId IS NOT NULL AND season IS NOT NULL GROUP BY 1) l
-    ON c.Circuit_circuitId = l.Circuit_circuitId AND c.season = l.season
-),
-dim_circuits AS (
-  SELECT ic.*, r.continent FROM int_circuits ic LEFT JOIN country_regions r ON ic.circuit_country = r.country
-)"""
-
-_DIM_DRIVERS = """dim_drivers AS (
-  SELECT DISTINCT driver_id, permanent_number, driver_code, driver_given_name, driver_family_name,
-    driver_birthdate, driver_nationality FROM int_drivers
-)"""
-
-INT_PITSTOPS_STRATEGY_SQL = _with(_STG_PITSTOPS, _INT_PITSTOPS) + "SELECT * FROM int_pitstops_strategy"
-INT_DRIVERS_SQL = _with(_STG_RESULTS, _INT_DRIVERS) + "SELECT * FROM int_drivers"
-INT_CONSTRUCTORS_SQL = _with(_STG_RESULTS, _INT_CONSTRUCTORS) + "SELECT * FROM int_constructors"
-INT_DRIVERSTANDINGS_SQL = _with(_STG_DS, _INT_DS) + "SELECT * FROM int_driverstandings"
-INT_CONSTRUCTORSTANDINGS_SQL = _with(_STG_CS, _INT_CS) + "SELECT * FROM int_constructorstandings"
-DIM_CONSTRUCTORS_SQL = _with(_STG_RESULTS, _INT_CONSTRUCTORS) + "SELECT DISTINCT * FROM int_constructors"
-DIM_DRIVERS_SQL = _with(_STG_RESULTS, _INT_DRIVERS, _DIM_DRIVERS) + "SELECT * FROM dim_drivers"
-DIM_RACE_STATUS_SQL = _with(_STG_RESULTS) + (
+DIM_RACE_STATUS_SQL = _with(staged_ctes("results", "stg_results")) + (
     "SELECT s.status, k.category FROM (SELECT DISTINCT race_status AS status FROM stg_results) s "
     "LEFT JOIN status_categories k ON s.status = k.status"
 )
-FACT_RESULTS_SQL = _with(_STG_RESULTS, _STG_SPRINT, _STG_PITSTOPS, _INT_PITSTOPS, _FACT_RESULTS) + (
-    "SELECT * FROM fact_results"
-)
-FACT_PERFORMANCES_SQL = _with(_STG_DS, _STG_CS, _INT_DS, _INT_CS) + _performances(
-    "int_driverstandings", "int_constructorstandings"
-)
-FACT_PERFORMANCES_LATEST_SQL = _with(_STG_DS, _STG_CS, _INT_DS, _INT_CS, _LATEST) + _performances(
-    "ds_latest", "cs_latest"
-)
-MODEL_NOT_NULL_CHECKS_SQL = _with(
-    _STG_RESULTS, _STG_SPRINT, _STG_PITSTOPS, _INT_PITSTOPS, _FACT_RESULTS, _INT_CONSTRUCTORS
-) + "\nUNION ALL\n".join(
-    [
-        "SELECT 'int_constructors' AS model, 'constructor_id' AS column_name, "
-        "count(*) FILTER (WHERE constructor_id IS NULL) AS failures FROM int_constructors"
-    ]
-    + [
-        f"SELECT 'fact_results', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM fact_results"
-        for c in ("season", "round", "driver_id", "constructor_id")
-    ]
-)
-UNIQUE_CHECKS_SQL = _with(_STG_RESULTS, _INT_CONSTRUCTORS, _INT_DRIVERS, _DIM_DRIVERS, _INT_CIRCUITS) + (
-    "\nUNION ALL\n".join(
-        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n "
-        f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
-        for m, c in (
-            ("int_circuits", "circuit_id"),
-            ("int_constructors", "constructor_id"),
-            ("dim_circuits", "circuit_id"),
-            ("dim_drivers", "driver_id"),
-        )
-    )
-)

@@ -152,7 +152,9 @@ def fetch_pages(
         "category", "season", "round", F.col("follow_url").alias("request_url"), "page_offset"
     )
     follow = fetch_pass(follow_requests, transport, timeout, pause, partitions)
-    pages = firsts.unionByName(follow).withColumn("page_id", F.monotonically_increasing_id())
+    pages = firsts.unionByName(follow).withColumn(
+        "page_id", F.xxhash64("request_url", "page_offset", "fetched_at")
+    )
     pages = pages.checkpoint(eager=True)
     failures = pages.where(
         (F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("body").isNull()

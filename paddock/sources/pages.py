@@ -23,7 +23,6 @@ from pyspark.sql.types import ArrayType, StructType
 from paddock.functions.casting import text_to_long
 from paddock.operators.nested import follow_path, recursive_flatten, schema_from_variant_ddl
 from paddock.schemas import TABLE_SPECS, ENVELOPE_LISTS, EXPECTED_RECORD_KEYS, PAYLOAD_LISTS
-from paddock.sources.signature import SignatureMemo
 
 # Provenance columns carried from a page onto every record flattened from it.
 PAGE_ID = "_page_id"
@@ -31,6 +30,7 @@ FETCHED_AT = "_fetched_at"
 PROVENANCE = (PAGE_ID, FETCHED_AT)
 
 _JSON = "_json"
+_END_MARK = "end of body"
 
 
 def _vget(v: Column, path: str, type_name: str = "variant") -> Column:
@@ -40,17 +40,15 @@ def _vget(v: Column, path: str, type_name: str = "variant") -> Column:
 def with_json(pages: DataFrame) -> DataFrame:
     """Add ``_json``: the body parsed as VARIANT, NULL when absent or not valid JSON.
 
-    A body must also end where its top-level value ends: text after a closing
-    brace (which the parser would ignore) makes the body invalid.
+    The parser ignores what follows the first value. So the body is parsed as
+    the first element of a list that ends in a mark: the mark comes second only
+    if the body is one whole value. Repeated keys are valid; the last one counts.
     """
-    body = F.col("body")
-    trimmed = F.trim(body)
-    balanced = (
-        (F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}")))
-        | (F.startswith(trimmed, F.lit("[")) & F.endswith(trimmed, F.lit("]")))
-        | ~(F.startswith(trimmed, F.lit("{")) | F.startswith(trimmed, F.lit("[")))
-    )
-    return pages.withColumn(_JSON, F.when(balanced, F.try_parse_json(body)))
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARK}"]')))
+    parsed = pages.withColumn(_JSON, marked)
+    whole = _vget(F.col(_JSON), "$[1]", "string") == _END_MARK
+    return parsed.withColumn(_JSON, F.when(whole, _vget(F.col(_JSON), "$[0]")))
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
@@ -246,10 +244,6 @@ def page_schema_drift(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- flattening
 
 
-_SCHEMAS = SignatureMemo()
-_CATEGORY_SCHEMAS = SignatureMemo()
-
-
 def _as_struct(ddl: str | None) -> StructType | None:
     if not ddl:
         return None
@@ -273,7 +267,7 @@ def discover_category_schemas(pages: DataFrame) -> dict[str, StructType | None]:
         )
         return {r["category"]: _as_struct(r["s"]) for r in rows}
 
-    return _CATEGORY_SCHEMAS.get_or_compute(pages, discover)
+    return discover()
 
 
 def discover_page_schema(usable: DataFrame) -> StructType | None:
@@ -286,7 +280,7 @@ def discover_page_schema(usable: DataFrame) -> StructType | None:
     def discover():
         return _as_struct(usable.agg(F.schema_of_variant_agg(F.col(_JSON)).alias("s")).first()["s"])
 
-    return _SCHEMAS.get_or_compute(usable, discover)
+    return discover()
 
 
 def _entry_frames(parsed: DataFrame, schema: StructType) -> list[DataFrame]:
@@ -361,11 +355,11 @@ def flatten_page_records(
 def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
     """One flat all-text row per leaf record of a category's usable pages (see ``flatten_page_records``)."""
     spec = TABLE_SPECS[category]
-    schema = discover_category_schemas(pages).get(category)
+    own = pages.where(F.col("category") == category)
     return flatten_page_records(
-        pages.where(F.col("category") == category),
+        own,
         spec.payload_path,
         spec.flat_names,
-        schema=schema,
+        schema=discover_category_schemas(own).get(category),
         discover=False,
     )

@@ -120,3 +120,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end; an aborted first write leaves a folder without this mark."""
+    return path_exists(spark, path_join(path, "_SUCCESS"))

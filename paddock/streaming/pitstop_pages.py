@@ -23,17 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.operators.upsert import season_filter, touched_seasons
+from paddock.operators.upsert import FETCH_DAY, merge_page_batch, season_filter, touched_seasons
 from paddock.plans.landing import landing_batch
 from paddock.plans.staging import rename_to_staged, staged_history
 from paddock.schemas import TABLE_SPECS
-from paddock.session import checkpoint_dir
+from paddock.session import checkpoint_dir, path_join
 from paddock.sources.pages import FETCHED_AT, PAGE_ID
 from paddock.sources.tables import SourceTables
-from paddock.sources.warehouse import Warehouse, path_exists
+from paddock.sources.warehouse import Warehouse, is_folder, path_exists, table_exists
 
 CATEGORY = "pitstops"
-FETCH_DAY = "_fetch_day"
 TABLE = "stg_pitstops_stream"
 
 PAGES_SCHEMA = (
@@ -42,32 +41,6 @@ PAGES_SCHEMA = (
 )
 
 
-def _any_null(keys) -> F.Column:
-    cond = None
-    for k in keys:
-        c = F.col(k).isNull()
-        cond = c if cond is None else cond | c
-    return cond
-
-
-def merge_page_batch(target: DataFrame, incoming: DataFrame, keys) -> DataFrame:
-    """Merge incoming batch rows (with page id and fetch day) into target rows of the same seasons."""
-    applied = target.where(F.col(PAGE_ID).isNotNull()).select(PAGE_ID).distinct()
-    fresh = incoming.join(applied, PAGE_ID, "left_anti").select(*target.columns)
-    keyed = fresh.where(~_any_null(keys))
-    incoming_keys = keyed.select(*keys).distinct()
-    untouched = target.join(incoming_keys, list(keys), "left_anti").select(*target.columns)
-    affected = target.join(incoming_keys, list(keys), "left_semi").select(*target.columns)
-    pooled = affected.unionByName(keyed)
-    latest = pooled.groupBy(*keys).agg(F.max(FETCH_DAY).alias("__latest"))
-    resolved = (
-        pooled.join(latest, list(keys))
-        .where(F.col(FETCH_DAY) == F.col("__latest"))
-        .select(*target.columns)
-    )
-    return untouched.unionByName(resolved).unionByName(fresh.where(_any_null(keys)))
-
-
 class PitstopPageStream:
     """A restartable stream from a pages folder into a staged pit-stop table."""
 
@@ -87,13 +60,13 @@ class PitstopPageStream:
 
     def ensure_table(self) -> None:
         """Create the staged table from history on first use."""
-        table_exists = path_exists(self.spark, self.table_path)
-        if not table_exists and path_exists(self.spark, self.checkpoint):
+        exists = table_exists(self.spark, self.table_path)
+        if not exists and path_exists(self.spark, self.checkpoint):
             raise RuntimeError(
                 f"stream checkpoint {self.checkpoint} exists without its table {self.table_path}; "
                 "restore the table or start a new warehouse"
             )
-        if not table_exists:
+        if not exists:
             initial = self.history.select(
                 "*", F.lit(None).cast("bigint").alias(PAGE_ID), F.lit(None).cast("date").alias(FETCH_DAY)
             )
@@ -172,4 +145,7 @@ def stream_round_pages(spark: SparkSession, root: str) -> DataFrame:
     tables = SourceTables(spark, root)
     history = staged_history(tables, CATEGORY)
     stream = PitstopPageStream(spark, Warehouse.for_source(spark, root), history)
+    table = path_join(root, "api_pages.parquet")
+    if is_folder(spark, table):
+        return stream.run(table)
     return stream.run(root, file_glob="api_pages.parquet")

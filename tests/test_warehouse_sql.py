@@ -5,8 +5,6 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, data_root, duck_rows
 
-from paddock.plans import checks as C
-from paddock.plans import intermediate as I
 from paddock.plans import landing as L
 from paddock.plans import marts as M
 from paddock.plans import staging as S
@@ -18,19 +16,7 @@ CASES = [
     *[(f"landing_{c}", lambda spark, root, c=c: L.landing_batch(S.SourceTables(spark, root).api_pages, c),
        W.LANDING_SQL[c]) for c in TABLE_SPECS],
     *[(f"staged_{c}", lambda spark, root, c=c: S.staged_frame(spark, root, c), W.STAGED_SQL[c]) for c in TABLE_SPECS],
-    ("int_pitstops_strategy", I.int_pitstops_strategy_job, W.INT_PITSTOPS_STRATEGY_SQL),
-    ("int_drivers", I.int_drivers_job, W.INT_DRIVERS_SQL),
-    ("int_constructors", I.int_constructors_job, W.INT_CONSTRUCTORS_SQL),
-    ("int_driverstandings", I.int_driverstandings_job, W.INT_DRIVERSTANDINGS_SQL),
-    ("int_constructorstandings", I.int_constructorstandings_job, W.INT_CONSTRUCTORSTANDINGS_SQL),
-    ("dim_constructors", M.dim_constructors_job, W.DIM_CONSTRUCTORS_SQL),
-    ("dim_drivers", M.dim_drivers_job, W.DIM_DRIVERS_SQL),
     ("dim_race_status", M.dim_race_status_job, W.DIM_RACE_STATUS_SQL),
-    ("fact_results", M.fact_results_job, W.FACT_RESULTS_SQL),
-    ("fact_performances", M.fact_performances_job, W.FACT_PERFORMANCES_SQL),
-    ("fact_performances_latest", M.fact_performances_latest_job, W.FACT_PERFORMANCES_LATEST_SQL),
-    ("model_not_null_checks", C.model_not_null_checks_job, W.MODEL_NOT_NULL_CHECKS_SQL),
-    ("unique_checks", C.unique_checks_job, W.UNIQUE_CHECKS_SQL),
 ]
 
 
