@@ -115,8 +115,8 @@ class Weights:
 def learn_weights(labelled: Iterable[str]) -> Weights:
     """Weights from pages whose content is marked by an ``article`` or ``main`` element.
 
-    Words outside count against the outermost element that holds no content,
-    such as the menu and not its list items, which articles have as well.
+    Words and tags outside count against the outermost element that holds no
+    content, such as the menu and not its list items, which articles have as well.
     """
     weights = Weights()
     for html in labelled:
@@ -126,7 +126,7 @@ def learn_weights(labelled: Iterable[str]) -> Weights:
         for p in found:
             inside = any(map(is_content, p.around))
             if p.tag:
-                weights.tags[inside][p.tag] += 1
+                weights.tags[inside][p.tag] += inside or around_content.issuperset(p.around)
             elif words := len(p.text.split()):
                 if inside:
                     start = next(i for i, e in enumerate(p.around) if is_content(e))
