@@ -75,7 +75,9 @@ def pieces(html: str) -> Iterator[Piece]:
         names = [e.partition(".")[0] for e in open_]
         if found["end"]:
             if name in names:
-                del open_[len(names) - 1 - names[::-1].index(name) :]
+                begun = len(names) - 1 - names[::-1].index(name)
+                element = open_[begun]
+                del open_[begun:]
         elif name in BLOCKS and "p" in names:  # a paragraph ends where the next block begins
             del open_[len(names) - 1 - names[::-1].index("p") :]
         yield Piece(tuple(open_), tag=element, breaks=name in BLOCKS, text=" " if name in ("br", "td", "th") else "")
@@ -147,12 +149,13 @@ def main_text(html: str, weights: Weights) -> str:
     cache: dict[tuple[str, ...], float] = {}
     scores = []
     for p in found:
-        if p.tag:
-            scores.append(weights.tag(p.tag))
-        else:
-            if p.around not in cache:
-                cache[p.around] = weights.word(p.around)
-            scores.append(cache[p.around] * len(p.text.split()))
+        inside = (*p.around, p.tag) if p.tag else p.around
+        if inside not in cache:
+            cache[inside] = weights.word(inside)
+        if not p.tag:
+            scores.append(cache[inside] * len(p.text.split()))
+        else:  # what is left out anyway, such as an advert, doesn't end the article
+            scores.append(weights.tag(p.tag) if cache[inside] > 0 else -TAG_COST)
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, score in enumerate(scores):
         if total <= 0:
