@@ -120,7 +120,7 @@ def learn_weights(labelled: Iterable[str]) -> Weights:
     Words and tags outside count against the outermost element that holds no
     content, such as the menu and not its list items, which articles have as well.
     """
-    weights = Weights()
+    weights, by_name = Weights(), Weights()
     for html in labelled:
         found = list(pieces(html))
         is_content = lambda e: e.partition(".")[0] in CONTENT
@@ -130,6 +130,8 @@ def learn_weights(labelled: Iterable[str]) -> Weights:
             if p.tag:
                 weights.tags[inside][p.tag] += inside or around_content.issuperset(p.around)
             elif words := len(p.text.split()):
+                if inside and by_name.word(p.around) < 0:
+                    continue  # a form or an advert in an article is none of its text
                 if inside:
                     start = next(i for i, e in enumerate(p.around) if is_content(e))
                     weights.words[1].update(dict.fromkeys(p.around[start:], words))
