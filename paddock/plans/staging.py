@@ -13,6 +13,8 @@ only the seasons the batch touches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,12 +78,45 @@ def staged_frame(spark: SparkSession, root: str, category: str) -> DataFrame:
     return keyed_merge(history, batch, TABLE_SPECS[category].upsert_key)
 
 
+def key_conflicts(batch: DataFrame, category: str) -> DataFrame:
+    """Upsert keys that several used batch rows share: how many rows, and how many different ones."""
+    keys = list(TABLE_SPECS[category].upsert_key)
+    versions = batch.dropna(subset=keys).groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+    return (
+        versions.groupBy(*keys)
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
+        .where(F.col("rows") > 1)
+    )
+
+
+def upsert_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The conflicting keys of all seven staged tables, for which a merge of one row per key would fail."""
+    pages = SourceTables(spark, root).api_pages
+    frames = []
+    for category, name in STAGED_NAMES.items():
+        entity = "constructor_id" if category == "constructorstandings" else "driver_id"
+        item = [k for k in TABLE_SPECS[category].upsert_key if k not in ("season", "round", entity)]
+        frames.append(
+            key_conflicts(staged_batch(pages, category), category).select(
+                F.lit(name).alias("relation"),
+                "season",
+                "round",
+                F.col(entity).alias("entity_id"),
+                (F.col(item[0]) if item else F.lit(None)).cast("bigint").alias("item"),
+                "rows",
+                "versions",
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
 def stage_category(
     spark: SparkSession,
     root: str,
     category: str,
     warehouse: Warehouse | None = None,
     landing: DataFrame | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Upsert the latest batch into the persisted staged table and return the table.
 
@@ -89,12 +124,15 @@ def stage_category(
     times) when given, else from the fetched pages of ``root``. The first run
     creates the table from the source history; later runs rewrite only the
     seasons present in the batch. On disk each batch row keeps its page id and
-    fetch day, so loading the same or older pages again changes nothing.
+    fetch day, so loading the same or older pages again changes nothing. With
+    ``strict`` a batch with several rows for one key raises and changes nothing.
     """
     spec = TABLE_SPECS[category]
     tables = SourceTables(spark, root)
     wh = warehouse or Warehouse.for_source(spark, root)
     rows = landing if landing is not None else landing_batch(tables.api_pages, category, provenance=True)
+    if strict and not key_conflicts(used_batch_rows(rows, category).drop(PAGE_ID), category).isEmpty():
+        raise ValueError(f"The {category} batch holds several rows for one key")
     renamed = rename_to_staged(rows, category, carry=(PAGE_ID, FETCHED_AT))
     checkpoint_dir(spark)
     batch = renamed.withColumn(FETCH_DAY, F.to_date(FETCHED_AT)).drop(FETCHED_AT).checkpoint()
