@@ -19,7 +19,10 @@ SEQUENCE_TOKENS = 2048
 #: Closes every document.
 END_ID = 1
 #: Words whose ids a Python worker remembers; it starts afresh when full.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+#: Marks that a tokenizer parts from a letter before them, and the end of the Latin letters.
+END_MARKS = b".,;:!?\"')]}#*$%&"
+LATIN_END = "\u0250"
 #: Documents handled at once, to bound memory.
 SLICE_ROWS = 500
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,7 +33,7 @@ class WordEncoder:
 
     Most words of a corpus come again and again, so the ids of each are found
     once and kept. New words go to the tokenizer together, parted by one of its
-    special tokens.
+    special tokens, and without the marks at their ends, which have ids of their own.
     """
 
     def __init__(self, spec: str) -> None:
@@ -43,15 +46,28 @@ class WordEncoder:
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         if self._ids("one two\nThree") != self._ids("one") + self._ids("two") + self._ids("Three"):
             raise ValueError("the tokenizer does not treat words on their own")
+        if self._ids("one.,") != self._ids("one") + self._ids(".,"):
+            raise ValueError("the tokenizer does not part words from the marks after them")
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[bytes]) -> None:
+    @staticmethod
+    def _halves(word: bytes) -> tuple[bytes, bytes]:
+        """A word and the marks at its end, if a Latin letter that stays a letter in lower case comes before them."""
+        stem = word.rstrip(END_MARKS)
+        if stem and stem != word:
+            last = stem[-1:].decode() if stem[-1] < 128 else stem.decode()[-1]
+            if last < LATIN_END and last.lower()[-1].isalpha():
+                return stem, word[len(stem) :]
+        return word, b""
+
+    def _look_up(self, words: list[bytes]) -> None:
         plain = [w for w in words if self.part.encode() not in w]
         for i in range(0, len(plain), 1_000):
             some = plain[i : i + 1_000]
-            ids = np.array(self._ids(self.part.join(w.decode() for w in some)), self.dtype)
+            joined = [self.part.join(w.decode() for w in some)]
+            ids = np.array(self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)[0].ids, self.dtype)
             cuts = np.flatnonzero(ids == self.part_id)
             raw, size = ids.tobytes(), ids.itemsize
             starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
@@ -59,6 +75,11 @@ class WordEncoder:
         for w in set(words).difference(plain):
             self.known[w] = np.array(self._ids(w.decode()), self.dtype).tobytes()
 
+    def _learn(self, words: list[bytes]) -> None:
+        halves = [self._halves(w) for w in words]
+        self._look_up(list({half for pair in halves for half in pair}.difference(self.known, [b""])))
+        self.known.update((w, self.known[stem] + self.known[end]) for w, (stem, end) in zip(words, halves) if end)
+
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian bytes of ``self.dtype``."""
         if len(self.known) > KNOWN_WORDS:

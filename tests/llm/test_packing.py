@@ -42,8 +42,9 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame([*rows, rows[5]], SCHEMA)
     pieces = pack_documents(docs).collect()
     check_layout(pieces)
-    for i, text in enumerate(texts[:5] + texts[7:]):
-        i = i if i < 5 else 7
+    for i, text in enumerate(texts):
+        if i == 5:
+            continue
         ids = b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == i)
         assert np.frombuffer(ids, "<u4").tolist() == encoded(text)
     assert sum(p.length for p in pieces if p.doc_id == 5) == 2 * len(encoded(texts[5]))
