@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from paddock.functions.casting import text_to_long
 from paddock.operators.upsert import FETCH_DAY, upsert_table
 from paddock.plans.ingest import refresh_schedule
+from paddock.plans.landing import landing_batch
+from paddock.plans.staging import stage_category
 from paddock.sources.fetch import fetch_pages
 from paddock.sources.pages import usable_pages
 from paddock.sources.warehouse import Warehouse
@@ -88,3 +90,16 @@ def test_the_stream_reads_a_table_of_several_files(spark, small_root):
         table.repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
     count = lambda folder: sorted(map(str, stream_round_pages(spark, folder).collect()))
     assert count(root) == count(small_root)
+
+
+def test_a_strict_load_refuses_two_rows_for_one_key(spark, small_root):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    pages = spark.read.parquet(f"{small_root}/api_pages.parquet")
+    rows = landing_batch(pages, "driverstandings", provenance=True).dropDuplicates(
+        ["season", "round", "DriverStandings_Driver_driverId"]
+    )
+    staged = stage_category(spark, small_root, "driverstandings", wh, rows, strict=True)
+    before = staged.count()
+    with pytest.raises(ValueError, match="several rows"):
+        stage_category(spark, small_root, "driverstandings", wh, rows.union(rows), strict=True)
+    assert wh.read("staging", "stg_driverstandings").count() == before
