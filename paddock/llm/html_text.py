@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ BLOCKS = frozenset(
     h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody tfoot thead title tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What a head can hold; anything else begins the body.
+HEAD_ELEMENTS = frozenset("base html head link meta noscript script style template title".split())
+#: Without a marked article, an element with this share of a page's words counts as a wrapper around it.
+NEARLY_ALL = 0.9
 #: Counts as so many words of evidence, for what the names above suggest.
 PRIOR_WORDS = 20
 #: What a tag costs, in words: the least, and how much more if it never stands inside content.
@@ -47,12 +52,16 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 @dataclass
 class Piece:
-    """A tag, or a stretch of text, with the elements that are open around it."""
+    """A tag, or a stretch of text, with the elements that are open around it.
+
+    The first ``wrappers`` of these enclose the page's article as well.
+    """
 
     around: tuple[str, ...]
     tag: str = ""
     text: str = ""
     breaks: bool = False
+    wrappers: int = 0
 
 
 def _element(name: str, rest: str) -> str:
@@ -67,6 +76,8 @@ def pieces(html: str) -> Iterator[Piece]:
     at = 0
     for found in _MARKUP.finditer(html):
         if found.start() > at:
+            if open_ and open_[-1].partition(".")[0] == "head" and not html[at : found.start()].isspace():
+                open_.pop()
             yield Piece(tuple(open_), text=unescape(html[at : found.start()]))
         at = found.end()
         if not (name := (found["name"] or "").lower()):
@@ -78,6 +89,8 @@ def pieces(html: str) -> Iterator[Piece]:
                 begun = len(names) - 1 - names[::-1].index(name)
                 element = open_[begun]
                 del open_[begun:]
+        elif name not in HEAD_ELEMENTS and names[-1:] == ["head"]:
+            open_.pop()
         elif name in BLOCKS and "p" in names:  # a paragraph ends where the next block begins
             del open_[len(names) - 1 - names[::-1].index("p") :]
         yield Piece(tuple(open_), tag=element, breaks=name in BLOCKS, text=" " if name in ("br", "td", "th") else "")
@@ -87,6 +100,65 @@ def pieces(html: str) -> Iterator[Piece]:
         yield Piece(tuple(open_), text=unescape(html[at:]))
 
 
+def _is_content(element: str) -> bool:
+    return element.partition(".")[0] in CONTENT
+
+
+def _marked_article(found: list[Piece], counts: list[int]) -> tuple[int, int] | None:
+    """A piece of the page's marked article, and how many elements enclose that article.
+
+    Comments and teasers can be articles too, so those inside elements named
+    like surroundings come last, and longer ones first.
+    """
+    depths: dict[tuple[str, ...], int | None] = {}
+    articles: list[list[int]] = []
+    inside = None
+    for i, p in enumerate(found):
+        if inside is not None and len(p.around) <= inside:
+            inside = None
+        if inside is None:
+            if p.around not in depths:
+                depths[p.around] = next((d for d, e in enumerate(p.around) if _is_content(e)), None)
+            if (inside := depths[p.around]) is None:
+                continue
+            articles.append([Weights().word(p.around[:inside]) > 0, 0, i, inside])
+        articles[-1][1] += counts[i]
+    return tuple(max(articles, key=lambda a: a[:2])[2:]) if articles else None
+
+
+def _bulk(found: list[Piece], counts: list[int]) -> tuple[int, int]:
+    """The piece with a page's middle word, and how many elements around it hold nearly all words of the body."""
+    counts = [0 if any(e.partition(".")[0] == "head" for e in p.around[:2]) else n for p, n in zip(found, counts)]
+    total = sum(counts)
+    middle = next((i for i, n in enumerate(accumulate(counts)) if 2 * n >= total), 0)
+    first, last, held = middle, middle + 1, counts[middle]
+    for depth in range(len(found[middle].around), 0, -1):
+        while first > 0 and len(found[first - 1].around) >= depth:
+            first -= 1
+            held += counts[first]
+        while last < len(found) and len(found[last].around) >= depth:
+            held += counts[last]
+            last += 1
+        if held >= NEARLY_ALL * total:
+            return middle, depth
+    return middle, 0
+
+
+def read_page(html: str) -> tuple[list[Piece], list[int]]:
+    """All pieces of a page, with the wrappers of its article found, and each text's number of words."""
+    found = list(pieces(html))
+    counts = [0 if p.tag else len(p.text.split()) for p in found]
+    if found:
+        article, depth = _marked_article(found, counts) or _bulk(found, counts)
+        for way in (range(article, len(found)), range(article, -1, -1)):
+            shared = depth
+            for i in way:  # an element's own tags stand outside it, so what is shared only shrinks
+                found[i].wrappers = shared = min(shared, len(found[i].around))
+                if not shared:
+                    break
+    return found, counts
+
+
 @dataclass
 class Weights:
     """Words that labelled pages have inside and outside their content, by element, and the same for tags."""
@@ -95,8 +167,11 @@ class Weights:
     tags: tuple[Counter, Counter] = field(default_factory=lambda: (Counter(), Counter()))
 
     def word(self, around: tuple[str, ...]) -> float:
-        """The score, -1 to 1, of a word inside these elements: that of the least fitting one."""
-        content = next((i for i, e in enumerate(around) if e.partition(".")[0] in CONTENT), len(around))
+        """The score, -1 to 1, of a word inside these elements: that of the least fitting one.
+
+        Wrappers of the article say nothing about a word and are to be left out.
+        """
+        content = next((i for i, e in enumerate(around) if _is_content(e)), len(around))
         return min((self._element(e, i > content) for i, e in enumerate(around)), default=1.0)
 
     def _element(self, element: str, in_content: bool) -> float:
@@ -122,18 +197,17 @@ def learn_weights(labelled: Iterable[str]) -> Weights:
     """
     weights, by_name = Weights(), Weights()
     for html in labelled:
-        found = list(pieces(html))
-        is_content = lambda e: e.partition(".")[0] in CONTENT
-        around_content = {e for p in found for i, c in enumerate(p.around) if is_content(c) for e in p.around[: i + 1]}
-        for p in found:
-            inside = any(map(is_content, p.around))
+        found, counts = read_page(html)
+        around_content = {e for p in found for i, c in enumerate(p.around) if _is_content(c) for e in p.around[: i + 1]}
+        for p, words in zip(found, counts):
+            inside = any(map(_is_content, p.around))
             if p.tag:
                 weights.tags[inside][p.tag] += inside or around_content.issuperset(p.around)
-            elif words := len(p.text.split()):
-                if inside and by_name.word(p.around) < 0:
+            elif words:
+                if inside and by_name.word(p.around[p.wrappers :]) < 0:
                     continue  # a form or an advert in an article is none of its text
                 if inside:
-                    start = next(i for i, e in enumerate(p.around) if is_content(e))
+                    start = next(i for i, e in enumerate(p.around) if _is_content(e))
                     weights.words[1].update(dict.fromkeys(p.around[start:], words))
                 elif outer := next((e for e in p.around if e not in around_content), None):
                     weights.words[0][outer] += words
@@ -147,15 +221,15 @@ def main_text(html: str, weights: Weights) -> str:
     scan keeps the best stretch that ends here and the best so far. Words that
     score below 0 inside the stretch, such as an advert's, are left out.
     """
-    found = list(pieces(html or ""))
+    found, counts = read_page(html or "")
     cache: dict[tuple[str, ...], float] = {}
     scores = []
-    for p in found:
-        inside = (*p.around, p.tag) if p.tag else p.around
+    for p, words in zip(found, counts):
+        inside = (*p.around[p.wrappers :], p.tag) if p.tag else p.around[p.wrappers :]
         if inside not in cache:
             cache[inside] = weights.word(inside)
         if not p.tag:
-            scores.append(cache[inside] * len(p.text.split()))
+            scores.append(cache[inside] * words)
         else:  # what is left out anyway, such as an advert, doesn't end the article
             scores.append(weights.tag(p.tag) if cache[inside] > 0 else -TAG_COST)
     best, span, total, start = 0.0, (0, 0), 0.0, 0

@@ -22,6 +22,21 @@ def test_finds_the_article_alone(weights):
     assert main_text(unmarked, weights) == TEXT
 
 
+@pytest.mark.parametrize("weights", [Weights(), learn_weights([PAGE] * 30)])
+def test_wrappers_of_the_article_do_not_hide_it(weights):
+    unmarked = PAGE.replace("<article>", "<div>").replace("</article>", "</div>").replace("header>", "section>")
+    for page in (PAGE, unmarked):
+        for start, end in [('<div class="page with-sidebar">', "</div>"), ("<form>", "</form>")]:
+            assert main_text(page.replace("<body>", "<body>" + start) + end, weights) == TEXT
+        assert main_text(page.replace("</head>", ""), weights) == TEXT
+        assert main_text(page.replace("</head><body>", ""), weights) == TEXT
+
+
+def test_comments_marked_as_articles_are_left_out():
+    comments = '<div class="comments">' + "<article><p>I like this very much indeed.</p></article>" * 9 + "</div>"
+    assert main_text(PAGE + comments, Weights()) == TEXT
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain words only", "<p>cut off", "<p " + 'a="' * 2_000, "<article>" + "<p>x y" * 20_000, "<", "</p></div>"]
     rows = [(i, "u", h, "t") for i, h in enumerate(html)] + [(0, "u", None, "t")]
