@@ -199,9 +199,11 @@ def learn_weights(labelled: Iterable[str]) -> Weights:
     for html in labelled:
         found, counts = read_page(html)
         around_content = {e for p in found for i, c in enumerate(p.around) if _is_content(c) for e in p.around[: i + 1]}
-        for p, words in zip(found, counts):
+        for i, (p, words) in enumerate(zip(found, counts)):
             inside = any(map(_is_content, p.around))
             if p.tag:
+                if any(near.wrappers > len(p.around) for near in found[max(i - 1, 0) : i + 2]):
+                    continue  # a wrapper's own tag is no edge of the article
                 weights.tags[inside][p.tag] += inside or around_content.issuperset(p.around)
             elif words:
                 if inside and by_name.word(p.around[p.wrappers :]) < 0:
@@ -218,11 +220,13 @@ def main_text(html: str, weights: Weights) -> str:
     """The text of the stretch with the highest sum of scores, one line per block.
 
     Words score as their elements do, mostly above 0, and tags below 0. One
-    scan keeps the best stretch that ends here and the best so far. Words that
+    scan keeps the best stretch that ends here and the best so far. Tags inside
+    a marked article are no edges of it, so they cost the least. Words that
     score below 0 inside the stretch, such as an advert's, are left out.
     """
     found, counts = read_page(html or "")
     cache: dict[tuple[str, ...], float] = {}
+    marked: dict[tuple[str, ...], bool] = {}
     scores = []
     for p, words in zip(found, counts):
         inside = (*p.around[p.wrappers :], p.tag) if p.tag else p.around[p.wrappers :]
@@ -231,7 +235,9 @@ def main_text(html: str, weights: Weights) -> str:
         if not p.tag:
             scores.append(cache[inside] * words)
         else:  # what is left out anyway, such as an advert, doesn't end the article
-            scores.append(weights.tag(p.tag) if cache[inside] > 0 else -TAG_COST)
+            if p.around not in marked:
+                marked[p.around] = any(map(_is_content, p.around))
+            scores.append(weights.tag(p.tag) if cache[inside] > 0 and not marked[p.around] else -TAG_COST)
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, score in enumerate(scores):
         if total <= 0:

@@ -32,6 +32,19 @@ def test_wrappers_of_the_article_do_not_hide_it(weights):
         assert main_text(page.replace("</head><body>", ""), weights) == TEXT
 
 
+def test_short_blocks_at_the_edges_of_the_article_stay():
+    """The pages learned from wrap their articles in plain blocks, and have none inside."""
+    wrapped = PAGE.replace("<article>", "<div><div><article>").replace("</article>", "</article></div></div>")
+    weights = learn_weights([wrapped.replace('<div class="ad">Buy more</div>', "")] * 30)
+    inner = "<div><h1>Title</h1></div><p>" + "Some words of text. " * 9 + "</p><div>The end</div>"
+    text = "Title\n" + ("Some words of text. " * 9).strip() + "\nThe end"
+    menu = "<nav>one two three</nav>"
+    assert main_text(f"<body>{menu}<div><article>{inner}</article></div>", weights) == text
+    assert main_text(f"<body>{menu}<section>{inner}</section>", weights) == text
+    apart = learn_weights([wrapped.replace("<footer>", "<div>more</div><footer>")] * 30)
+    assert main_text(f"<body>{menu}<div><article>{inner}</article></div>", apart) == text
+
+
 def test_comments_marked_as_articles_are_left_out():
     comments = '<div class="comments">' + "<article><p>I like this very much indeed.</p></article>" * 9 + "</div>"
     assert main_text(PAGE + comments, Weights()) == TEXT
