@@ -14,7 +14,7 @@ from paddock.llm.ngram_join import keep_one_of_each
 from paddock.llm.packing import pack_documents
 from paddock.llm.quality_model import keep_well_written
 from paddock.llm.quality_rules import keep_good_documents
-from paddock.llm.rows import read_table
+from paddock.llm.rows import read_table, with_row_id
 from paddock.llm.source_mix import mix_sources, training_order
 from paddock.session import checkpoint_dir, new_run_id, path_join
 
@@ -40,8 +40,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences of one length."""
-    return pack_documents(docs)
+    """Tokenize the documents and cut them into sequences of one length, in the order they were written.
+
+    A scan reads large files first, so the training order has to be restored.
+    """
+    numbered, row_id = with_row_id(docs)
+    return pack_documents(numbered.orderBy(row_id))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
