@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,65 +28,55 @@ SLICE_ROWS = 500
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space and so see each word alone.
+class WordEncoder(dict[bytes, bytes]):
+    """Token ids of words, for tokenizers that drop white space and so see each word alone.
 
     Most words of a corpus come again and again, so the ids of each are found
-    once and kept. New words go to the tokenizer together, parted by one of its
-    special tokens, and without the marks at their ends, which have ids of their own.
+    on first use and kept. Latin words go straight to the tokenizer's model, as
+    nothing in them has to be normalized or split; the marks after them have
+    ids of their own. All other words go through the whole tokenizer.
     """
 
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.part_id, part = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
-        self.part = part.content
-        self.known: dict[bytes, bytes] = {}
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.dtype, self.code = ("<u2", "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
+        # Models of bytes know each byte by a printable character: its own, or the next free one.
+        characters = sorted(ByteLevel.alphabet())
+        free = iter([c for c in characters if ord(c) > 255])
+        self.characters = {byte: chr(byte) if chr(byte) in characters else next(free) for byte in range(256)}
         if self._ids("one two\nThree") != self._ids("one") + self._ids("two") + self._ids("Three"):
             raise ValueError("the tokenizer does not treat words on their own")
-        if self._ids("one.,") != self._ids("one") + self._ids(".,"):
-            raise ValueError("the tokenizer does not part words from the marks after them")
+        samples = "tokenizer Sequences na\u00efve STRASSE stra\u00dfe \u0152uvre \u00c9T\u00c9 \u0142\u00f3d\u017a".split()
+        self.direct = all(self._model_ids(w.lower()) + self._ids(".,") == self._ids(w + ".,") for w in samples)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    @staticmethod
-    def _halves(word: bytes) -> tuple[bytes, bytes]:
-        """A word and the marks at its end, if a Latin letter that stays a letter in lower case comes before them."""
+    def _model_ids(self, word: str) -> list[int]:
+        """The ids of a word of small Latin letters, from the model alone."""
+        text = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+        return [token.id for token in self.tokenizer.model.tokenize(text)]
+
+    def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(END_MARKS)
-        if stem and stem != word:
-            last = stem[-1:].decode() if stem[-1] < 128 else stem.decode()[-1]
-            if last < LATIN_END and last.lower()[-1].isalpha():
-                return stem, word[len(stem) :]
-        return word, b""
-
-    def _look_up(self, words: list[bytes]) -> None:
-        plain = [w for w in words if self.part.encode() not in w]
-        for i in range(0, len(plain), 1_000):
-            some = plain[i : i + 1_000]
-            joined = [self.part.join(w.decode() for w in some)]
-            ids = np.array(self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)[0].ids, self.dtype)
-            cuts = np.flatnonzero(ids == self.part_id)
-            raw, size = ids.tobytes(), ids.itemsize
-            starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            self.known.update((w, raw[a * size : b * size]) for w, a, b in zip(some, starts, ends, strict=True))
-        for w in set(words).difference(plain):
-            self.known[w] = np.array(self._ids(w.decode()), self.dtype).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        halves = [self._halves(w) for w in words]
-        self._look_up(list({half for pair in halves for half in pair}.difference(self.known, [b""])))
-        self.known.update((w, self.known[stem] + self.known[end]) for w, (stem, end) in zip(words, halves) if end)
+        small = stem.decode().lower()
+        if self.direct and small.isalpha() and (small.isascii() or max(small) < LATIN_END):
+            ids = array(self.code, self._model_ids(small)).tobytes()
+            if stem != word:
+                ids += self[word[len(stem) :]]
+        else:
+            ids = array(self.code, self._ids(word.decode())).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian bytes of ``self.dtype``."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        split = [text.split() for text in texts]
-        self._learn(list({w for words in split for w in set(words).difference(self.known)}))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.split())) for text in texts]
 
 
 @lru_cache(maxsize=1)
@@ -96,7 +86,7 @@ def _encoder(spec: str) -> WordEncoder:
 
 
 def tokenize(docs: DataFrame, spec: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` (bytes) of every document, closed by ``end_id``; frozen."""
+    """``doc_id``, ``n_tokens``, ``ids`` (bytes) and ``part`` (of the table) of every document, closed by ``end_id``; frozen."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec)
@@ -111,32 +101,36 @@ def tokenize(docs: DataFrame, spec: str, end_id: int = END_ID) -> DataFrame:
                     [rows.column(0), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"]
                 )
 
-    return freeze(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary"))
+    found = docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return freeze(found.withColumn("part", F.spark_partition_id()))
 
 
 def pack(tokens: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Lay frozen token rows end to end and cut them into sequences.
 
-    The first pass sums the tokens of each partition; the sums of the earlier
-    partitions say where in the whole each partition starts, so the second pass
-    cuts all partitions at once. A document that crosses the end of a sequence
-    gives one piece on either side. Only the last sequence can be short.
+    The first pass sums the tokens of each stored partition; the sums of the
+    earlier partitions say where in the whole each one starts, so the second
+    pass cuts all partitions at once, in whatever tasks they are read. A
+    document that crosses the end of a sequence gives one piece on either side.
+    Only the last sequence can be short.
 
     Returns per piece ``doc_id``, ``start`` (ids of the document before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and
     ``ids`` as little-endian unsigned 32-bit numbers.
     """
-    sums = tokens.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("n_tokens").alias("n")).collect()
+    sums = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect()
     by_part = {r["part"]: r["n"] for r in sums}
     parts = range(max(by_part, default=-1) + 1)
     starts = [0, *accumulate(by_part.get(part, 0) for part in parts)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        position = starts[min(TaskContext.get().partitionId(), len(starts) - 1)]
+        position, current = 0, None
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 pieces = []
-                for doc_id, count, raw in zip(*(c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)):
+                for doc_id, count, raw, part in zip(*(c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)):
+                    if part != current:
+                        position, current = starts[part], part
                     ids = np.frombuffer(raw, f"<u{len(raw) // count}").astype("<u4")
                     start = 0
                     while start < count:
@@ -150,7 +144,7 @@ def pack(tokens: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
                 )
 
-    return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(
+    return tokens.select("doc_id", "n_tokens", "ids", "part").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
 

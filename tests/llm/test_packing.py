@@ -36,6 +36,13 @@ def test_all_documents(spark, small_root):
     assert sum(p.length for p in pieces) == sum(map(len, ids.values()))
 
 
+def test_layout_does_not_depend_on_the_tasks_that_read_it(spark, small_root):
+    docs = read_table(spark, small_root, "documents").repartition(5, "doc_id")
+    packed = pack_documents(docs)
+    for pieces in (packed.coalesce(1), packed.coalesce(2), packed.limit(10**6), packed.repartition(3)):
+        check_layout(pieces.select("sequence_id", "offset", "length").collect())
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n", "<|endoftext|> a<|endoftext|>b", "<|ENDOFTEXT|>", "ΑΣ ΑΣ. É é it's", "a b\x1cc\x85d", "word, " * 30_000]
     rows = [(i, t, "", "") for i, t in enumerate(texts)]
