@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.ranking import NONE, Scored, best_matches, row_blocks, vector_matrix
 from paddock.llm.rows import freeze, read_table
 
 NEIGHBOURS = 20
@@ -16,51 +17,44 @@ NEIGHBOURS = 20
 SCALE = 64
 #: Every vector whose id is divisible by this is a query.
 QUERY_STEP = 20
-#: About so many queries meet so many candidates in one task.
-QUERY_BLOCK, CANDIDATE_BLOCK = 2_048, 8_192
+#: So many queries are sent to all tasks at once, and so many of them are scored together.
+QUERY_BLOCK, QUERY_SLICE = 16_384, 512
 #: Entries read from each sorted list in the first round; the depth doubles from round to round.
 FIRST_DEPTH = 64
 
 
-def search_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each query's number with the places and scores of its ``k`` best vectors; ties go to earlier vectors.
+def read_lists(queries: np.ndarray, vectors: np.ndarray, best: np.ndarray) -> Iterator[Scored]:
+    """Scores of all vectors that can be among the best of any query, round by round.
 
     Each dimension has its vectors in a list sorted by value, read from the top
     for queries with a positive component and from the bottom for the others.
     All vectors met in any list get their full score. What is still unread in
     list d is no better than its next value v_d, so no unread vector scores
-    above the sum of q_d * v_d; once that is below a query's k-th best score,
-    the query is done. Queries share their reading: each then sees at least
-    the vectors that it would have met alone.
+    above the sum of q_d * v_d; once that is below the last of a query's
+    ``best`` scores, which earlier vectors count for as well, the query is
+    done. Queries share their reading: each then sees at least the vectors
+    that it would have met alone.
     """
-    count = len(vectors)
+    most = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * vectors.shape[1]
+    if most >= 2**63:
+        raise ValueError("the components are too large for exact 64-bit scores")
+    kind = np.float64 if most < 2**53 else np.int64  # both are exact, and the first is faster
+    count, vectors, queries = len(vectors), vectors.astype(kind), queries.astype(kind)
     order = np.argsort(vectors, axis=0, kind="stable")
     ranked = np.take_along_axis(vectors, order, axis=0)
-    # Scores are whole; the fraction below 1 that each place adds settles ties.
-    lead = (count - 1 - np.arange(count)) / count
-    active, depth = np.arange(len(queries)), 0
-    seen, members = np.zeros(count, bool), np.zeros(0, np.int64)
-    scores = np.zeros((len(queries), 0))
-    while len(active):
-        reach = min(count, max(FIRST_DEPTH, 2 * depth))
-        met = np.zeros(count, bool)
-        met[order[depth:reach]] = met[order[count - reach : count - depth]] = True
-        new = np.flatnonzero(met & ~seen)
-        seen[new], depth = True, reach
-        members = np.concatenate([members, new])
-        scores = np.hstack([scores, queries[active] @ vectors[new].T + lead[new]])
-        most = min(k, len(members))
-        top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-        values = np.take_along_axis(scores, top, axis=1)
-        done = np.full(len(active), depth == count)
-        if depth < count and most == k:
-            ahead = queries[active]
-            bound = np.maximum(ahead * ranked[depth], ahead * ranked[count - 1 - depth]).sum(axis=1)
-            done = bound + 1 <= values.min(axis=1)
-        for i in np.flatnonzero(done):
-            best = np.argsort(-values[i])
-            yield active[i], members[top[i, best]], np.floor(values[i, best]).astype(np.int64)
-        active, scores = active[~done], scores[~done]
+    for at in range(0, len(queries), QUERY_SLICE):
+        active, depth, seen = np.arange(at, min(at + QUERY_SLICE, len(queries))), 0, np.zeros(count, bool)
+        while depth < count and len(active):
+            reach = min(count, max(FIRST_DEPTH, 2 * depth))
+            met = np.zeros(count, bool)
+            met[order[depth:reach]] = met[order[count - reach : count - depth]] = True
+            new = np.flatnonzero(met & ~seen)
+            seen[new], depth = True, reach
+            yield active, (queries[active] @ vectors[new].T).astype(np.int64), new
+            if depth < count:
+                ahead = queries[active]
+                bound = np.maximum(ahead * ranked[depth], ahead * ranked[count - 1 - depth]).sum(axis=1)
+                active = active[bound >= best[0, active, -1]]
 
 
 def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
@@ -70,22 +64,20 @@ def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
     return F.when(finite & (F.size(vector) > 0), whole)
 
 
-def _meet(k: int, asked: pa.Table, others: pa.Table) -> pa.Table:
-    """The ``k`` best of ``others`` for each of ``asked``, without its own row."""
-    others = others.sort_by([("vec_id", "ascending"), ("row", "ascending")])
-    q, v = (np.array(t["vector"].to_pylist(), np.float64) for t in (asked, others))
-    ids, rows = others["vec_id"].to_numpy(), others["row"].to_numpy()
-    own_ids, own_rows = asked["vec_id"].to_numpy(), asked["row"].to_numpy()
-    columns: list[list[np.ndarray]] = [[], [], [], []]
-    if len(q) and len(v):
-        for i, places, scores in search_block(q, v, k + 1):
-            other = np.flatnonzero(rows[places] != own_rows[i])[:k]
-            found = np.full(len(other), own_ids[i]), np.full(len(other), own_rows[i]), ids[places[other]], scores[other]
-            for column, part in zip(columns, found):
-                column.append(part)
-    return pa.table(
-        [pa.array(np.concatenate(c) if c else [], pa.int64()) for c in columns], ["query_id", "query_row", "vec_id", "score"]
-    )
+def _search_block(rows: DataFrame, asked: list[Row], k: int) -> DataFrame:
+    """The neighbours of some queries among all ``rows``."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast((np.array([q.vector for q in asked], np.int64), np.array([q.row for q in asked])))
+
+    def scored(batch: pa.RecordBatch, best: np.ndarray) -> Iterator[Scored]:
+        (queries, own), rows = shared.value, batch["row"].to_numpy()
+        for active, scores, new in read_lists(queries, vector_matrix(batch), best):
+            scores[own[active, None] == rows[new]] = NONE
+            yield active, scores, new
+
+    ids = spark.createDataFrame([(i, q.vec_id) for i, q in enumerate(asked)], "search long, query_id long")
+    found = best_matches(rows, len(asked), k, scored).join(F.broadcast(ids), "search")
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def top_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
@@ -97,31 +89,17 @@ def top_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) ->
     different lengths are never compared. Repeated rows are rows of their own,
     as queries and as candidates. An empty table gives an empty result.
 
-    Every block of queries meets every block of candidates once, and only the
-    best ``k`` of each meeting travel on.
+    Queries go to all tasks in blocks of fixed size, so vectors are never
+    shuffled, and a task's best scores so far shorten its further reading.
     """
-    usable = vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
-    rows = freeze(
-        usable.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).select(
-            "vec_id", "vector", F.size("vector").alias("dims"), F.monotonically_increasing_id().alias("row")
-        )
-    )
-    asked = rows.where(is_query)
-    query_blocks, candidate_blocks = asked.count() // QUERY_BLOCK + 1, rows.count() // CANDIDATE_BLOCK + 1
-
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
-        return df.select("*", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
-
-    keys = ("dims", "q", "c")
-    left = dealt(asked, "q", query_blocks, "c", candidate_blocks).groupBy(*keys)
-    right = dealt(rows, "c", candidate_blocks, "q", query_blocks).groupBy(*keys)
-    met = left.cogroup(right).applyInArrow(
-        lambda asked, others: _meet(k, asked, others), "query_id long, query_row long, vec_id long, score long"
-    )
-    best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-    ranked = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    usable = vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("vector"), is_query.alias("is_query"))
+    rows = freeze(usable.dropna(subset=["vec_id", "vector"]).withColumn("row", F.monotonically_increasing_id()))
+    result = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for (dims,) in rows.select(F.size("vector")).distinct().collect():
+        alike = rows.where(F.size("vector") == dims)
+        for block in row_blocks(alike.where("is_query"), QUERY_BLOCK):
+            result = result.union(freeze(_search_block(alike.drop("is_query"), block, k)))
+    return result
 
 
 def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:

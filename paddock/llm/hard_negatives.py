@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 from math import isqrt, prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paddock.llm.exact_search import whole_numbers
-from paddock.llm.ranking import NONE, best_places
+from paddock.llm.ranking import NONE, Scored, best_matches, row_blocks, vector_matrix
 from paddock.llm.rows import freeze
 
 #: Components are scaled by this and cut down to whole numbers.
@@ -65,69 +64,32 @@ class ResidueProduct:
         return total
 
 
-def _vectors(column: pa.Array, dims: int) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(-1, dims)
-
-
-def _best_per_task(
-    candidates: DataFrame, keys: int, k: int, scored: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
-) -> DataFrame:
-    """The ``k`` best candidates that each task finds for each of ``keys`` searches.
-
-    For a batch, ``scored`` yields numbers of searches and their scores for all its rows.
-    """
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((3, keys, k), NONE)  # score, vec_id and row of the best so far
-        for batch in batches:
-            batch = batch.sort_by([("vec_id", "ascending"), ("row", "ascending")])
-            ids, rows = batch["vec_id"].to_numpy(), batch["row"].to_numpy()
-            for searches, scores in scored(batch):
-                found, places = best_places(scores, k)
-                fresh = np.full((3, len(searches), k), NONE)
-                slot = np.arange(len(found)) - np.searchsorted(found, found)
-                fresh[:, found, slot] = scores[found, places], ids[places], rows[places]
-                both = np.concatenate([best[:, searches], fresh], axis=2)
-                order = np.lexsort((both[2], both[1], ~both[0]), axis=-1)[None, :, :k]
-                best[:, searches] = np.take_along_axis(both, order, axis=2)
-        search, slot = np.nonzero(best[0] > NONE)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(search), *(pa.array(column[search, slot]) for column in best)], ["search", "score", "vec_id", "row"]
-        )
-
-    found = candidates.mapInArrow(search, "search long, score long, vec_id long, row long")
-    order = Window.partitionBy("search").orderBy(F.desc("score"), "vec_id", "row")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-
-def _mine_block(rows: DataFrame, anchors: list, product: ResidueProduct, low: int, high: int, positives: int, negatives: int) -> DataFrame:
+def _mine_block(rows: DataFrame, anchors: list[Row], product: ResidueProduct, low: int, high: int, positives: int, negatives: int) -> DataFrame:
     """The hard negatives of some anchors among all ``rows``."""
-    spark, dims = rows.sparkSession, len(anchors[0].vector)
+    spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(
         (np.array([a.vector for a in anchors], np.int64), np.array([a.label for a in anchors]), np.array([a.row for a in anchors]))
     )
 
-    def same_label(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def same_label(batch: pa.RecordBatch, best: np.ndarray) -> Iterator[Scored]:
         vectors, labels, own = shared.value
-        others, place = batch["label"].to_numpy(), batch["row"].to_numpy()
-        found = _vectors(batch["vector"], dims)
+        others, rows, found = batch["label"].to_numpy(), batch["row"].to_numpy(), vector_matrix(batch)
         for label in np.intersect1d(labels, others):
             here, mine = np.flatnonzero(others == label), np.flatnonzero(labels == label)
             right = product.residues(found[here])
             for at in range(0, len(mine), ANCHOR_SLICE):
                 some = mine[at : at + ANCHOR_SLICE]
-                scores = np.full((len(some), len(others)), NONE)
-                scores[:, here] = product.scores(product.residues(vectors[some]), right)
-                scores[own[some, None] == place] = NONE
-                yield some, scores
+                scores = product.scores(product.residues(vectors[some]), right)
+                scores[own[some, None] == rows[here]] = NONE
+                yield some, scores, here
 
-    close = sorted(_best_per_task(rows, len(anchors), positives, same_label).collect(), key=lambda p: p.search)
+    close = sorted(best_matches(rows, len(anchors), positives, same_label).collect(), key=lambda p: p.search)
     limits = [(p.search, -(-low * p.score // 100), high * p.score // 100) for p in close]
     chosen = spark.sparkContext.broadcast(np.array(limits, np.int64).reshape(-1, 3))
 
-    def other_labels(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def other_labels(batch: pa.RecordBatch, best: np.ndarray) -> Iterator[Scored]:
         (vectors, labels, _), limits = shared.value, chosen.value
-        others, right = batch["label"].to_numpy(), product.residues(_vectors(batch["vector"], dims))
+        others, right = batch["label"].to_numpy(), product.residues(vector_matrix(batch))
         for at in range(0, len(vectors), ANCHOR_SLICE):
             scores = product.scores(product.residues(vectors[at : at + ANCHOR_SLICE]), right)
             scores[labels[at : at + ANCHOR_SLICE, None] == others] = NONE
@@ -136,11 +98,11 @@ def _mine_block(rows: DataFrame, anchors: list, product: ResidueProduct, low: in
                 some = np.arange(begin, min(begin + ANCHOR_SLICE, last))
                 mine = scores[limits[some, 0] - at]
                 mine[(mine < limits[some, 1, None]) | (mine > limits[some, 2, None])] = NONE
-                yield some, mine
+                yield some, mine, np.arange(len(others))
 
     pairs = [(i, anchors[p.search].vec_id, p.vec_id, p.score) for i, p in enumerate(close)]
     schema = "search long, anchor_id long, positive_id long, positive_score long"
-    found = _best_per_task(rows, len(close), negatives, other_labels)
+    found = best_matches(rows, len(close), negatives, other_labels)
     return found.join(F.broadcast(spark.createDataFrame(pairs, schema)), "search").select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )
@@ -180,8 +142,7 @@ def mine_hard_negatives(
     for dims, most in rows.groupBy(F.size("vector")).agg(F.max(square)).collect():
         product = ResidueProduct(dims, int(most * (1 + 1e-9)) + 1)
         alike = rows.where(F.size("vector") == dims).select("vec_id", "label", "row", "vector")
-        anchors = rows.where(F.col("is_anchor") & (F.size("vector") == dims)).drop("is_anchor").toLocalIterator()
-        while block := list(islice(anchors, ANCHOR_BLOCK)):
+        for block in row_blocks(rows.where(F.col("is_anchor") & (F.size("vector") == dims)), ANCHOR_BLOCK):
             found.append(freeze(_mine_block(alike, block, product, low, high, positives, negatives)))
     schema = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     result = vectors.sparkSession.createDataFrame([], schema)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.exact_search import search_block, top_neighbours, vector_neighbours
+from paddock.llm.exact_search import read_lists, top_neighbours, vector_neighbours
+from paddock.llm.ranking import NONE
 from paddock.llm.rows import read_table
 
 SCHEMA = "vec_id long, embedding array<float>, rank string, score string"
@@ -38,11 +39,30 @@ def test_odd_vectors(spark):
     assert top_neighbours(vectors.limit(0), is_query).count() == 0
 
 
+def test_a_part_of_the_result(spark, small_root):
+    found = vector_neighbours(spark, small_root)
+    assert found.count() == len(found.select("vec_id").collect()) > 0
+
+
+@pytest.mark.parametrize("most", [200, 200_000, 2**29])
+def test_large_components_keep_exact_scores_and_ties(spark, most):
+    rng = np.random.default_rng(9)
+    rows = [(i, (rng.integers(most // 2, most, 8) / 64).tolist()) for i in range(300)]
+    rows += [(1_000 - i, v) for i, v in rows[:150]]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, top_neighbours(vectors, F.col("vec_id") % 20 == 0).collect())) == full_sort(rows)
+
+
 def test_reading_stops_early_without_losing_a_result():
     rng = np.random.default_rng(1)
-    vectors = np.floor(rng.standard_normal((3_000, 3)) * 50)
-    queries = vectors[:40]
-    for i, places, scores in search_block(queries, vectors, 5):
-        exact = vectors @ queries[i]
-        best = np.lexsort((np.arange(len(vectors)), -exact))[:5]
-        assert places.tolist() == best.tolist() and scores.tolist() == exact[best].tolist()
+    vectors = np.floor(rng.standard_normal((3_000, 3)) * 50).astype(np.int64)
+    queries, read = vectors[:40], 0
+    best, found = np.full((3, 40, 5), NONE), [[] for _ in queries]
+    for active, scores, new in read_lists(queries, vectors, best):
+        read += scores.size
+        for i, row in zip(active, scores):
+            found[i] = sorted([*found[i], *zip(-row, new)])[:5]
+            best[0, i] = [-s for s, _ in found[i]]
+    assert read < 0.8 * len(queries) * len(vectors)
+    for q, mine in zip(queries, found):
+        assert mine == sorted(zip(-(vectors @ q), range(len(vectors))))[:5]
