@@ -26,6 +26,12 @@ SURROUNDING_NAMES = frozenset(
     disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words that names of surroundings have besides, as in ``ad-slot``. Inside an article a name with any other
+#: word, as in ``related-work``, is about the article's matter.
+LAYOUT_NAMES = frozenset(
+    """area bar block body bottom box button buttons container content form group icons inner item items left link links
+    list main outer page panel post posts right section signup site slot top unit wrap wrapper""".split()
+)
 BLOCKS = frozenset(
     """address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3
     h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody tfoot thead title tr ul""".split()
@@ -176,9 +182,11 @@ class Weights:
 
     def _element(self, element: str, in_content: bool) -> float:
         name, _, named = element.partition(".")
-        suggests = {name, *re.split(r"[^a-z]+", named)} & (SURROUNDINGS | SURROUNDING_NAMES)
+        surroundings, names = SURROUNDINGS | SURROUNDING_NAMES, named.split()
         if in_content:  # an article's own header holds its title
-            suggests -= {"header"}
+            surroundings -= {"header"}
+            names = [n for n in names if surroundings | LAYOUT_NAMES >= set(re.findall("[a-z]+", n))]
+        suggests = {name, *re.findall("[a-z]+", " ".join(names))} & surroundings
         prior = -PRIOR_WORDS if suggests and name not in ("html", "body", *CONTENT) else PRIOR_WORDS
         inside, outside = self.words[1][element], self.words[0][element]
         return (inside - outside + prior) / (inside + outside + PRIOR_WORDS)

@@ -50,6 +50,13 @@ def test_comments_marked_as_articles_are_left_out():
     assert main_text(PAGE + comments, Weights()) == TEXT
 
 
+def test_names_inside_an_article_have_to_fit_as_a_whole():
+    matter = '<section class="related-work"><p>Others did this.</p></section><div class="social-policy">On money.</div>'
+    left_out = "".join(f'<div class="{n}">Buy or say more</div>' for n in ("ad", "ad-slot", "social share-buttons", "comment-list"))
+    for weights in (Weights(), learn_weights([PAGE] * 30)):
+        assert main_text(PAGE.replace("</article>", matter + left_out + "</article>"), weights) == TEXT + "\nOthers did this.\nOn money."
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain words only", "<p>cut off", "<p " + 'a="' * 2_000, "<article>" + "<p>x y" * 20_000, "<", "</p></div>"]
     rows = [(i, "u", h, "t") for i, h in enumerate(html)] + [(0, "u", None, "t")]
