@@ -22,6 +22,8 @@ AGAIN = DIMENSIONS
 #: The scorer is fitted on at most so many documents, the first by a hash of their ids.
 SAMPLE_DOCUMENTS = 10_000
 PASSES = 20
+#: Longer words count as several: without white space, a text is one word.
+LONGEST_WORD = 40
 #: Documents below this probability of being good are rejected.
 THRESHOLD = 0.5
 #: Words whose weight a Python worker remembers; it starts afresh when full.
@@ -78,7 +80,15 @@ def word_shape(word: str) -> int:
     """The hashed shape of a word: runs of letters and digits shrink, marks stay."""
     for pattern, short in _SHAPES:
         word = pattern.sub(short, word)
-    return crc32(word[:20].encode()) % DIMENSIONS
+    return crc32(word.encode()) % DIMENSIONS
+
+
+def word_list(text: str) -> list[str]:
+    """The words of a text, long ones in pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [word[at : at + LONGEST_WORD] for word in words for at in range(0, len(word), LONGEST_WORD)]
 
 
 class QualityModel:
@@ -90,7 +100,7 @@ class QualityModel:
 
     def score(self, text: str) -> float:
         """The probability that a text is good; 0 if it has no words."""
-        words = text.split()
+        words = word_list(text)
         if not words:
             return 0.0
         if len(self.known) > KNOWN_WORDS:
@@ -108,7 +118,7 @@ def fit(documents: Sequence[tuple[str, float]], passes: int = PASSES) -> Quality
     known: dict[str, int] = {}
     bags = []
     for text, label in documents:
-        words = text.split()
+        words = word_list(text)
         for word in set(words).difference(known):
             known[word] = word_shape(word)
         if words:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from paddock.llm import quality_model
 from paddock.llm.quality_model import BAD, GOOD, document_scores, label_posteriors, learn_quality, score_quality
 from paddock.llm.rows import read_table
 from paddock.llm.toxicity import document_toxicity, fit, score_toxicity
@@ -48,6 +49,12 @@ def test_odd_texts_have_a_quality(spark):
     assert score_quality(empty, learn_quality(empty)).count() == 0
 
 
+def test_texts_without_white_space_are_read_to_their_end():
+    good, bad = "Eine_Rede,dann_noch_eine.Und_" * 40, "##%%**&&||<>" * 100
+    model = quality_model.fit([(good, 1.0), (bad, 0.0)] * 30)
+    assert model.score(good * 50) > 0.5 > model.score(good + 5 * bad)
+
+
 def test_posteriors_trust_the_heuristics_that_agree():
     votes = {(GOOD, GOOD, GOOD): 700, (BAD, BAD, GOOD): 90, (BAD, BAD, BAD): 90, (GOOD, GOOD, BAD): 120}
     good = label_posteriors(votes)
