@@ -21,8 +21,8 @@ SIGNALS = {
 }
 #: Allowed distance above the median, in distances between median and upper quartile.
 SPREADS = 6.0
-#: Groups with fewer documents use the limits of their language, or of all documents.
-LEAST_GROUP = 200
+#: With so many documents, a group's own limits and those of its language weigh the same.
+PRIOR_DOCUMENTS = 20
 #: Accuracy of the quantile sketches: the rank error is about 1.3 % at 200.
 SKETCH_K = 200
 
@@ -94,9 +94,11 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
 
     One quantile sketch per signal and group is built where the rows are and
     merged; the groups' sketches are merged again into those of the languages
-    and of everything, which stand in for groups with few documents. The limit
-    is the median plus the larger of a fixed margin and a multiple of the
-    distance to the upper quartile.
+    and of everything. The limit is the median plus the larger of a fixed
+    margin and a multiple of the distance to the upper quartile. The fewer
+    documents a group has, the more its limits lean on those of its language,
+    and these on the limits of everything, without a size at which they change
+    over.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
@@ -121,10 +123,15 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     own, by_lang, overall = limits(sketches, "own"), limits(merged("lang"), "by_lang"), limits(merged(), "overall")
     o, b = own.alias("o"), by_lang.alias("b")
     joined = o.join(b, F.col("o.lang").eqNullSafe(F.col("b.lang"))).crossJoin(F.broadcast(overall))
-    chosen = F.when(F.col("own.n") >= LEAST_GROUP, F.col("own")).when(
-        F.col("by_lang.n") >= LEAST_GROUP, F.col("by_lang")
-    ).otherwise(F.col("overall"))
-    return joined.select("o.lang", "o.source", chosen.alias("limits"))
+
+    def blended(signal: str) -> Column:
+        limit = F.col("overall")[signal]
+        for group in ("by_lang", "own"):
+            n = F.col(group)["n"]
+            limit = (n * F.col(group)[signal] + PRIOR_DOCUMENTS * limit) / (n + PRIOR_DOCUMENTS)
+        return limit.alias(signal)
+
+    return joined.select("o.lang", "o.source", F.struct(*map(blended, SIGNALS)).alias("limits"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -60,3 +60,13 @@ def test_limits_follow_the_source(spark):
     rows.append((5_000, prose[0].replace(" ", " ## "), "en", "prose", "", ""))
     kept = {r.doc_id for r in keep_good_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert kept == {r[0] for r in rows} - {5_000}
+
+
+def test_one_more_document_does_not_change_the_verdict_on_its_group(spark):
+    """Made-up sources of all sizes whose symbols are normal there, beside one large source without any."""
+    words = lambda i: [f"w{i:04}x{j:02}" for j in range(60)]
+    rows = [(i, " ".join(words(i)), "en", "prose", "", "") for i in range(1_000)]
+    sizes = (20, 21, 50, 51, 199, 200)
+    rows += [(10_000 + 1_000 * g + i, " # ".join(words(i)), "en", f"code {n}", "", "") for g, n in enumerate(sizes) for i in range(n)]
+    judged = judge_documents(spark.createDataFrame(rows, SCHEMA)).groupBy("source", "kept").count().collect()
+    assert {(r.source, r["count"]) for r in judged if r.kept} == {("prose", 1_000), *((f"code {n}", n) for n in sizes)}
