@@ -48,6 +48,50 @@ def schema_from_variant_ddl(ddl: str) -> DataType:
     return all_leaves_as_string(DataType.fromDDL(text))
 
 
+#: Follows the names of fields that an object has in several spellings.
+_SPELLING = "\u0000"
+
+
+def part_spellings(data_type: DataType) -> DataType:
+    """The same nesting, in which fields whose names differ only in case can be told apart.
+
+    Spark finds columns whatever their case, so a second spelling gets a mark
+    after its name. Cast a column to this type to rename its fields by position.
+    """
+    if isinstance(data_type, ArrayType):
+        return ArrayType(part_spellings(data_type.elementType), True)
+    if not isinstance(data_type, StructType):
+        return data_type
+    seen: dict[str, int] = {}
+    fields = []
+    for f in data_type.fields:
+        earlier = seen[f.name.lower()] = seen.get(f.name.lower(), -1) + 1
+        fields.append(StructField(f.name + _SPELLING * earlier, part_spellings(f.dataType), True))
+    return StructType(fields)
+
+
+def spelled_name(name: str) -> str:
+    """A flattened column's name as its fields were spelled."""
+    return name.replace(_SPELLING, "")
+
+
+def merge_spellings(df: DataFrame, declared: Sequence[str] = ()) -> DataFrame:
+    """One column for all flattened columns whose names differ only in case, with the first value that isn't NULL.
+
+    It has the name among ``declared`` that fits, else its first spelling's.
+    """
+    groups: dict[str, list[str]] = {}
+    for c in df.columns:
+        groups.setdefault(spelled_name(c).lower(), []).append(c)
+    names = {n.lower(): n for n in declared}
+    return df.select(
+        *[
+            F.coalesce(*[F.col(_q(c)) for c in same]).alias(names.get(low, spelled_name(same[0])))
+            for low, same in groups.items()
+        ]
+    )
+
+
 def _check_collisions(names: Iterable[str]) -> None:
     seen: dict[str, str] = {}
     for n in names:

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from paddock.functions.casting import text_to_long
-from paddock.operators.nested import follow_path, recursive_flatten, schema_from_variant_ddl
+from paddock.operators.nested import (
+    follow_path,
+    merge_spellings,
+    part_spellings,
+    recursive_flatten,
+    schema_from_variant_ddl,
+)
 from paddock.schemas import TABLE_SPECS, ENVELOPE_LISTS, EXPECTED_RECORD_KEYS, PAYLOAD_LISTS
 
 # Provenance columns carried from a page onto every record flattened from it.
@@ -315,6 +321,7 @@ def flatten_page_records(
     declared: list[str],
     schema: StructType | None = None,
     discover: bool = True,
+    by_spelling: bool = False,
 ) -> DataFrame:
     """One flat all-text row per leaf record of the usable pages.
 
@@ -323,7 +330,9 @@ def flatten_page_records(
     envelope entry with ``_``. Declared columns come first in order (NULL when
     no page has them), then any further fields found, sorted; ``_page_id`` and
     ``_fetched_at`` trail as provenance. ``schema`` is the body schema when
-    already known; otherwise it is discovered from the pages.
+    already known; otherwise it is discovered from the pages. Fields whose
+    names differ only in case share a column; with ``by_spelling`` each keeps
+    its own (see :func:`paddock.operators.nested.part_spellings`).
     """
     usable = usable_pages(pages).select(
         F.col("page_id").alias(PAGE_ID), F.col("fetched_at").alias(FETCHED_AT), "body", _JSON
@@ -332,7 +341,7 @@ def flatten_page_records(
         schema = discover_page_schema(usable)
     flat = None
     if schema is not None:
-        parsed = usable.select(*PROVENANCE, F.from_json("body", schema).alias("_page"))
+        parsed = usable.select(*PROVENANCE, F.from_json("body", schema).cast(part_spellings(schema)).alias("_page"))
         for entries in _entry_frames(parsed, schema):
             records = follow_path(entries, payload_path, keep=PROVENANCE)
             if records is None:
@@ -342,6 +351,8 @@ def flatten_page_records(
     if flat is None:
         ddl = ", ".join([f"`{n}` string" for n in declared] + [f"{PAGE_ID} bigint", f"{FETCHED_AT} timestamp_ntz"])
         return pages.sparkSession.createDataFrame([], ddl)
+    if not by_spelling:
+        flat = merge_spellings(flat, declared)
     present = set(flat.columns)
     extras = sorted(c for c in present if c not in declared and c not in PROVENANCE)
     cols = [
@@ -352,7 +363,7 @@ def flatten_page_records(
     return flat.select(*cols, *PROVENANCE)
 
 
-def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
+def flatten_category_pages(pages: DataFrame, category: str, by_spelling: bool = False) -> DataFrame:
     """One flat all-text row per leaf record of a category's usable pages (see ``flatten_page_records``)."""
     spec = TABLE_SPECS[category]
     own = pages.where(F.col("category") == category)
@@ -362,4 +373,5 @@ def flatten_category_pages(pages: DataFrame, category: str) -> DataFrame:
         spec.flat_names,
         schema=discover_category_schemas(own).get(category),
         discover=False,
+        by_spelling=by_spelling,
     )
