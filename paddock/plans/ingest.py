@@ -1,15 +1,11 @@
-"""Ingest jobs: which races to fetch, what to request, and the daily run.
+"""Ingest jobs: the stored calendar, the lookback window, and what fetched pages hold.
 
 - ``schedule_freshness``: the calendar's latest race date and whether it is stale.
 - ``lookback_races``: races in the window ``[as_of - days, as_of]``, both ends inclusive.
-- ``plan_requests``: one request per pending race and round-level category,
-  one per pending season and season-level category.
-- ``daily_ingest``: lookback, plan, fetch (with follow-up pages), archive.
 - ``refresh_schedule``: reuse the stored calendar unless stale, else page
   through the schedule endpoint and replace it.
 
-Filtering races before planning keeps the request count proportional to the
-window, not to the calendar: the filter is the predicate pushed into the API.
+Requests and their answers are in :mod:`paddock.plans.requests`.
 """
 
 from __future__ import annotations
@@ -19,10 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.keys import composite_key
 from paddock.operators.conform import conform_text_table
 from paddock.plans.landing import PROVENANCE
-from paddock.schemas import CALENDAR_COLUMNS, CALENDAR_SCHEMA, ROUND_CATEGORIES, SEASON_CATEGORIES
+from paddock.schemas import CALENDAR_COLUMNS, CALENDAR_SCHEMA
 from paddock.sources.archive import archive_pages, archive_summary
 from paddock.sources.fetch import fetch_pages
 from paddock.sources.pages import (
@@ -35,12 +30,10 @@ from paddock.sources.pages import (
 )
 from paddock.sources.tables import SourceTables
 from paddock.sources.warehouse import Warehouse, path_exists
-from paddock.session import new_run_id
 
-# Defaults of the daily run: the day it runs for, the lookback in days, and the API root.
+# Defaults: the day a job runs for, and the lookback in days.
 DEFAULT_AS_OF = dt.date(2026, 12, 10)
 DEFAULT_LOOKBACK_DAYS = 5
-DEFAULT_BASE_URL = "https://api.racing-archive.example/"
 
 
 def schedule_freshness(race_calendar: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -62,57 +55,6 @@ def lookback_races(
     )
 
 
-def plan_requests(
-    race_calendar: DataFrame,
-    as_of: dt.date = DEFAULT_AS_OF,
-    days: int = DEFAULT_LOOKBACK_DAYS,
-    base_url: str = DEFAULT_BASE_URL,
-) -> DataFrame:
-    """Requests for the pending races: round-level categories per race, season-level per season."""
-    pending = lookback_races(race_calendar, as_of, days).select("season", "round").distinct()
-    per_round = pending.select(
-        F.explode(F.array(*[F.lit(c) for c in ROUND_CATEGORIES])).alias("category"), "season", "round"
-    )
-    per_season = pending.select("season").distinct().select(
-        F.explode(F.array(*[F.lit(c) for c in SEASON_CATEGORIES])).alias("category"),
-        "season",
-        F.lit(None).cast("bigint").alias("round"),
-    )
-    base = F.lit(base_url)
-    round_urls = per_round.withColumn(
-        "url", F.concat(base, composite_key("season", "round", "category", sep="/"))
-    )
-    season_urls = per_season.withColumn("url", F.concat(base, composite_key("season", "category", sep="/")))
-    return round_urls.unionByName(season_urls).distinct()
-
-
-def daily_ingest(
-    race_calendar: DataFrame,
-    transport,
-    archive_root: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-    days: int = DEFAULT_LOOKBACK_DAYS,
-    base_urls: list[str] | None = None,
-    pause: float = 0.3,
-    timeout: float = 10.0,
-) -> tuple[DataFrame, DataFrame]:
-    """Plan, fetch and archive the pages of the recent races.
-
-    Returns ``(summary, failures)``: pages and leaf records archived per
-    category and season by this run, and the requests that failed. Empty
-    pages (total 0) are not archived.
-    """
-    plans = None
-    for base in base_urls or [DEFAULT_BASE_URL]:
-        p = plan_requests(race_calendar, as_of, days, base)
-        plans = p if plans is None else plans.unionByName(p)
-    pages, failures = fetch_pages(plans.distinct(), transport, timeout=timeout, pause=pause)
-    non_empty = pages.join(drop_empty_pages(pages).select("page_id"), "page_id", "left_semi")
-    archive_pages(non_empty, archive_root)
-    spark = race_calendar.sparkSession
-    return archive_summary(spark, archive_root), failures
-
-
 def calendar_from_schedule_pages(pages: DataFrame) -> DataFrame:
     """Races of fetched schedule pages, flattened and typed like the stored calendar."""
     flat = flatten_page_records(pages, (), [n for n, _, _ in CALENDAR_COLUMNS])
@@ -166,10 +108,6 @@ def lookback_races_job(spark: SparkSession, root: str) -> DataFrame:
     return lookback_races(SourceTables(spark, root).race_calendar)
 
 
-def plan_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    return plan_requests(SourceTables(spark, root).race_calendar)
-
-
 def page_offsets_job(spark: SparkSession, root: str) -> DataFrame:
     return page_offsets(SourceTables(spark, root).api_pages)
 
@@ -191,8 +129,7 @@ def page_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_raw_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Archive the usable pages of a source folder into a new archive and read it back."""
-    archive_root = Warehouse.for_source(spark, root).path("raw", f"archive-{new_run_id()}")
+    """Add the usable pages of a source folder to its archive and sum up what is stored."""
+    archive_root = Warehouse.for_source(spark, root).path("raw", "archive")
     archive_pages(SourceTables(spark, root).api_pages, archive_root)
     return archive_summary(spark, archive_root)
-

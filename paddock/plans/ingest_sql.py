@@ -1,7 +1,7 @@
 """Expected results as SQL (DuckDB dialect) for the ingest planning queries at their default parameters.
 
 Each constant states what the matching function of ``paddock.plans.ingest``
-returns for the default day (2026-12-10), lookback (5 days) and API root.
+returns for the default day (2026-12-10) and lookback (5 days).
 """
 
 SCHEDULE_FRESHNESS_SQL = """
@@ -14,19 +14,3 @@ SELECT season, round, raceName, Circuit_circuitId, date
 FROM race_calendar
 WHERE date BETWEEN DATE '2026-12-05' AND DATE '2026-12-10'
 """
-
-PLAN_REQUESTS_SQL = """
-WITH pending AS (
-  SELECT DISTINCT season, round FROM race_calendar
-  WHERE date BETWEEN DATE '2026-12-05' AND DATE '2026-12-10'
-)
-SELECT DISTINCT c.category, p.season, p.round,
-       'https://api.racing-archive.example/' || CAST(p.season AS VARCHAR) || '/' || CAST(p.round AS VARCHAR)
-         || '/' || c.category AS url
-FROM pending p, (VALUES ('pitstops'), ('laps')) c(category)
-UNION
-SELECT DISTINCT c.category, p.season, CAST(NULL AS BIGINT) AS round,
-       'https://api.racing-archive.example/' || CAST(p.season AS VARCHAR) || '/' || c.category AS url
-FROM (SELECT DISTINCT season FROM pending) p,
-     (VALUES ('results'), ('sprint'), ('qualifying'), ('driverstandings'), ('constructorstandings')) c(category)
-"""

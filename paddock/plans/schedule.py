@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.casting import lenient_cast, text_to_long
+from paddock.plans.ingest import schedule_freshness
 from paddock.schemas import CALENDAR_SCHEMA
 from paddock.sources.pages import usable_pages
 from paddock.sources.tables import SourceTables
@@ -77,3 +78,11 @@ def load_schedule_landing(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def load_schedule_landing_job(spark: SparkSession, root: str) -> DataFrame:
     return load_schedule_landing(SourceTables(spark, root).schedule_pages, Warehouse.for_source(spark, root))
+
+
+def refresh_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+    """The race calendar of a source folder; once it is stale, the schedules that were fetched since."""
+    calendar = SourceTables(spark, root).race_calendar
+    if not schedule_freshness(calendar).first()["stale"]:
+        return calendar.select(CALENDAR_SCHEMA.fieldNames())
+    return load_schedule_landing_job(spark, root).drop("series")

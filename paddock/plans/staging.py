@@ -110,6 +110,34 @@ def upsert_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def upsert_landing(warehouse: Warehouse, category: str, landing: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Upsert landing rows, which carry page ids and fetch times, into the persisted staged table and return it.
+
+    The first run creates the table from ``history``, or from the landing rows
+    alone; later runs rewrite only the seasons among these. On disk each row
+    keeps its page id and fetch day, so loading the same or older pages again
+    changes nothing.
+    """
+    spec = TABLE_SPECS[category]
+    checkpoint_dir(landing.sparkSession)
+    renamed = rename_to_staged(landing, category, carry=(PAGE_ID, FETCHED_AT))
+    batch = renamed.withColumn(FETCH_DAY, F.to_date(FETCHED_AT)).drop(FETCHED_AT).checkpoint()
+    if history is None:
+        bootstrap = batch.limit(0)
+    else:
+        bootstrap = history.withColumns({PAGE_ID: F.lit(None).cast("bigint"), FETCH_DAY: F.lit(None).cast("date")})
+    return upsert_table(
+        warehouse,
+        "staging",
+        STAGED_NAMES[category],
+        batch,
+        spec.upsert_key,
+        bootstrap=bootstrap,
+        cluster_by=spec.cluster_by,
+        source=PAGE_ID,
+    )
+
+
 def stage_category(
     spark: SparkSession,
     root: str,
@@ -121,33 +149,16 @@ def stage_category(
     """Upsert the latest batch into the persisted staged table and return the table.
 
     The batch comes from ``landing`` (a landing table with page ids and fetch
-    times) when given, else from the fetched pages of ``root``. The first run
-    creates the table from the source history; later runs rewrite only the
-    seasons present in the batch. On disk each batch row keeps its page id and
-    fetch day, so loading the same or older pages again changes nothing. With
+    times) when given, else from the fetched pages of ``root``; the first run
+    creates the table from the source history (see :func:`upsert_landing`). With
     ``strict`` a batch with several rows for one key raises and changes nothing.
     """
-    spec = TABLE_SPECS[category]
     tables = SourceTables(spark, root)
     wh = warehouse or Warehouse.for_source(spark, root)
     rows = landing if landing is not None else landing_batch(tables.api_pages, category, provenance=True)
     if strict and not key_conflicts(used_batch_rows(rows, category).drop(PAGE_ID), category).isEmpty():
         raise ValueError(f"The {category} batch holds several rows for one key")
-    renamed = rename_to_staged(rows, category, carry=(PAGE_ID, FETCHED_AT))
-    checkpoint_dir(spark)
-    batch = renamed.withColumn(FETCH_DAY, F.to_date(FETCHED_AT)).drop(FETCHED_AT).checkpoint()
-    history = staged_history(tables, category)
-    table = upsert_table(
-        wh,
-        "staging",
-        STAGED_NAMES[category],
-        batch,
-        spec.upsert_key,
-        bootstrap=history.withColumns({PAGE_ID: F.lit(None).cast("bigint"), FETCH_DAY: F.lit(None).cast("date")}),
-        cluster_by=spec.cluster_by,
-        source=PAGE_ID,
-    )
-    return table.drop(PAGE_ID, FETCH_DAY)
+    return upsert_landing(wh, category, rows, staged_history(tables, category)).drop(PAGE_ID, FETCH_DAY)
 
 
 def _stage_job(category: str):

@@ -1,30 +1,36 @@
-"""The raw page archive: fetched pages stored as JSON lines by category and season.
+"""The raw page archive: fetched pages stored as JSON lines, each page once over all runs.
 
 Every usable page becomes one line ``{"page_id", "request_url", "page_offset",
-"http_status", "fetched_at", "page": <the response body>}`` under
-``category=<c>/season=<s>/``. Writes only ever append new files (Spark names
-each file by its write job), so earlier archives are never overwritten, and
-repeated fetches are stored as they came.
-
-The archive is the hand-off between fetching and preparation: any later job
-can read it back with the text or JSON source, and the page stream can follow
-it as files arrive.
+"http_status", "fetched_at", "page": <the response body>}``. An archive has two
+parts:
+
+- ``pages/load=<id>/category=<c>/season=<s>/``: the lines that one load added;
+- ``index/load=<id>/season=<s>/``: the ids of these pages, written last.
+
+A load counts once its index is complete, so what a stopped run left behind is
+never read, and running it again under the same id replaces just that. The
+index also tells which pages are stored without reading any body, and only for
+the seasons at hand.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.upsert import season_filter, touched_seasons
+from paddock.session import new_run_id, path_join
 from paddock.sources.pages import page_leaf_records, usable_pages
-from paddock.sources.warehouse import path_exists
+from paddock.sources.warehouse import list_folders, table_exists
 
 # Layout of the archive as read back: the line, then the partition columns.
-ARCHIVE_SCHEMA = "value string, category string, season bigint"
+ARCHIVE_SCHEMA = "value string, load string, category string, season bigint"
+INDEX_SCHEMA = "page_id bigint, load string, season bigint"
 
 
-def archive_lines(pages: DataFrame) -> DataFrame:
-    """One JSON line per usable page (metadata plus the body as a nested object)."""
+def archive_lines(usable: DataFrame) -> DataFrame:
+    """One JSON line per page (metadata plus the body as a nested object), with ``page_id``, ``category`` and ``season``."""
     meta = F.to_json(
         F.struct(
             "page_id",
@@ -36,28 +42,56 @@ def archive_lines(pages: DataFrame) -> DataFrame:
     )
     body = F.regexp_replace(F.trim(F.col("body")), r"[\r\n]+", " ")
     line = F.concat(F.expr("substr(meta, 1, length(meta) - 1)"), F.lit(',"page":'), body, F.lit("}"))
-    return (
-        usable_pages(pages)
-        .withColumn("meta", meta)
-        .select(line.alias("value"), "category", "season")
-    )
+    return usable.withColumn("meta", meta).select(line.alias("value"), "page_id", "category", "season")
+
+
+def complete_loads(spark: SparkSession, archive_root: str) -> list[str]:
+    """The ids of all loads that were written to their end."""
+    index = path_join(archive_root, "index")
+    names = [name for name in list_folders(spark, index) if name.startswith("load=")]
+    return sorted(name.partition("=")[2] for name in names if table_exists(spark, path_join(index, name)))
+
+
+def _read_loads(spark: SparkSession, archive_root: str, part: str, form: str, schema: str, loads: list[str]) -> DataFrame:
+    if not loads:
+        return spark.createDataFrame([], schema)
+    folder = path_join(archive_root, part)
+    reader = spark.read.format(form).schema(schema).option("basePath", folder)
+    return reader.load([path_join(folder, f"load={load}") for load in loads])
+
 
+def archive_pages(pages: DataFrame, archive_root: str, load: str | None = None) -> None:
+    """Add the usable pages that no other load has stored, by ``page_id``.
 
-def archive_pages(pages: DataFrame, archive_root: str) -> None:
-    """Append every usable page to the archive, partitioned by category and season."""
-    archive_lines(pages).write.mode("append").partitionBy("category", "season").text(archive_root)
+    ``load`` names what is added; a load that is run again replaces its own pages alone.
+    """
+    spark = pages.sparkSession
+    load = load or new_run_id()
+    others = [name for name in complete_loads(spark, archive_root) if name != load]
+    lines = archive_lines(usable_pages(pages))
+    if others:
+        stored = _read_loads(spark, archive_root, "index", "parquet", INDEX_SCHEMA, others)
+        stored = stored.where(season_filter(touched_seasons(pages)))
+        lines = lines.join(stored.select("page_id"), "page_id", "left_anti")
+    lines = lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        if not lines.isEmpty():
+            written = path_join(archive_root, "pages", f"load={load}")
+            lines.drop("page_id").write.mode("overwrite").partitionBy("category", "season").text(written)
+            index = path_join(archive_root, "index", f"load={load}")
+            lines.select("page_id", "season").write.mode("overwrite").partitionBy("season").parquet(index)
+    finally:
+        lines.unpersist()
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
-    """Archived pages: ``category, season, page_id, fetched_at, page`` (page as VARIANT)."""
-    if not path_exists(spark, archive_root):
-        lines = spark.createDataFrame([], ARCHIVE_SCHEMA)
-    else:
-        lines = spark.read.schema(ARCHIVE_SCHEMA).text(archive_root)
+    """Archived pages: ``load, category, season, page_id, fetched_at, page`` (page as VARIANT)."""
+    lines = _read_loads(spark, archive_root, "pages", "text", ARCHIVE_SCHEMA, complete_loads(spark, archive_root))
     v = F.try_parse_json("value")
     return lines.select(
-        F.col("category").cast("string").alias("category"),
-        F.col("season").cast("bigint").alias("season"),
+        "load",
+        "category",
+        "season",
         F.try_variant_get(v, "$.page_id", "bigint").alias("page_id"),
         F.try_variant_get(v, "$.fetched_at", "timestamp_ntz").alias("fetched_at"),
         F.try_variant_get(v, "$.page", "variant").alias("page"),

@@ -127,6 +127,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside a folder; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to its end; an aborted first write leaves a folder without this mark."""
     return path_exists(spark, path_join(path, "_SUCCESS"))

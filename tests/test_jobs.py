@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paddock.plans.landing import REJECTED_TABLE, load_landing_tables, prepare_pages, read_landing
 from paddock.plans.refresh import warehouse_refresh
 from paddock.sources.archive import archive_pages, archive_summary
+from paddock.sources.pages import usable_pages
 from paddock.sources.warehouse import Warehouse
 
 
@@ -53,17 +54,35 @@ def test_landing_leaves_absent_categories_untouched(spark):
     assert read_landing(wh, "laps").count() == first["laps"]
 
 
-def test_archive_appends_and_never_overwrites(spark):
+def test_archive_stores_each_page_once_and_never_overwrites(spark):
     pages = _pages(spark)
     root = tempfile.mkdtemp(prefix="archive-")
+    files = lambda: {
+        os.path.join(b, f): os.path.getmtime(os.path.join(b, f)) for b, _d, fs in os.walk(root) for f in fs if f.startswith("part-")
+    }
+    summary = lambda: {(r.category, r.season): (r.pages, r.records) for r in archive_summary(spark, root).collect()}
+    archive_pages(pages.where("page_id % 2 = 0"), root)
+    half = files()
     archive_pages(pages, root)
-    files_before = {os.path.join(b, f) for b, _d, fs in os.walk(root) for f in fs if f.startswith("part-")}
-    once = {(r.category, r.season): (r.pages, r.records) for r in archive_summary(spark, root).collect()}
+    once, whole = files(), summary()
+    assert half.items() < once.items()
+    assert sum(n for n, _ in whole.values()) == usable_pages(pages).count()
     archive_pages(pages, root)
-    files_after = {os.path.join(b, f) for b, _d, fs in os.walk(root) for f in fs if f.startswith("part-")}
-    twice = {(r.category, r.season): (r.pages, r.records) for r in archive_summary(spark, root).collect()}
-    assert files_before < files_after
-    assert {k: (2 * p, 2 * n) for k, (p, n) in once.items()} == twice
+    assert files() == once and summary() == whole
+    archive_pages(pages.withColumn("page_id", F.col("page_id") + 10**9), root)  # the same bodies, fetched again
+    assert summary() == {k: (2 * p, 2 * n) for k, (p, n) in whole.items()}
+
+
+def test_archive_ignores_what_a_stopped_load_left(spark):
+    pages = _pages(spark).where("category = 'results'")
+    root = tempfile.mkdtemp(prefix="archive-")
+    archive_pages(pages, root, load="1")
+    expected = archive_summary(spark, root).collect()
+    os.remove(os.path.join(root, "index", "load=1", "_SUCCESS"))
+    assert archive_summary(spark, root).count() == 0
+    for _ in range(2):
+        archive_pages(pages, root, load="1")
+        assert archive_summary(spark, root).collect() == expected
 
 
 def test_refresh_blocks_models_downstream_of_a_failed_check(spark):
