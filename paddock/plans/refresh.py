@@ -15,6 +15,7 @@ reported as skipped with NULL failures.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,13 @@ class Refresh:
             if failures > 0:
                 self.failed.add(row["relation"])
 
+    def report(self) -> DataFrame:
+        """One row per check with its outcome."""
+        rows = [(r.relation, r.check_name, r.column_name, r.failures, r.skipped) for r in self.results]
+        return self.spark.createDataFrame(
+            rows, "relation string, check_name string, column_name string, failures bigint, skipped boolean"
+        )
+
     def build(self, relation: str, make) -> DataFrame | None:
         if self.blocked(relation):
             return None
@@ -141,18 +149,18 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
     """Run the whole refresh and return one row per data check with its outcome."""
     wh = warehouse or Warehouse.for_source(spark, root)
     run = Refresh(spark, root, wh)
-    t = run.tables
+    load_landing_tables(run.tables.api_pages, wh)
+    return build_models(
+        run, lambda category: stage_category(spark, root, category, wh, landing=read_landing(wh, category))
+    )
 
-    load_landing_tables(t.api_pages, wh)
 
+def build_models(run: Refresh, staged: Callable[[str], DataFrame]) -> DataFrame:
+    """Check the sources, take every category's table from ``staged``, build and check all models on them."""
+    t, wh, f = run.tables, run.wh, run.frames
     run.check_all([(source, t[source]) for source in SOURCE_NOT_NULL])
-
-    for category in TABLE_SPECS:
-        name = STAGED_NAMES[category]
-        landing = read_landing(wh, category)
-        run.build(name, lambda c=category, lt=landing: stage_category(spark, root, c, wh, landing=lt))
-
-    f = run.frames
+    for category, name in STAGED_NAMES.items():
+        run.build(name, lambda c=category: staged(c))
     run.build("int_circuits", lambda: int_circuits(t.race_calendar))
     run.build("int_constructors", lambda: int_constructors(f["stg_results"], t.constructor_aliases))
     run.build("int_drivers", lambda: int_drivers(f["stg_results"]))
@@ -193,10 +201,7 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | Non
          ("fact_results", f.get("fact_results"))]
     )
 
-    rows = [(r.relation, r.check_name, r.column_name, r.failures, r.skipped) for r in run.results]
-    return spark.createDataFrame(
-        rows, "relation string, check_name string, column_name string, failures bigint, skipped boolean"
-    )
+    return run.report()
 
 
 def warehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,12 @@ def archive_pages(pages: DataFrame, archive_root: str, load: str | None = None)
         lines.unpersist()
 
 
+def load_page_ids(spark: SparkSession, archive_root: str, load: str) -> DataFrame:
+    """``page_id`` of every page that a load added; none unless it was written to its end."""
+    own = [name for name in complete_loads(spark, archive_root) if name == load]
+    return _read_loads(spark, archive_root, "index", "parquet", INDEX_SCHEMA, own).select("page_id")
+
+
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """Archived pages: ``load, category, season, page_id, fetched_at, page`` (page as VARIANT)."""
     lines = _read_loads(spark, archive_root, "pages", "text", ARCHIVE_SCHEMA, complete_loads(spark, archive_root))

@@ -140,12 +140,15 @@ class PitstopPageStream:
         return self.read()
 
 
+def pages_location(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """The folder in which a stream finds the fetched pages of a source folder, and the file pattern if it holds more."""
+    table = path_join(root, "api_pages.parquet")
+    return (table, None) if is_folder(spark, table) else (root, "api_pages.parquet")
+
+
 def stream_round_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stream the fetched pit-stop pages of a source folder into staged pit stops and return the table."""
     tables = SourceTables(spark, root)
     history = staged_history(tables, CATEGORY)
     stream = PitstopPageStream(spark, Warehouse.for_source(spark, root), history)
-    table = path_join(root, "api_pages.parquet")
-    if is_folder(spark, table):
-        return stream.run(table)
-    return stream.run(root, file_glob="api_pages.parquet")
+    return stream.run(*pages_location(spark, root))
