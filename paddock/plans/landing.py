@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from paddock.operators.conform import conform_text_table, rejected_cell_count
 from paddock.schemas import TABLE_SPECS
+from paddock.session import checkpoint_dir, new_run_id, path_join
 from paddock.sources.pages import (
     FETCHED_AT,
     PAGE_ID,
     PROVENANCE,
+    discover_category_schemas,
     flatten_category_pages,
     page_rejections,
 )
@@ -48,6 +50,19 @@ def landing_batch(pages: DataFrame, category: str, provenance: bool = False) ->
     return conformed if provenance else conformed.drop(*PROVENANCE)
 
 
+def sorted_pages(pages: DataFrame) -> DataFrame:
+    """Every page with ``rejected`` and ``reason`` (see ``page_rejections``), written once by category.
+
+    The categories' tables are built one by one; each then reads its own page
+    bodies alone, and the source is read once.
+    """
+    spark = pages.sparkSession
+    judged = page_rejections(pages).drop("_json")
+    folder = path_join(checkpoint_dir(spark), f"pages-{new_run_id()}")
+    judged.write.partitionBy("category").parquet(folder)
+    return spark.read.schema(judged.schema).parquet(folder).select(*judged.columns)
+
+
 def prepare_pages(pages: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
     """Per page: rejected, flat rows contributed, and the rejection reason.
 
@@ -55,11 +70,12 @@ def prepare_pages(pages: DataFrame, warehouse: Warehouse | None = None) -> DataF
     flat table is written to ``prepared/<category>`` and the rejected pages with
     their reason to ``prepared/_rejected_pages``; the input pages are not touched.
     """
-    outcome = page_rejections(pages).select("page_id", "category", "rejected", "reason", "body", "http_status",
-                                            "request_url", "fetched_at")
+    outcome = sorted_pages(pages)
+    usable = outcome.where(~F.col("rejected"))
+    schemas = discover_category_schemas(usable)
     counts = None
     for category in TABLE_SPECS:
-        flat = flatten_category_pages(pages, category)
+        flat = flatten_category_pages(usable, category, schemas=schemas)
         if warehouse is not None:
             flat = warehouse.write(flat, "prepared", category)
         per_page = flat.groupBy(F.col(PAGE_ID).alias("page_id")).agg(F.count("*").alias("records"))
@@ -89,7 +105,7 @@ def load_landing_tables(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     pages are kept with their reason in ``landing/_rejected_pages``. Write errors raise.
     """
     spark = pages.sparkSession
-    outcome = page_rejections(pages)
+    outcome = sorted_pages(pages)
     warehouse.write(
         outcome.where(F.col("rejected")).select(
             "page_id", "category", "request_url", "http_status", "fetched_at", "reason", "body"
@@ -102,10 +118,12 @@ def load_landing_tables(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
         for r in outcome.where(~F.col("rejected") | (F.col("reason") == "shape")).select("category").distinct().collect()
         if r.category in TABLE_SPECS
     ]
+    usable = outcome.where(~F.col("rejected"))
+    schemas = discover_category_schemas(usable)
     reports = []
     for category in sorted(present):
         spec = TABLE_SPECS[category]
-        flat = flatten_category_pages(pages, category)
+        flat = flatten_category_pages(usable, category, schemas=schemas)
         flat = flat.withColumn("_bad_cells", rejected_cell_count(flat, spec.landing_schema))
         conformed = conform_text_table(flat, spec.landing_schema, carry=(*PROVENANCE, "_bad_cells"))
         conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)

@@ -211,37 +211,37 @@ def page_record_counts(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- leaf records and drift
 
 
-def leaf_records(pages: DataFrame, category: str) -> DataFrame:
-    """One row per leaf record (as VARIANT ``record``) of a category's usable pages."""
-    spec = TABLE_SPECS[category]
-    entries = envelope_entries(pages.where(F.col("category") == category))
-    current = entries.select("page_id", F.col("entry").alias("record"))
-    for step in spec.payload_path:
-        current = current.select(
-            "page_id", F.explode(_vget(F.col("record"), f"$.{step}", "array<variant>")).alias("record")
-        )
-    return current
+def leaf_records(pages: DataFrame) -> DataFrame:
+    """One row per leaf record (as VARIANT ``record``) of every usable page, with its ``category``.
+
+    Each row follows its own category's path, so all categories take one pass.
+    """
+
+    def listed(parent: Column, path: tuple[str, ...]) -> Column:
+        items = F.coalesce(_vget(parent, f"$.{path[0]}", "array<variant>"), F.array().cast("array<variant>"))
+        return F.flatten(F.transform(items, lambda item: listed(item, path[1:]))) if path[1:] else items
+
+    records = F
+    for category, spec in TABLE_SPECS.items():
+        records = records.when(F.col("category") == category, listed(F.col("entry"), spec.payload_path))
+    return envelope_entries(pages).select("category", "page_id", F.explode(records).alias("record"))
 
 
 def page_schema_drift(pages: DataFrame) -> DataFrame:
     """Count leaf records whose top-level field names differ from the expected ones."""
-    frames = []
-    for category, expected in EXPECTED_RECORD_KEYS.items():
-        recs = leaf_records(pages, category)
-        keys = F.map_keys(_vget(F.col("record"), "$", "map<string,variant>"))
-        exp = F.array(*[F.lit(k) for k in expected])
-        frames.append(
-            recs.select(
-                F.lit(category).alias("category"),
-                F.array_join(F.array_sort(F.array_except(exp, keys)), ",").alias("missing"),
-                F.array_join(F.array_sort(F.array_except(keys, exp)), ",").alias("unexpected"),
-            )
-        )
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
+    expected = F
+    for category, names in EXPECTED_RECORD_KEYS.items():
+        expected = expected.when(F.col("category") == category, F.array(*map(F.lit, names)))
+    named = leaf_records(pages).select(
+        "category", expected.alias("expected"), F.map_keys(_vget(F.col("record"), "$", "map<string,variant>")).alias("names")
+    )
     return (
-        union.where((F.col("missing") != "") | (F.col("unexpected") != ""))
+        named.select(
+            "category",
+            F.array_join(F.array_sort(F.array_except("expected", "names")), ",").alias("missing"),
+            F.array_join(F.array_sort(F.array_except("names", "expected")), ",").alias("unexpected"),
+        )
+        .where((F.col("missing") != "") | (F.col("unexpected") != ""))
         .groupBy("category", "missing", "unexpected")
         .agg(F.count("*").alias("n"))
     )
@@ -363,15 +363,23 @@ def flatten_page_records(
     return flat.select(*cols, *PROVENANCE)
 
 
-def flatten_category_pages(pages: DataFrame, category: str, by_spelling: bool = False) -> DataFrame:
-    """One flat all-text row per leaf record of a category's usable pages (see ``flatten_page_records``)."""
+def flatten_category_pages(
+    pages: DataFrame,
+    category: str,
+    by_spelling: bool = False,
+    schemas: dict[str, StructType | None] | None = None,
+) -> DataFrame:
+    """One flat all-text row per leaf record of a category's usable pages (see ``flatten_page_records``).
+
+    ``schemas`` are those of :func:`discover_category_schemas`, if known.
+    """
     spec = TABLE_SPECS[category]
     own = pages.where(F.col("category") == category)
     return flatten_page_records(
         own,
         spec.payload_path,
         spec.flat_names,
-        schema=discover_category_schemas(own).get(category),
+        schema=(discover_category_schemas(own) if schemas is None else schemas).get(category),
         discover=False,
         by_spelling=by_spelling,
     )

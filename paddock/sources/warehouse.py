@@ -5,10 +5,11 @@ folder per table, grouped by layer: ``landing``, ``staging``, ``marts``.
 Writes go through the DataFrame writer; reads come back with the writer's
 schema so that partition columns keep their declared types.
 
-Partitioned tables are clustered the scalable way: rows are
-range-partitioned on the partition column plus the clustering columns (so a
-large season spreads over many tasks instead of one), then sorted within each
-task, which leaves every file sorted by the clustering columns.
+Partitioned tables are shuffled once, by partition column, with the rebalance
+hint: Spark then splits large seasons over several tasks and merges small
+ones when it has seen their sizes, without computing the source twice to
+sample it. Rows are sorted within each task, which leaves every file sorted by
+the clustering columns.
 """
 
 from __future__ import annotations
@@ -77,17 +78,10 @@ class Warehouse:
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Range-partition on partition and clustering columns, then sort within tasks.
-
-    A row hash ends the range key, so rows sharing one partition and
-    clustering value (a heavy season and round) still spread over several
-    tasks; the hash is deterministic, so a recomputed task gets the same rows.
-    """
+    """Bring each partition's rows together, in as many tasks as their size needs, and sort within tasks."""
     keys = [*partition_by, *cluster_by]
-    if not keys:
-        return df
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.repartitionByRange(*[F.col(k) for k in keys], spread).sortWithinPartitions(*keys)
+    gathered = df.hint("rebalance", *[F.col(k) for k in partition_by or cluster_by])
+    return gathered.sortWithinPartitions(*keys)
 
 
 def write_parquet(
