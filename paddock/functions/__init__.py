@@ -6,16 +6,14 @@ from paddock.functions.casting import (
     text_to_double,
     text_to_long,
 )
-from paddock.functions.durations import duration_seconds, safe_split_part
-from paddock.functions.keys import champion_flag, coalesce_id, composite_key, strategy_bucket
+from paddock.functions.durations import duration_seconds
+from paddock.functions.keys import champion_flag, composite_key, strategy_bucket
 
 __all__ = [
     "champion_flag",
-    "coalesce_id",
     "composite_key",
     "duration_seconds",
     "lenient_cast",
-    "safe_split_part",
     "strategy_bucket",
     "text_to_date",
     "text_to_double",

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 # A plain decimal number with an optional sign and exponent, and the same without a dot.
 NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 WHOLE_NUMBER = r"[+-]?[0-9]+(?:[eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = rf"^{NUMBER}$"
 # Both duration shapes at once: an optional minute part before ':', then seconds '.' fraction.
 DURATION_PATTERN = rf"^(?:({NUMBER}):)?({WHOLE_NUMBER})[.]({WHOLE_NUMBER})$"
 
@@ -29,20 +28,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def safe_number(part: Column) -> Column:
-    """The part as a double when it is a plain number, else NULL."""
-    return F.when(part.rlike(NUMBER_PATTERN), part.try_cast("double"))
-
-
-def safe_split_part(text: Column | str, separator: str, index: int) -> Column:
-    """Zero-based part of ``text`` split on a literal separator; NULL when out of range."""
-    return F.get(F.split(_col(text), _literal_pattern(separator)), index)
-
-
-def _literal_pattern(separator: str) -> str:
-    return "".join(ch if ch.isalnum() else "\\" + ch for ch in separator)
-
-
 def duration_seconds(text: Column | str) -> Column:
     """Seconds of a duration text under the project's duration rule (NULL in, NULL out).
 

@@ -23,11 +23,6 @@ def composite_key(*parts: Column | str, sep: str = "_") -> Column:
     return F.concat(*pieces)
 
 
-def coalesce_id(mapped: Column | str, original: Column | str) -> Column:
-    """The mapped id when present, else the original id."""
-    return F.coalesce(_col(mapped), _col(original))
-
-
 def champion_flag(position: Column | str) -> Column:
     """1 when the position is 1, else 0 (NULL positions give 0)."""
     return F.when(_col(position) == 1, F.lit(1)).otherwise(F.lit(0)).cast("bigint")

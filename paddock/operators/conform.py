@@ -1,10 +1,9 @@
 """Schema conformance and relaxed unions.
 
-- ``add_missing_columns``: declared columns absent from a frame become typed NULLs.
-- ``coerce_types``: text columns are converted to their declared type, one
-  value at a time (a bad value becomes NULL; the column still converts).
-- ``conform_text_table``: both, in declared order, with undeclared columns kept
-  after them as text.
+- ``conform_text_table``: text columns are converted to their declared types,
+  one value at a time (a bad value becomes NULL; the column still converts), and
+  declared columns absent from a frame become typed NULLs, in declared order;
+  undeclared columns follow as text.
 - ``union_relaxed`` / ``union_by_name``: unions by column name that fill
   missing columns with NULL; the relaxed form widens conflicting types to text,
   the strict form raises on them.
@@ -25,23 +24,6 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
-    """Add every declared column the frame lacks as a NULL of its declared type."""
-    present = set(df.columns)
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in present]
-    return df.select("*", *missing) if missing else df
-
-
-def coerce_types(df: DataFrame, schema: StructType) -> DataFrame:
-    """Convert the declared columns of a text frame to their declared types, leniently."""
-    declared = {f.name: f.dataType for f in schema.fields}
-    cols = [
-        lenient_cast(F.col(_q(c)), declared[c]).alias(c) if c in declared else F.col(_q(c))
-        for c in df.columns
-    ]
-    return df.select(*cols)
-
-
 def rejected_cell_count(df: DataFrame, schema: StructType) -> Column:
     """Per row: declared non-text cells whose non-empty text did not convert."""
     terms = []

@@ -75,21 +75,3 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def schema_drift(json_keys: DataFrame, expected: Sequence[str], label: str) -> DataFrame:
-    """Records whose key set differs from ``expected``: ``category, missing, unexpected, n``.
-
-    ``json_keys`` holds one array column ``keys`` per record.
-    """
-    exp = F.array(*[F.lit(k) for k in expected])
-    diffs = json_keys.select(
-        F.lit(label).alias("category"),
-        F.array_join(F.array_sort(F.array_except(exp, F.col("keys"))), ",").alias("missing"),
-        F.array_join(F.array_sort(F.array_except(F.col("keys"), exp)), ",").alias("unexpected"),
-    )
-    return (
-        diffs.where((F.col("missing") != "") | (F.col("unexpected") != ""))
-        .groupBy("category", "missing", "unexpected")
-        .agg(F.count("*").alias("n"))
-    )

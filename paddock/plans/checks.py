@@ -108,7 +108,8 @@ def exact_duplicate_rows(tables: SourceTables) -> DataFrame:
     with the same body counts as repeated.
     """
     frames = [row_counts(tables[t], t) for t in SOURCE_TABLES]
-    frames.append(row_counts(tables.api_pages, "api_pages", exclude=("page_id", "fetched_at")))
+    pages = tables.api_pages.withColumn("body", F.sha2("body", 256))  # so that bodies need no shuffle
+    frames.append(row_counts(pages, "api_pages", exclude=("page_id", "fetched_at")))
     return union_all(frames)
 
 

@@ -7,7 +7,7 @@ incomplete run is reported by ``schedule_runs`` and changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.casting import lenient_cast, text_to_long
@@ -80,6 +80,52 @@ def load_schedule_landing_job(spark: SparkSession, root: str) -> DataFrame:
     return load_schedule_landing(SourceTables(spark, root).schedule_pages, Warehouse.for_source(spark, root))
 
 
+def archive_schedule_files(pages: DataFrame, folder: str) -> DataFrame:
+    """Store the pages that count of every run as one file each, and list the files.
+
+    The listing has ``series``, ``fetch_day``, ``page_offset``, ``bytes`` and
+    ``digest``, the size and SHA-256 of the page's text. Storing a run again
+    replaces its files alone.
+    """
+    chosen = _counted_pages(pages).select("page_id")
+    place = [*RUN, "page_offset"]
+    files = pages.withColumn("fetch_day", F.to_date("fetched_at")).join(chosen, "page_id", "left_semi").select(*place, "body")
+    writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*place).text(folder)
+    return files.select(*place, F.octet_length("body").cast("bigint").alias("bytes"), F.sha2("body", 256).alias("digest"))
+
+
+def file_changes(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Files of each run that are new, changed or vanished since the previous run of its series.
+
+    ``runs`` lists all runs, also those without any file; the first is compared with nothing.
+    """
+    following = F.lead("fetch_day").over(Window.partitionBy("series").orderBy("fetch_day"))
+    place = [*RUN, "page_offset"]
+    before = (
+        files.join(runs.distinct().withColumn("next", following), RUN)
+        .where(F.col("next").isNotNull())
+        .select("series", F.col("next").alias("fetch_day"), "page_offset", F.struct("bytes", "digest").alias("old"))
+    )
+    both = before.join(files.select(*place, F.struct("bytes", "digest").alias("new")), place, "full")
+    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "vanished").otherwise("changed")
+    return both.where(~F.col("old.digest").eqNullSafe(F.col("new.digest"))).select(
+        "series",
+        F.col("fetch_day").alias("run_date"),
+        "page_offset",
+        change.alias("change"),
+        F.col("old.bytes").alias("old_bytes"),
+        F.col("new.bytes").alias("new_bytes"),
+    )
+
+
+def archive_file_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the calendar pages of every refresh run as files and tell what changed from run to run."""
+    pages = SourceTables(spark, root).schedule_pages
+    files = archive_schedule_files(pages, Warehouse.for_source(spark, root).path("raw", "schedule_files"))
+    return file_changes(files, pages.select("series", F.to_date("fetched_at").alias("fetch_day")))
+
+
 def refresh_schedule_job(spark: SparkSession, root: str) -> DataFrame:
     """The race calendar of a source folder; once it is stale, the schedules that were fetched since."""
     calendar = SourceTables(spark, root).race_calendar
