@@ -21,6 +21,8 @@ WORDS, PERCENT = 5, 80
 PARITY = [f"b{i}" for i in range(16)]
 #: N-grams in more sets than this are indexed in pairs, all others one by one.
 COMMON = 32
+#: Pairs in more sets than this give way to longer combinations.
+CROWD = 64
 
 
 def ngram_set(text: bytes, words: int) -> np.ndarray:
@@ -122,6 +124,12 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return freeze(texts.mapInArrow(read, f"node long, n long, grams array<long>, {bits}"))
 
 
+def _combinations(grams: str, k: int) -> Column:
+    """A key for each run of ``k`` neighbours in a list of n-grams."""
+    last = F.slice(grams, F.lit(k), F.greatest(F.size(grams) - k + 1, F.lit(0)))
+    return F.transform(last, lambda gram, i: F.xxhash64(*[F.get(grams, i + j) for j in range(k - 1)], gram))
+
+
 def _index(sets: DataFrame, percent: int) -> DataFrame:
     """The keys under which each set is found: ``key``, ``node``, ``n`` and ``alone``, its n-grams that no other set has.
 
@@ -131,6 +139,12 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     common ones only, all their rare ones are among the d. What is left of d
     can't part all neighbours in a prefix twice as long, so both are indexed by
     each pair of neighbours there.
+
+    Texts put together from the same sentences crowd under such pairs. With l
+    differences left, k (l + 1) shared n-grams hold an unparted run of k
+    neighbours, and stand among the first k (l + 1) + l. So sets under a crowded
+    pair are indexed by runs of k as well. Those with that many common
+    n-grams share a run with every set they link with, and leave the pair.
     """
     grams = sets.select("node", F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
@@ -146,14 +160,37 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
         .where(alone <= most_missing(n, percent))
         .select("node", "n", "alone", rare["gram"].alias("rare"), frequent["gram"].alias("frequent"))
     )
-    singles = F.slice("rare", F.lit(1), (most_missing(n, percent) + 1 - alone).cast("int"))
+    run = run_length(percent)
     left = F.floor(n * (100 - percent) / percent) - alone - F.size("rare")
-    prefix = F.slice("frequent", F.lit(1), F.greatest(2 * left + 2, F.lit(0)).cast("int"))
-    chosen = split.withColumns({"singles": singles, "prefix": F.when(left >= 0, prefix).otherwise(F.array().cast("array<long>"))})
-    pairs = F.transform(
-        F.slice("prefix", F.lit(2), F.size("prefix")), lambda gram, i: F.xxhash64(F.get("prefix", i), gram)
+    first = lambda length: F.when(left >= 0, F.slice("frequent", F.lit(1), F.greatest(length, F.lit(0)).cast("int")))
+    none = F.array().cast("array<long>")
+    chosen = freeze(
+        split.select(
+            "node",
+            "n",
+            "alone",
+            F.slice("rare", F.lit(1), (most_missing(n, percent) + 1 - alone).cast("int")).alias("singles"),
+            F.coalesce(first(2 * left + 2), none).alias("prefix"),
+            F.coalesce(first(run * (left + 1) + left), none).alias("longer"),
+            (F.size("frequent") >= run * (left + 1) + left).alias("leaves"),
+        )
     )
-    return chosen.select("node", "n", "alone", F.explode(F.concat("singles", pairs)).alias("key"))
+    fields = ["node", "n", "alone"]
+    singles = chosen.select(*fields, F.explode("singles").alias("key"))
+    pairs = chosen.select(*fields, "leaves", F.explode(_combinations("prefix", 2)).alias("key"))
+    if run <= 2:
+        return singles.union(pairs.drop("leaves"))
+    crowded = broadcast_if_small(freeze(pairs.groupBy("key").count().where(F.col("count") > CROWD).select("key")))
+    inside = pairs.join(crowded, "key", "left_semi")
+    runs = chosen.join(inside.select("node").distinct(), "node", "left_semi")
+    parts = [pairs.join(crowded, "key", "left_anti"), inside.where(~F.col("leaves"))]
+    parts.append(runs.select(*fields, F.explode(_combinations("longer", run)).alias("key")))
+    return reduce(DataFrame.union, (part.select(*fields, "key") for part in parts), singles)
+
+
+def run_length(percent: int) -> int:
+    """How many neighbouring n-grams index sets under crowded pairs: half of what fits in sets without rare ones."""
+    return max(2, (2 * percent - 100) // (100 - percent) // 2) if percent < 100 else 8
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:

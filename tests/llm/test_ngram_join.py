@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from paddock.llm import ngram_join
 from paddock.llm.components import connected_components
 from paddock.llm.ngram_join import document_groups, keep_one_of_each, similar_groups
 from paddock.llm.rows import read_table
@@ -62,6 +63,31 @@ def test_a_large_group_of_near_copies_and_shared_passages(spark, words, percent)
     assert kept.count() == len({c for _, n, c in expected if n}) + 2
 
 
+def sentence_texts(count, rng):
+    """Made-up texts of ten sentences from a pool of fifty, some copied with a word added.
+
+    All sentences begin and end alike, so n-grams across their borders are as common as those inside.
+    """
+    pool = ["and so " + " ".join(f"s{i}w{rng.randrange(100)}" for _ in range(12)) + " that day" for i in range(50)]
+    texts = []
+    for i in range(count):
+        chosen = list(rng.choice(texts)) if texts and i % 4 == 0 else rng.sample(pool, 10)
+        if i % 8 == 0:
+            chosen[rng.randrange(10)] += " more"
+        texts.append(chosen)
+    return [" ".join(t) for t in texts]
+
+
+@pytest.mark.parametrize("percent", [90, 95])
+def test_texts_from_the_same_sentences(spark, percent, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CROWD", 8)
+    rows = [(i, text) for i, text in enumerate(sentence_texts(500, random.Random(3)))]
+    rows += [(1_000 + i, " ".join(text.split()[:14])) for i, text in rows[:100]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = similar_groups(docs, 3, percent).select("doc_id", "n_shingles", "component_id").collect()
+    assert Counter(map(tuple, found)) == all_pairs(rows, 3, percent)
+
+
 def test_an_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
