@@ -188,3 +188,38 @@ SELECT d.season, d.round, d.driver_id, d.stops, d.pit_seconds, r.race_seconds,
        d.pit_seconds / r.race_seconds AS pit_share
 FROM d LEFT JOIN r ON d.season = r.season AND d.round = r.round AND d.driver_id = r.driver_id
 """
+
+ON_TRACK_PASSES_SQL = """
+WITH places AS (
+  SELECT season, round, Circuit_circuitId AS circuit_id, Laps_Timings_driverId AS driver_id, Laps_number AS lap,
+         min(Laps_Timings_position) AS place
+  FROM lap_timings
+  WHERE season IS NOT NULL AND round IS NOT NULL AND Circuit_circuitId IS NOT NULL
+    AND Laps_Timings_driverId IS NOT NULL AND Laps_number IS NOT NULL AND Laps_Timings_position IS NOT NULL
+  GROUP BY ALL
+),
+moves AS (
+  SELECT now.*, earlier.place AS before
+  FROM places now JOIN places earlier USING (season, round, circuit_id, driver_id)
+  WHERE earlier.lap = now.lap - 1 AND NOT EXISTS (
+    FROM pit_stops p
+    WHERE p.season = now.season AND p.round = now.round AND p.Circuit_circuitId = now.circuit_id
+      AND p.PitStops_driverId = now.driver_id AND p.PitStops_lap = now.lap)
+    AND NOT EXISTS (
+    FROM pit_stops p
+    WHERE p.season = now.season AND p.round = now.round AND p.Circuit_circuitId = now.circuit_id
+      AND p.PitStops_driverId = now.driver_id AND p.PitStops_lap = now.lap - 1)
+),
+passes AS (
+  SELECT season, round, circuit_id, a.driver_id AS winner, b.driver_id AS loser
+  FROM moves a JOIN moves b USING (season, round, circuit_id, lap)
+  WHERE a.before > b.before AND a.place < b.place
+),
+counts AS (
+  SELECT season, round, circuit_id, winner AS driver_id, 1 AS won, 0 AS lost FROM passes
+  UNION ALL SELECT season, round, circuit_id, loser, 0, 1 FROM passes
+  UNION ALL SELECT DISTINCT season, round, circuit_id, driver_id, 0, 0 FROM places
+)
+SELECT season, round, circuit_id, driver_id, sum(won)::BIGINT AS passes, sum(lost)::BIGINT AS passed_by
+FROM counts GROUP BY ALL
+"""

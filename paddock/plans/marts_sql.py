@@ -4,22 +4,6 @@ Each constant states what the matching model returns, over the source tables
 registered as views under their table names.
 """
 
-INT_CIRCUITS_SQL = """
-WITH last AS (
-  SELECT Circuit_circuitId, max(season) AS season FROM race_calendar
-  WHERE Circuit_circuitId IS NOT NULL AND season IS NOT NULL GROUP BY 1
-)
-SELECT c.raceName, c.Circuit_circuitId AS circuit_id, c.Circuit_circuitName AS circuit_name,
-       c.Circuit_Location_lat AS circuit_lat, c.Circuit_Location_long AS circuit_long,
-       c.Circuit_Location_locality AS circuit_locality, c.Circuit_Location_country AS circuit_country
-FROM race_calendar c JOIN last l ON c.Circuit_circuitId = l.Circuit_circuitId AND c.season = l.season
-"""
-
-DIM_CIRCUITS_SQL = f"""
-WITH ic AS ({INT_CIRCUITS_SQL})
-SELECT ic.*, r.continent FROM ic LEFT JOIN country_regions r ON ic.circuit_country = r.country
-"""
-
 DIM_SCHEDULE_SQL = """
 SELECT DISTINCT
   CAST(season AS VARCHAR) || '_' || CAST(round AS VARCHAR) || '_' || Circuit_circuitId AS schedule_id,

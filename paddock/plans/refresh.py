@@ -5,7 +5,8 @@ Order of work, as a dependency graph rather than a script:
 1. Load the landing tables from the fetched pages.
 2. Check the source tables; upsert each staged table whose source passed.
 3. Build the intermediate models over the staged tables and check them.
-4. Write the marts whose inputs were all built and passed their checks.
+4. Write the marts whose inputs were all built and passed their checks,
+   counting NULLs in their required columns on the way.
 5. Check the marts.
 
 A relation is *blocked* when a check on any relation it reads (directly or
@@ -15,10 +16,10 @@ reported as skipped with NULL failures.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.quality import check_not_null, unique_failures, union_all
@@ -90,6 +91,7 @@ class Refresh:
         self.wh = warehouse
         self.frames: dict[str, DataFrame] = {}
         self.failed: set[str] = set()
+        self.filled: set[str] = set()
         self.results: list[CheckResult] = []
 
     def blocked(self, relation: str) -> bool:
@@ -116,7 +118,9 @@ class Refresh:
                 for c in unique:
                     self.results.append(CheckResult(relation, "unique", c, None, True))
                 continue
-            if not_null:
+            if relation in self.filled:
+                self.results += [CheckResult(relation, "not_null", c, 0, False) for c in not_null]
+            elif not_null:
                 frames.append(check_not_null(df, not_null, relation).withColumn("check_name", F.lit("not_null")))
             for c in unique:
                 frames.append(unique_failures(df, c, relation).withColumn("check_name", F.lit("unique")))
@@ -144,6 +148,26 @@ class Refresh:
         self.frames[relation] = df
         return df
 
+    def write_mart(
+        self, df: DataFrame, relation: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write a mart, and note it as filled if no required column was NULL in any written row.
+
+        Tasks that run again after a lost executor can count a NULL twice, but
+        never turn one into none. So only a mart with NULLs has to be read
+        again for their exact number.
+        """
+        required = MODEL_NOT_NULL.get(relation)
+        if not required:
+            return self.wh.write(df, "marts", relation, partition_by, cluster_by)
+        nulls = Observation()
+        counted = df.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+        table = self.wh.write(counted, "marts", relation, partition_by, cluster_by)
+        # Nothing is counted where no row was written.
+        if table.isEmpty() or not any(nulls.get.values()):
+            self.filled.add(relation)
+        return table
+
 
 def warehouse_refresh(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the whole refresh and return one row per data check with its outcome."""
@@ -161,16 +185,20 @@ def build_models(run: Refresh, staged: Callable[[str], DataFrame]) -> DataFrame:
     run.check_all([(source, t[source]) for source in SOURCE_NOT_NULL])
     for category, name in STAGED_NAMES.items():
         run.build(name, lambda c=category: staged(c))
-    run.build("int_circuits", lambda: int_circuits(t.race_calendar))
-    run.build("int_constructors", lambda: int_constructors(f["stg_results"], t.constructor_aliases))
-    run.build("int_drivers", lambda: int_drivers(f["stg_results"]))
-    run.build("int_pitstops_strategy", lambda: int_pitstops_strategy(f["stg_pitstops"]))
-    run.build("int_driverstandings", lambda: int_driverstandings(f["stg_driverstandings"]))
-    run.build("int_constructorstandings", lambda: int_constructorstandings(f["stg_constructorstandings"]))
+
+    def view(name, make):
+        return run.build(name, lambda: wh.publish(make(), "intermediate", name, "view"))
+
+    view("int_circuits", lambda: int_circuits(t.race_calendar))
+    view("int_constructors", lambda: int_constructors(f["stg_results"], t.constructor_aliases))
+    view("int_drivers", lambda: int_drivers(f["stg_results"]))
+    view("int_pitstops_strategy", lambda: int_pitstops_strategy(f["stg_pitstops"]))
+    view("int_driverstandings", lambda: int_driverstandings(f["stg_driverstandings"]))
+    view("int_constructorstandings", lambda: int_constructorstandings(f["stg_constructorstandings"]))
     run.check_all([("int_constructors", f.get("int_constructors")), ("int_circuits", f.get("int_circuits"))])
 
     def mart(name, make, partition_by=(), cluster_by=()):
-        return run.build(name, lambda: wh.write(make(), "marts", name, partition_by, cluster_by))
+        return run.build(name, lambda: run.write_mart(make(), name, partition_by, cluster_by))
 
     mart("dim_circuits", lambda: dim_circuits(f["int_circuits"], t.country_regions))
     mart("dim_constructors", lambda: dim_constructors(f["int_constructors"]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import analytics as A
 from paddock.plans import analytics_sql as S
+from paddock.plans import comparisons as C
 
 CASES = [
     (A.pit_duration_seconds_job, S.PIT_DURATION_SECONDS_SQL),
@@ -25,6 +26,7 @@ CASES = [
     (A.retirement_categories_job, S.RETIREMENT_CATEGORIES_SQL),
     (A.constructor_season_summary_job, S.CONSTRUCTOR_SEASON_SUMMARY_SQL),
     (A.pit_stop_time_loss_job, S.PIT_STOP_TIME_LOSS_SQL),
+    (C.on_track_passes_job, S.ON_TRACK_PASSES_SQL),
 ]
 
 

@@ -112,3 +112,18 @@ def test_key_conflicts_count_rows_and_versions(spark):
         "season bigint, round bigint, driver_id string, points double",
     )
     assert_same_rows(key_conflicts(batch, "driverstandings").collect(), [(1, 1, "a", 2, 1), (1, 1, "b", 2, 2)])
+
+
+def test_passes_need_a_change_of_order_without_a_pit_stop(spark):
+    places = {"a": [1, 1, 2, 3, 1], "b": [2, 2, 1, 1, 2], "d": [3, 3, 3, 2, None]}
+    rows = [(1, 1, "c", d, lap, p, None) for d, ps in places.items() for lap, p in enumerate(ps, 1)]
+    rows += [rows[0], (1, 1, "c", "a", 1, 9, None), (1, 1, "c", None, 1, 1, None), (1, 1, "c", "alone", 7, 1, None)]
+    timings = spark.createDataFrame(rows, LAPS)
+    # Lap 3: b passes a. Lap 4: d passes a. Lap 5: a passes b.
+    no_stops = spark.createDataFrame([(1, 2, "c", "a", 3)], STOPS)
+    found = C.on_track_passes(timings, no_stops).select("driver_id", "passes", "passed_by").collect()
+    assert_same_rows(found, [("a", 1, 2), ("b", 1, 1), ("d", 1, 0), ("alone", 0, 0)])
+    # A stop on lap 4 leaves laps 4 and 5 out for that driver.
+    stops = spark.createDataFrame([(1, 1, "c", "a", 4), (1, 1, "c", "a", 4), (1, 1, "c", None, 3)], STOPS)
+    found = C.on_track_passes(timings, stops).select("driver_id", "passes", "passed_by").collect()
+    assert_same_rows(found, [("a", 0, 1), ("b", 1, 0), ("d", 0, 0), ("alone", 0, 0)])

@@ -11,7 +11,7 @@ from conftest import data_root
 from pyspark.sql import functions as F
 
 from paddock.plans.landing import REJECTED_TABLE, load_landing_tables, prepare_pages, read_landing
-from paddock.plans.refresh import warehouse_refresh
+from paddock.plans.refresh import Refresh, warehouse_refresh
 from paddock.sources.archive import archive_pages, archive_summary
 from paddock.sources.pages import usable_pages
 from paddock.sources.warehouse import Warehouse
@@ -103,3 +103,24 @@ def test_refresh_blocks_models_downstream_of_a_failed_check(spark):
         assert report[key].skipped and report[key].failures is None
     assert not report[("fact_results", "not_null", "season")].skipped
     assert report[("fact_results", "not_null", "season")].failures == 0
+    # The models between staged tables and marts are views for this session; the blocked one isn't there.
+    assert spark.table("intermediate_int_pitstops_strategy").count() > 0
+
+
+def test_nulls_of_a_mart_are_counted_while_it_is_written(spark):
+    columns = "season long, round long, driver_id string, constructor_id string"
+    facts = {
+        "filled": [(2020, 1, "a", "t"), (2020, 2, "b", "t"), (2021, 1, "a", "u")],
+        "empty": [],
+        "missing": [(2020, 1, None, "t"), (2020, 2, None, "t"), (2021, 1, "a", None)],
+    }
+    counts = {}
+    for name, rows in facts.items():
+        run = Refresh(spark, data_root("sf0.001"), Warehouse(spark, tempfile.mkdtemp(prefix="marts-")))
+        table = run.write_mart(spark.createDataFrame(rows, columns), "fact_results", ["season"], ["round"])
+        assert ("fact_results" in run.filled) == (name != "missing")
+        run.check("fact_results", table)
+        counts[name] = {r.column_name: r.failures for r in run.results}
+        assert ("fact_results" in run.failed) == (name == "missing")
+    none = dict.fromkeys(("season", "round", "driver_id", "constructor_id"), 0)
+    assert counts == {"filled": none, "empty": none, "missing": none | {"driver_id": 2, "constructor_id": 1}}

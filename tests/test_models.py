@@ -64,3 +64,27 @@ def test_performances_join_teams_by_season_and_can_keep_the_last_snapshot(spark)
     assert every == [(d, c, "new") for d in (10.0, 20.0) for c in (20.0, 40.0)]
     last = M.fact_performances(drivers, teams, aliases, latest_only=True)
     assert rows(last, "driver_points", "constructor_points") == [(20.0, 40.0)]
+
+
+def test_circuits_keep_every_race_of_their_last_season(spark):
+    columns = "season long, raceName string, Circuit_circuitId string, Circuit_circuitName string, " \
+        "Circuit_Location_lat double, Circuit_Location_long double, Circuit_Location_locality string, " \
+        "Circuit_Location_country string"
+    calendar = spark.createDataFrame(
+        [
+            (2019, "Old", "a", "A", 1.0, 2.0, "town", "Italy"),
+            (2020, "New", "a", "A", 1.0, 2.0, "town", "Italy"),
+            (2020, "New", "a", "A", 1.0, 2.0, "town", "Italy"),
+            (2020, "Second", "a", "A", 1.0, 2.0, "town", "italy"),
+            (2018, "Only", "b", None, None, None, None, None),
+            (2021, "Nowhere", None, "N", 1.0, 2.0, "town", "Italy"),
+            (None, "Undated", "c", "C", 1.0, 2.0, "town", "Italy"),
+        ],
+        columns,
+    )
+    circuits = I.int_circuits(calendar)
+    expected = [("New", "a", "Italy"), ("New", "a", "Italy"), ("Only", "b", None), ("Second", "a", "italy")]
+    assert rows(circuits, "raceName", "circuit_id", "circuit_country") == expected
+    regions = spark.createDataFrame([("Italy", "Europe")], "country string, continent string")
+    found = rows(M.dim_circuits(circuits, regions), "raceName", "continent")
+    assert found == [("New", "Europe"), ("New", "Europe"), ("Only", None), ("Second", None)]
