@@ -45,3 +45,12 @@ def test_lap_stats_exchange_stretches(spark, tables):
     rows, written = exchanged(spark, driver_race_lap_stats(tables["lap_timings"]))
     assert {r.driver_id: (r.laps, r.best_lap_seconds) for r in rows} == {"ada": (62, 70.0), "bo": (61, 71.0), "cy": (62, 72.0)}
     assert written < LAPS
+
+
+def test_gap_trace_exchanges_stretches(spark, tables):
+    rows, written = exchanged(spark, race_gap_trace(tables["lap_timings"]))
+    found = {(r.driver_id, r.lap): (r.elapsed_seconds, r.gap_seconds) for r in rows}
+    assert len(found) == len(rows) == 3 * LAPS
+    assert found["cy", 62] == (62 * 72.0, 62 * 2.0) and found["bo", 19] == (19 * 71.0, 19.0)
+    assert found["bo", 20] == found["bo", 62] == (None, None)
+    assert written < LAPS
