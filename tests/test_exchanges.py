@@ -54,3 +54,9 @@ def test_gap_trace_exchanges_stretches(spark, tables):
     assert found["cy", 62] == (62 * 72.0, 62 * 2.0) and found["bo", 19] == (19 * 71.0, 19.0)
     assert found["bo", 20] == found["bo", 62] == (None, None)
     assert written < LAPS
+
+
+def test_passes_exchange_stretches(spark, tables):
+    rows, written = exchanged(spark, on_track_passes(tables["lap_timings"], tables["pit_stops"]))
+    assert sorted((r.driver_id, r.passes, r.passed_by) for r in rows) == [(d, 0, 0) for d in DRIVERS]
+    assert written < LAPS
