@@ -90,7 +90,20 @@ def missing_records(tables: SourceTables) -> DataFrame:
         """``implied`` has the greatest ``number`` that must exist for each key; ``found`` those that do."""
         keys = [c for c in implied.columns if c != "number"]
         last = implied.where("number >= 1").groupBy(*keys).agg(F.max("number").alias("last"))
-        there = found.where("number >= 1").distinct().join(last, keys).where("number <= last").groupBy(*keys).agg(F.count("*").alias("there"))
+        # One row has a bit for each of 64 numbers, so that not every lap of a driver is exchanged and joined.
+        sets = (
+            found.where("number >= 1")
+            .withColumn("block", F.shiftright("number", 6))
+            .groupBy(*keys, "block")
+            .agg(F.expr("bit_or(shiftleft(1L, CAST(number & 63 AS INT)))").alias("found"))
+        )
+        implied_bits = F.expr("shiftrightunsigned(-1L, IF(last >= block * 64 + 63, 0, 63 - CAST(last & 63 AS INT)))")
+        there = (
+            sets.join(last, keys)
+            .where("last >= block * 64")
+            .groupBy(*keys)
+            .agg(F.sum(F.bit_count(F.col("found").bitwiseAND(implied_bits))).alias("there"))
+        )
         counts = last.join(there, keys, "left").withColumn("there", F.coalesce("there", F.lit(0)))
         return (
             counts.groupBy(F.lit(name).alias("table_name"), *RACE)

@@ -60,3 +60,20 @@ def test_passes_exchange_stretches(spark, tables):
     rows, written = exchanged(spark, on_track_passes(tables["lap_timings"], tables["pit_stops"]))
     assert sorted((r.driver_id, r.passes, r.passed_by) for r in rows) == [(d, 0, 0) for d in DRIVERS]
     assert written < LAPS
+
+
+def test_missing_laps_exchange_sets(spark, tables, driven):
+    race = "season bigint, round bigint, Circuit_circuitId string"
+
+    class Tables:
+        lap_timings, pit_stops = tables["lap_timings"], tables["pit_stops"]
+        race_results = spark.createDataFrame(
+            [(2020, 1, "ring", None, driven, d) for d in DRIVERS],
+            f"{race}, Results_position bigint, Results_laps bigint, Results_Driver_driverId string",
+        )
+        sprint_results = spark.createDataFrame([], f"{race}, SprintResults_position bigint")
+        qualifying_results = spark.createDataFrame([], f"{race}, QualifyingResults_position bigint")
+
+    rows, written = exchanged(spark, missing_records(Tables))
+    assert [(r.table_name, r.expected, r.missing) for r in rows] == [("lap_timings", 3 * driven, 3 * (driven - LAPS))]
+    assert written < LAPS
