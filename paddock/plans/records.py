@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.upsert import latest_fetch_rows
+from paddock.operators.upsert import latest_fetch_rows, season_filter, touched_seasons
 from paddock.plans.landing import landing_batch
 from paddock.plans.staging import STAGED_NAMES, rename_to_staged, staged_history
 from paddock.session import checkpoint_dir
@@ -55,8 +55,10 @@ def late_corrections(tables: SourceTables) -> DataFrame:
         keys = ["season", "round", entity, *([item] if item else [])]
         landed = rename_to_staged(landing_batch(tables.api_pages, category, provenance=True), category, carry=(FETCHED_AT,))
         batch = latest_fetch_rows(landed.dropna(subset=keys), keys).drop(FETCHED_AT).checkpoint()
+        # Only the races in the batch can hold its records, and they are a small part of a long history.
+        fetched = season_filter(touched_seasons(batch)) & season_filter(touched_seasons(batch, "round"), "round")
         found.append(
-            corrections(staged_history(tables, category), batch, keys).select(
+            corrections(staged_history(tables, category).where(fetched), batch, keys).select(
                 F.lit(name).alias("relation"),
                 "season",
                 "round",

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from conftest import data_root
 
 from paddock.operators.quality import row_counts
+from paddock.plans import records
 from paddock.plans.analytics import conflicting_lap_times, driver_race_lap_stats
 from paddock.plans.comparisons import on_track_passes, race_gap_trace
 from paddock.plans.records import missing_records
@@ -62,6 +64,7 @@ def test_passes_exchange_stretches(spark, tables):
     assert written < LAPS
 
 
+@pytest.mark.parametrize("driven", [62, 63, 64, 128])
 def test_missing_laps_exchange_sets(spark, tables, driven):
     race = "season bigint, round bigint, Circuit_circuitId string"
 
@@ -77,3 +80,20 @@ def test_missing_laps_exchange_sets(spark, tables, driven):
     rows, written = exchanged(spark, missing_records(Tables))
     assert [(r.table_name, r.expected, r.missing) for r in rows] == [("lap_timings", 3 * driven, 3 * (driven - LAPS))]
     assert written < LAPS
+
+
+
+
+def test_corrections_leave_old_races_alone(spark, monkeypatch):
+    compared = []
+    whole = records.corrections
+
+    def noted(history, batch, keys):
+        compared.append(history.select("season").distinct().collect())
+        return whole(history, batch, keys)
+
+    monkeypatch.setattr(records, "corrections", noted)
+    root = data_root("sf0.001")
+    records.late_corrections_job(spark, root)
+    fetched = {r.season for r in spark.read.parquet(f"{root}/api_pages.parquet").select("season").distinct().collect()}
+    assert compared and all(r.season in fetched for rows in compared for r in rows)
