@@ -52,12 +52,18 @@ def unique_failures(df: DataFrame, column: str, relation: str) -> DataFrame:
 def row_counts(df: DataFrame, name: str, exclude: Sequence[str] = ()) -> DataFrame:
     """``table_name, rows, distinct_rows, repeated`` of one table (NULLs compare equal).
 
-    One pass: rows are grouped by all compared columns (partially aggregated,
-    so exact repeats collapse before the shuffle), then the group sizes are
-    summed and the groups counted.
+    One pass: rows are grouped by two unrelated hashes of all compared columns,
+    then the group sizes are summed and the groups counted. Hashes of 96 bits
+    take a fraction of a row's room; the chance that any two of a billion
+    different rows share them is about one in a hundred billion. They are
+    exchanged as they are: most rows are distinct, so a partial aggregate would
+    hold them all and merge hardly any.
     """
-    columns = [c for c in df.columns if c not in exclude]
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count("*").alias("__n"))
+    columns = [F.col(f"`{c}`") for c in df.columns if c not in exclude]
+    # Hashes pass over NULLs, so where these are counts as a value too.
+    compared = [F.array(*[c.isNull() for c in columns]), *columns]
+    hashed = df.select(F.xxhash64(*compared).alias("__long"), F.hash(*compared).alias("__short")).repartition("__long")
+    groups = hashed.groupBy("__long", "__short").agg(F.count("*").alias("__n"))
     totals = groups.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count("*").alias("distinct_rows"),

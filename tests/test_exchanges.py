@@ -83,6 +83,13 @@ def test_missing_laps_exchange_sets(spark, tables, driven):
 
 
 
+def test_row_counts_exchange_hashes(spark):
+    rows = [("x" * 500, None, i // 2) for i in range(100)] + [(None, "x" * 500, 0)]
+    counted, size = exchanged(spark, row_counts(spark.createDataFrame(rows, "a string, b string, n long"), "t"), "dataSize")
+    assert [tuple(r) for r in counted] == [("t", 101, 51, 50)]
+    assert size < 101 * 100
+
+
 
 def test_corrections_leave_old_races_alone(spark, monkeypatch):
     compared = []
