@@ -195,7 +195,8 @@ def conflicting_lap_times(lap_timings: DataFrame) -> DataFrame:
         F.col("Laps_Timings_driverId").alias("driver_id"),
         F.col("Laps_Timings_time").alias("lap_time"),
     )
-    base = _not_null(base, *keys)
+    # Few laps have copies to merge beforehand. Next to each other, a driver's laps take far less room in the exchange.
+    base = _not_null(base, *keys).repartition("season", "round", "driver_id")
     per_text = base.groupBy(*keys, "lap_time").agg(F.count("*").alias("n"))
     return (
         per_text.groupBy(*keys)

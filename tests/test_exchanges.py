@@ -82,6 +82,14 @@ def test_missing_laps_exchange_sets(spark, tables, driven):
     assert written < LAPS
 
 
+def test_conflicts_exchange_each_lap_once(spark, tables):
+    laps = tables["lap_timings"]
+    corrected = laps.where("Laps_number = 7").replace({"1:10.000": "1:09.000"}, subset=["Laps_Timings_time"])
+    plan = conflicting_lap_times(laps.union(corrected))
+    rows, written = exchanged(spark, plan)
+    assert [(r.lap, r.driver_id, r.times, r.rows) for r in rows] == [(7, "ada", 2, 2)]
+    assert written == 3 * LAPS + 3
+
 
 def test_row_counts_exchange_hashes(spark):
     rows = [("x" * 500, None, i // 2) for i in range(100)] + [(None, "x" * 500, 0)]
