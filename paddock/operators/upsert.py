@@ -16,7 +16,7 @@ overwrite so the write never reads the files it replaces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,19 @@ def touched_seasons(batch: DataFrame, season: str = "season") -> list:
     return [r[0] for r in batch.select(season).distinct().collect()]
 
 
+def merge_touched(
+    target: DataFrame, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], season: str = "season"
+) -> DataFrame:
+    """``merge`` applied to the target rows of the batch's seasons; all other rows pass by it unchanged.
+
+    Keys contain the season, so no other row can match. A long history is then
+    neither shuffled nor sorted for the sake of its last season.
+    """
+    touched = F.coalesce(season_filter(touched_seasons(batch, season), season), F.lit(False))
+    merged = merge(target.where(touched))
+    return target.where(~touched).select(*merged.columns).unionByName(merged)
+
+
 def season_filter(seasons: Sequence, season: str = "season") -> Column:
     values = [s for s in seasons if s is not None]
     cond = F.col(season).isin(values) if values else F.lit(False)
@@ -136,7 +149,7 @@ def upsert_table(
     if not table_exists(spark, path):
         # First run: the table is the history merged with the batch, written once.
         initial = (
-            merge(bootstrap)
+            merge_touched(bootstrap, batch, merge, season)
             if bootstrap is not None
             else batch.select(*columns)
         )

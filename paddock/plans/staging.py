@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.upsert import FETCH_DAY, keyed_merge, latest_fetch_rows, upsert_table
+from paddock.operators.upsert import FETCH_DAY, keyed_merge, latest_fetch_rows, merge_touched, upsert_table
 from paddock.plans.landing import landing_batch
 from paddock.schemas import TABLE_SPECS
 from paddock.session import checkpoint_dir
@@ -75,7 +75,7 @@ def staged_frame(spark: SparkSession, root: str, category: str) -> DataFrame:
     tables = SourceTables(spark, root)
     history = staged_history(tables, category)
     batch = staged_batch(tables.api_pages, category)
-    return keyed_merge(history, batch, TABLE_SPECS[category].upsert_key)
+    return merge_touched(history, batch, lambda rows: keyed_merge(rows, batch, TABLE_SPECS[category].upsert_key))
 
 
 def key_conflicts(batch: DataFrame, category: str) -> DataFrame:

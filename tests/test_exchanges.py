@@ -6,6 +6,7 @@ import pytest
 from conftest import data_root
 
 from paddock.operators.quality import row_counts
+from paddock.operators.upsert import keyed_merge, merge_touched
 from paddock.plans import records
 from paddock.plans.analytics import conflicting_lap_times, driver_race_lap_stats
 from paddock.plans.comparisons import on_track_passes, race_gap_trace
@@ -98,6 +99,21 @@ def test_row_counts_exchange_hashes(spark):
     assert size < 101 * 100
 
 
+def test_merge_passes_other_seasons_by(spark):
+    history = spark.createDataFrame(
+        [(None if i == 99 else 1950 + i % 50, f"d{i}", "old") for i in range(100)], "season bigint, driver string, note string"
+    )
+    batch = spark.createDataFrame([(1999, "d49", "new"), (1999, "d0", "new")], history.schema)
+    merged = merge_touched(history, batch, lambda rows: keyed_merge(rows, batch, ["season", "driver"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, written = exchanged(spark, merged)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(rows) == 101 and sum(r.note == "new" for r in rows) == 2
+    assert ("d49", "old") not in {(r.driver, r.note) for r in rows}
+    assert written < 10
+
 
 def test_corrections_leave_old_races_alone(spark, monkeypatch):
     compared = []
