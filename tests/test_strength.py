@@ -53,3 +53,21 @@ def test_equal_positions_tell_nothing_and_no_rows_give_none(spark):
     assert all(abs(places) < 1e-3 for _, places in found(driver_car_strength(one)).values())
     empty = driver_car_strength(one.where("season = 1"))
     assert empty.count() == 0 and empty.columns == ["kind", "id", "season", "entries", "places"]
+
+
+def test_long_careers_in_few_cars_are_told_apart(spark):
+    rows = [
+        (season, number, "c", f"driver {d}", f"team {(d + season // 20) % 3}", 1 + (7 * d + number + season) % 20)
+        for season in range(2000, 2040)
+        for number in range(1, 25)
+        for d in range(4)
+    ]
+    got, expected = found(driver_car_strength(spark.createDataFrame(rows, RESULTS))), solved(rows)
+    assert got.keys() == expected.keys()
+    assert all(abs(got[name][1] - places) < 1e-6 for name, (_, places) in expected.items())
+
+
+def test_effects_stay_in_the_rows(spark):
+    rows = [(2000, 1, "c", "a", "t", 1), (2000, 1, "c", "b", "u", 2)]
+    plan = driver_car_strength(spark.createDataFrame(rows, RESULTS))._jdf.queryExecution().toString()
+    assert "UDF" not in plan  # a function would hold the effects of all drivers and cars in every task
