@@ -132,8 +132,8 @@ def upsert_table(
     """Merge ``batch`` into the season-partitioned table ``layer/name`` and return the table.
 
     The first run writes ``bootstrap`` (accumulated history) merged with the
-    batch, in one write. Later runs rewrite only the seasons present in the
-    batch. With ``source`` the table keeps each batch row's source id (see
+    batch, in one write that leaves the history's rows in their tasks. Later
+    runs rewrite only the seasons present in the batch, clustered. With ``source`` the table keeps each batch row's source id (see
     ``keyed_merge``); ``bootstrap`` must then carry that column too, NULL for
     history rows.
     """
@@ -153,7 +153,7 @@ def upsert_table(
             if bootstrap is not None
             else batch.select(*columns)
         )
-        warehouse.write(initial, layer, name, partition_by=[season], cluster_by=cluster_by)
+        warehouse.write(initial, layer, name, partition_by=[season], gather=False)
         return warehouse.read(layer, name, schema=schema, order=columns)
     current = warehouse.read(layer, name, schema=schema, order=columns)
     seasons = touched_seasons(batch, season)

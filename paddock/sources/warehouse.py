@@ -10,6 +10,10 @@ hint: Spark then splits large seasons over several tasks and merges small
 ones when it has seen their sizes, without computing the source twice to
 sample it. Rows are sorted within each task, which leaves every file sorted by
 the clustering columns.
+
+A long history that is taken over whole is written where it is read instead:
+nothing is shuffled or sorted, and each task writes one file for each partition
+that it has rows of.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from paddock.session import dataset_tag, path_join, warehouse_root
 
 # Upper bound on rows per written file, so one task never writes a huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Partitions that a task writes side by side. It sorts the rest of its rows if it meets more.
+OPEN_PARTITIONS = 200
 
 
 class Warehouse:
@@ -70,10 +76,11 @@ class Warehouse:
         cluster_by: Sequence[str] = (),
         mode: str = "overwrite",
         dynamic: bool = False,
+        gather: bool = True,
     ) -> DataFrame:
         """Write ``df`` as a table and return it read back (which also cuts its lineage)."""
         path = self.path(layer, name)
-        write_parquet(df, path, partition_by, cluster_by, mode, dynamic)
+        write_parquet(df, path, partition_by, cluster_by, mode, dynamic, gather)
         return self.read(layer, name, schema=df.schema, order=df.columns)
 
 
@@ -91,15 +98,28 @@ def write_parquet(
     cluster_by: Sequence[str] = (),
     mode: str = "overwrite",
     dynamic: bool = False,
+    gather: bool = True,
 ) -> None:
-    """Write Parquet, partitioned and clustered; ``dynamic`` replaces only the partitions written."""
-    out = clustered(df, partition_by, cluster_by) if (partition_by or cluster_by) else df
+    """Write Parquet, partitioned and clustered; ``dynamic`` replaces only the partitions written.
+
+    Without ``gather`` rows are written by the tasks that have them, in their order.
+    """
+    out = clustered(df, partition_by, cluster_by) if gather and (partition_by or cluster_by) else df
     writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if gather:
+        writer.parquet(path)
+        return
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_PARTITIONS)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(name, before)
 
 
 def _fs_and_path(spark: SparkSession, path: str):

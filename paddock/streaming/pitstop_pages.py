@@ -70,7 +70,7 @@ class PitstopPageStream:
             initial = self.history.select(
                 "*", F.lit(None).cast("bigint").alias(PAGE_ID), F.lit(None).cast("date").alias(FETCH_DAY)
             )
-            self.wh.write(initial, "staging", TABLE, partition_by=["season"], cluster_by=self.spec.cluster_by)
+            self.wh.write(initial, "staging", TABLE, partition_by=["season"], gather=False)
 
     def read(self, provenance: bool = False) -> DataFrame:
         df = self.wh.read("staging", TABLE, schema=self._schema(), order=self.columns)

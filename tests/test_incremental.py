@@ -47,6 +47,20 @@ def test_upsert_rewrites_only_touched_seasons(spark):
     assert replay == rows
 
 
+def test_first_write_leaves_history_in_its_tasks(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    history = spark.range(0, 40, 1, 2).select(
+        F.when(F.col("id") % 4 > 0, 2020 + F.col("id") % 4).alias("season"), "id", F.spark_partition_id().alias("task")
+    )
+    batch = spark.createDataFrame([(2023, 3, -1), (2023, 99, -1)], history.schema)
+    table = upsert_table(wh, "staging", "t", batch, ["season", "id"], bootstrap=history)
+    assert sorted(r.id for r in table.collect()) == [*range(40), 99]
+    assert {r.id for r in table.where("task = -1").collect()} == {3, 99}
+    files = spark.read.parquet(wh.path("staging", "t")).where("season IS NULL OR season < 2023")
+    tasks = files.groupBy("_metadata.file_path").agg(F.count_distinct("task").alias("tasks")).collect()
+    assert len(tasks) == 6 and all(r.tasks == 1 for r in tasks)
+
+
 def test_page_stream_equals_batch_merge_across_splits_and_restarts(spark):
     root = data_root("sf0.001")
     pages = spark.read.parquet(f"{root}/api_pages.parquet")
