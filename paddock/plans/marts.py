@@ -24,7 +24,7 @@ from paddock.plans.intermediate import (
 )
 from paddock.plans.staging import staged_frame
 from paddock.sources.tables import SourceTables
-from paddock.sources.warehouse import Warehouse
+from paddock.sources.warehouse import Warehouse, clustered
 
 DRIVER_ATTRS = [
     "driver_id",
@@ -44,6 +44,8 @@ PIT_COLUMNS = [
     "season_fastest_pitstop_duration",
 ]
 
+SNAPSHOT = ["constructor_position", "constructor_points", "constructor_wins", "constructor_champion"]
+
 # Clustering of the fact tables within each season partition.
 FACT_RESULTS_CLUSTER = ("round",)
 FACT_PERFORMANCES_CLUSTER = ("constructor_id", "driver_id")
@@ -139,30 +141,31 @@ def fact_performances(
     constructor_standings: DataFrame,
     constructor_aliases: DataFrame,
     latest_only: bool = False,
+    gather: bool = False,
 ) -> DataFrame:
     """Driver standings joined to constructor standings of the same season and team.
 
     Round is not compared, so k snapshots of a driver and team give k*k rows;
     with ``latest_only`` each side first keeps its latest snapshot per season
     and id (ties kept), which avoids the repeated pairs.
+
+    A driver's row carries its team's snapshots as a list, equal ones counted,
+    until it is paired. With ``gather`` the rows come by season, sorted by the
+    clustering columns, to be written as they are; only the unpaired rows are
+    exchanged and sorted for it.
     """
     d, c = driver_standings, constructor_standings
     if latest_only:
         d = latest_per_key(d, ["season", "driver_id"], "total_race_count")
         c = latest_per_key(c, ["season", "constructor_id"], "total_race_count")
-    cons = c.select(
-        "season",
-        F.col("constructor_id").alias("__c_id"),
-        "constructor_position",
-        "constructor_points",
-        "constructor_wins",
-        "constructor_champion",
-    )
-    joined = d.join(
-        cons, (d["season"] == cons["season"]) & (d["constructor_id"] == cons["__c_id"]), "left"
-    ).drop(cons["season"]).drop("__c_id")
-    remapped = id_remap(joined, constructor_aliases, "constructor_id")
-    return remapped.select(
+    team = ["season", "constructor_id"]
+    snapshots = c.groupBy(*team, *SNAPSHOT).agg(F.count("*").cast("int").alias("__copies"))
+    snapshots = snapshots.groupBy(*team).agg(F.collect_list(F.struct(*SNAPSHOT, "__copies")).alias("__snapshots"))
+    listed = id_remap(d.join(snapshots, team, "left"), constructor_aliases, "constructor_id")
+    if gather:
+        listed = clustered(listed, ["season"], FACT_PERFORMANCES_CLUSTER)
+    paired = listed.select("*", F.inline_outer("__snapshots"))
+    return paired.select("*", F.explode_outer(F.array_repeat(F.lit(True), F.col("__copies")))).select(
         "season",
         "total_race_count",
         "driver_position",
@@ -170,10 +173,7 @@ def fact_performances(
         "driver_wins",
         "driver_id",
         "driver_champion",
-        "constructor_position",
-        "constructor_points",
-        "constructor_wins",
-        "constructor_champion",
+        *SNAPSHOT,
         "constructor_id",
     )
 
@@ -181,8 +181,8 @@ def fact_performances(
 # ---------------------------------------------------------------- jobs (spark, root)
 
 
-def _write_mart(spark, root, name, df, partition_by=(), cluster_by=()):
-    return Warehouse.for_source(spark, root).write(df, "marts", name, partition_by, cluster_by)
+def _write_mart(spark, root, name, df, partition_by=(), cluster_by=(), gather=True):
+    return Warehouse.for_source(spark, root).write(df, "marts", name, partition_by, cluster_by, gather=gather)
 
 
 def dim_circuits_job(spark: SparkSession, root: str) -> DataFrame:
@@ -226,19 +226,20 @@ def fact_results_job(spark: SparkSession, root: str) -> DataFrame:
     return _write_mart(spark, root, "fact_results", df, ["season"], FACT_RESULTS_CLUSTER)
 
 
-def _performances(spark: SparkSession, root: str, latest_only: bool) -> DataFrame:
+def _performances(spark: SparkSession, root: str, latest_only: bool, gather: bool = False) -> DataFrame:
     t = SourceTables(spark, root)
     return fact_performances(
         int_driverstandings(staged_frame(spark, root, "driverstandings")),
         int_constructorstandings(staged_frame(spark, root, "constructorstandings")),
         t.constructor_aliases,
         latest_only=latest_only,
+        gather=gather,
     )
 
 
 def fact_performances_job(spark: SparkSession, root: str) -> DataFrame:
-    df = _performances(spark, root, latest_only=False)
-    return _write_mart(spark, root, "fact_performances", df, ["season"], FACT_PERFORMANCES_CLUSTER)
+    df = _performances(spark, root, latest_only=False, gather=True)
+    return _write_mart(spark, root, "fact_performances", df, ["season"], gather=False)
 
 
 def fact_performances_latest_job(spark: SparkSession, root: str) -> DataFrame:

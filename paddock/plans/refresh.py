@@ -34,7 +34,6 @@ from paddock.plans.intermediate import (
 )
 from paddock.plans.landing import load_landing_tables, read_landing
 from paddock.plans.marts import (
-    FACT_PERFORMANCES_CLUSTER,
     FACT_RESULTS_CLUSTER,
     dim_circuits,
     dim_constructors,
@@ -149,7 +148,12 @@ class Refresh:
         return df
 
     def write_mart(
-        self, df: DataFrame, relation: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        relation: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        gather: bool = True,
     ) -> DataFrame:
         """Write a mart, and note it as filled if no required column was NULL in any written row.
 
@@ -159,10 +163,10 @@ class Refresh:
         """
         required = MODEL_NOT_NULL.get(relation)
         if not required:
-            return self.wh.write(df, "marts", relation, partition_by, cluster_by)
+            return self.wh.write(df, "marts", relation, partition_by, cluster_by, gather=gather)
         nulls = Observation()
         counted = df.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in required])
-        table = self.wh.write(counted, "marts", relation, partition_by, cluster_by)
+        table = self.wh.write(counted, "marts", relation, partition_by, cluster_by, gather=gather)
         # Nothing is counted where no row was written.
         if table.isEmpty() or not any(nulls.get.values()):
             self.filled.add(relation)
@@ -197,8 +201,8 @@ def build_models(run: Refresh, staged: Callable[[str], DataFrame]) -> DataFrame:
     view("int_constructorstandings", lambda: int_constructorstandings(f["stg_constructorstandings"]))
     run.check_all([("int_constructors", f.get("int_constructors")), ("int_circuits", f.get("int_circuits"))])
 
-    def mart(name, make, partition_by=(), cluster_by=()):
-        return run.build(name, lambda: run.write_mart(make(), name, partition_by, cluster_by))
+    def mart(name, make, partition_by=(), cluster_by=(), gather=True):
+        return run.build(name, lambda: run.write_mart(make(), name, partition_by, cluster_by, gather))
 
     mart("dim_circuits", lambda: dim_circuits(f["int_circuits"], t.country_regions))
     mart("dim_constructors", lambda: dim_constructors(f["int_constructors"]))
@@ -214,9 +218,11 @@ def build_models(run: Refresh, staged: Callable[[str], DataFrame]) -> DataFrame:
     )
     mart(
         "fact_performances",
-        lambda: fact_performances(f["int_driverstandings"], f["int_constructorstandings"], t.constructor_aliases),
+        lambda: fact_performances(
+            f["int_driverstandings"], f["int_constructorstandings"], t.constructor_aliases, gather=True
+        ),
         ["season"],
-        FACT_PERFORMANCES_CLUSTER,
+        gather=False,
     )
     mart(
         "fact_performances_latest",

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_root
+from pyspark.sql import Row
 
 from paddock.operators.quality import row_counts
 from paddock.operators.upsert import keyed_merge, merge_touched
 from paddock.plans import records
 from paddock.plans.analytics import conflicting_lap_times, driver_race_lap_stats
 from paddock.plans.comparisons import on_track_passes, race_gap_trace
+from paddock.plans.marts import fact_performances
 from paddock.plans.records import missing_records
+from paddock.sources.warehouse import Warehouse
 
 DRIVERS, LAPS = ("ada", "bo", "cy"), 62
 
@@ -128,3 +131,43 @@ def test_corrections_leave_old_races_alone(spark, monkeypatch):
     records.late_corrections_job(spark, root)
     fetched = {r.season for r in spark.read.parquet(f"{root}/api_pages.parquet").select("season").distinct().collect()}
     assert compared and all(r.season in fetched for rows in compared for r in rows)
+
+
+@pytest.fixture
+def standings(spark):
+    """A season of 20 races with two teams of two drivers each, and rows that match no team; made up for the tests."""
+    measures = "total_race_count bigint, {0}_position bigint, {0}_points double, {0}_wins bigint, {0}_champion bigint"
+    of_drivers = [
+        (2020, driver, team, race, 1, float(race), 0, 1)
+        for race in range(1, 21)
+        for driver, team in (("cy", "b"), ("ada", "b"), ("di", "a"), ("bo", "a"))
+    ]
+    of_drivers += [(2020, "eve", None, 1, 5, 0.0, 0, 0), (None, "eve", "a", 1, 5, 0.0, 0, 0)]
+    # Team a never scores, so its snapshots are all equal.
+    of_teams = [(2020, team, race, 1, points * race, 0, 1) for race in range(1, 21) for team, points in (("a", 0.0), ("b", 2.0))]
+    of_teams += [(2020, None, 1, 3, 0.0, 0, 0), (None, "a", 1, 3, 0.0, 0, 0)]
+    return (
+        spark.createDataFrame(of_drivers, "season bigint, driver_id string, constructor_id string, " + measures.format("driver")),
+        spark.createDataFrame(of_teams, "season bigint, constructor_id string, " + measures.format("constructor")),
+        spark.createDataFrame([("b", "z"), ("a", None)], "constructor_id string, new_id string"),
+    )
+
+
+def test_standings_are_exchanged_before_they_are_paired(spark, standings):
+    drivers, teams, aliases = standings
+    rows, written = exchanged(spark, fact_performances(drivers, teams, aliases, gather=True))
+    expected = drivers.join(teams, ["season", "constructor_id"], "left").replace({"b": "z"}, subset=["constructor_id"])
+    fields = ["season", "driver_id", "driver_points", "constructor_points", "constructor_id"]
+    assert sorted(map(str, expected.select(fields).collect())) == sorted(str(Row(**{f: r[f] for f in fields})) for r in rows)
+    assert len(rows) == 4 * 20 * 20 + 2
+    assert written < 400
+
+
+def test_written_standings_are_sorted_by_team_and_driver(spark, standings, tmp_path):
+    facts = fact_performances(*standings, gather=True)
+    Warehouse(spark, str(tmp_path)).write(facts, "marts", "facts", ["season"], gather=False)
+    files = list(tmp_path.glob("marts/facts/season=2020/*.parquet"))
+    assert files
+    for file in files:
+        order = [(r.constructor_id or "", r.driver_id) for r in spark.read.parquet(str(file)).coalesce(1).collect()]
+        assert order == sorted(order)
